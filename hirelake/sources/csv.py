@@ -17,6 +17,9 @@ def _reader(spark: SparkSession, columns: list[str] | None):
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
+        # An unquoted empty field is NULL and a quoted one ("") is the empty
+        # string: naming NUL as the null marker keeps the two apart.
+        .option("nullValue", "\u0000")
     )
     if columns:
         r = r.schema(_string_schema(columns)).option("enforceSchema", False)

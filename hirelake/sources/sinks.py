@@ -15,31 +15,6 @@ def qualified(name: str, database: str | None) -> str:
     return f"`{database}`.`{name}`" if database else f"`{name}`"
 
 
-def replace_table(df: DataFrame, name: str, database: str | None = None) -> str:
-    """Replace a table's rows and schema (Parquet)."""
-    spark = df.sparkSession
-    ensure_database(spark, database)
-    full = qualified(name, database)
-    df.write.mode("overwrite").format("parquet").option("overwriteSchema", "true").saveAsTable(full)
-    return full
-
-
-def overwrite_table(df: DataFrame, name: str, database: str | None = None) -> str:
-    """Create the table once from the data's schema, then replace only its rows.
-
-    On reruns the table keeps its definition (names, types, comments and
-    properties); the new rows are matched to it by column name.
-    """
-    spark = df.sparkSession
-    ensure_database(spark, database)
-    full = qualified(name, database)
-    if not spark.catalog.tableExists(full.replace("`", "")):
-        df.limit(0).write.format("parquet").saveAsTable(full)
-    target_cols = spark.table(full).columns
-    df.select(*target_cols).write.insertInto(full, overwrite=True)
-    return full
-
-
 def write_json_lines(df: DataFrame, path: str) -> str:
     """Write rows as JSON lines, keeping NULL fields as null."""
     df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
