@@ -223,47 +223,46 @@ def column_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_column_profile(df: DataFrame, rsd: float = 0.01, accuracy: int = 10_000) -> DataFrame:
-    """The column profile in one pass: exact counts, range, mean and sample
-    deviation; distinct counts by HyperLogLog++ (relative error rsd) and
-    quartiles by a quantile sketch (rank error about 1/accuracy)."""
-    aggs = []
-    for c in df.columns:
-        x = F.col(c)
-        aggs += [
-            F.count(F.lit(1)).alias(f"{c}__rows"),
-            F.count_if(x.isNull()).alias(f"{c}__nulls"),
-            F.approx_count_distinct(x, rsd).alias(f"{c}__distinct"),
-            F.min(x).cast("string").alias(f"{c}__min"),
-            F.max(x).cast("string").alias(f"{c}__max"),
-        ]
-        if _numeric(df, c):
-            d = x.cast("double")
-            aggs += [
-                F.avg(d).alias(f"{c}__mean"),
-                F.stddev_samp(d).alias(f"{c}__stddev"),
-                F.percentile_approx(d, [0.25, 0.5, 0.75], accuracy).alias(f"{c}__q"),
-            ]
-    wide = df.agg(*aggs)
-
-    def entry(c: str) -> Column:
-        num = _numeric(df, c)
-        nul = F.lit(None).cast("double")
-        return F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"{c}__rows").alias("rows"),
-            F.col(f"{c}__nulls").alias("nulls"),
-            F.col(f"{c}__distinct").alias("distinct_values"),
-            F.col(f"{c}__min").alias("min_value"),
-            F.col(f"{c}__max").alias("max_value"),
-            (F.col(f"{c}__mean") if num else nul).alias("mean"),
-            (F.col(f"{c}__stddev") if num else nul).alias("stddev"),
-            (F.col(f"{c}__q")[0] if num else nul).alias("q1"),
-            (F.col(f"{c}__q")[1] if num else nul).alias("median"),
-            (F.col(f"{c}__q")[2] if num else nul).alias("q3"),
-        )
+def approx_column_profile(df: DataFrame, rsd: float = 0.01, accuracy: int = 1_000) -> DataFrame:
+    """The column profile in one pass over the data: exact counts, range,
+    mean and sample deviation; distinct counts by HyperLogLog++ (relative
+    error rsd) and quartiles by a quantile sketch (rank error 1/accuracy).
+
+    Cells are unpivoted to (column, value) and aggregated per column, so
+    each sketch is merged from per-task partials.
+    """
+    ints = [c for c in df.columns if _numeric(df, c) and not isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType))]
+    prof = _long_values(df).groupBy("column_name", "is_num").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("s").isNull()).alias("nulls"),
+        F.approx_count_distinct("s", rsd).alias("distinct_values"),
+        F.min("s").alias("_smin"),
+        F.max("s").alias("_smax"),
+        F.min("d").alias("_dmin"),
+        F.max("d").alias("_dmax"),
+        F.avg("d").alias("mean"),
+        F.stddev_samp("d").alias("stddev"),
+        F.percentile_approx("d", [0.25, 0.5, 0.75], accuracy).alias("_q"),
+    )
+    is_int = F.col("column_name").isin(ints)
 
-    return wide.select(F.inline(F.array(*[entry(c) for c in df.columns])))
+    def as_text(d: Column) -> Column:
+        return F.when(is_int, d.cast("long").cast("string")).otherwise(d.cast("string"))
+
+    num = F.col("is_num")
+    return prof.select(
+        "column_name",
+        "rows",
+        "nulls",
+        "distinct_values",
+        F.when(num, as_text(F.col("_dmin"))).otherwise(F.col("_smin")).alias("min_value"),
+        F.when(num, as_text(F.col("_dmax"))).otherwise(F.col("_smax")).alias("max_value"),
+        F.when(num, F.col("mean")).alias("mean"),
+        F.when(num, F.col("stddev")).alias("stddev"),
+        F.when(num, F.col("_q")[0]).alias("q1"),
+        F.when(num, F.col("_q")[1]).alias("median"),
+        F.when(num, F.col("_q")[2]).alias("q3"),
+    )
 
 
 SCORE_BUCKETS = ["below 0"] + [f"[{i},{i + 10})" for i in range(0, 90, 10)] + ["[90,100]", "above 100"]
