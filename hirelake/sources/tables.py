@@ -36,7 +36,7 @@ def _complete(spark: SparkSession, path: str) -> bool:
 
 
 def table_exists(spark: SparkSession, name: str, database: str | None = None) -> bool:
-    return spark.catalog.tableExists(name, database) if database else spark.catalog.tableExists(name)
+    return spark.catalog.tableExists(f"{database}.{name}" if database else name)
 
 
 def _point_table(spark: SparkSession, full: str, path: str, exists: bool, keep_definition: bool) -> None:
