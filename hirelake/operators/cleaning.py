@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,15 +44,14 @@ def dedup_by_key(df: DataFrame, key: str) -> DataFrame:
     """One row per key: the row that sorts first by the other columns in table
     order, each ascending with NULL last.
 
-    A grouped min over a struct of (is-null flag, value) pairs picks that row
-    in one shuffle on the key, with map-side partial aggregation removing
-    exact repeats before the shuffle. Keys are near-unique, so the shuffle
-    is even; a hot key costs one small group, not one large task.
+    One shuffle on the key, then a sort inside each key's partition; keys
+    are near-unique, so partitions stay even, and a repeated key costs one
+    small group. The choice depends only on the values, never on the order
+    rows arrive in.
     """
     others = [c for c in df.columns if c != key]
-    order = F.struct(*[x for c in others for x in (F.col(c).isNull().alias(f"_n_{c}"), F.col(c).alias(c))])
-    picked = df.groupBy(key).agg(F.min(order).alias("_pick"))
-    return picked.select(key, *[F.col(f"_pick.{c}").alias(c) for c in others]).select(*df.columns)
+    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in others])
+    return df.withColumn("_first", F.row_number().over(w)).filter(F.col("_first") == 1).drop("_first")
 
 
 def cast_columns(df: DataFrame, ints: list[str], doubles: list[str], strict: bool = False) -> DataFrame:

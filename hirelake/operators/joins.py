@@ -1,11 +1,19 @@
-"""Join helpers that keep broadcasts behind a size check."""
+"""Join helpers for fact-to-dimension joins.
+
+Broadcasting is left to Spark's planner and adaptive execution: a side is
+broadcast only when its size, estimated from file statistics at planning
+time or measured from shuffle output at run time, is below
+spark.sql.autoBroadcastJoinThreshold; otherwise the join shuffles, and
+adaptive execution splits a skewed (hot-key) partition. `fits_in` proves a
+bound by counting, for sides the planner cannot size.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every task.
+# Largest side, in rows, broadcast after a bounded count.
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
@@ -14,10 +22,14 @@ def fits_in(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join a fact table to a dimension, broadcasting the dimension only when
-    a bounded count proves it small; otherwise a shuffle join, whose skewed
-    partitions adaptive execution splits."""
-    if fits_in(dim, max_rows):
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left", max_rows: int | None = None) -> DataFrame:
+    """Join a fact table to a dimension.
+
+    Without max_rows the planner chooses by size statistics (broadcast below
+    the session threshold, else a shuffle join with skew splitting). With
+    max_rows the dimension is broadcast when a bounded count proves it has
+    at most that many rows.
+    """
+    if max_rows is not None and fits_in(dim, max_rows):
         return fact.join(F.broadcast(dim), on, how)
     return fact.join(dim, on, how)

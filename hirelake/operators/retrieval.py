@@ -88,13 +88,22 @@ def similarity_top_k(queries: DataFrame, resumes: DataFrame, k: int = 3) -> Data
     return _top_k(_cosine(q, r, prods), k).select("query_id", F.col("rank").cast("int"), "candidate_id", "score")
 
 
+def _count_maps(counts: DataFrame, key: str) -> DataFrame:
+    """One row per key: its token counts as a map and its vector norm."""
+    return counts.groupBy(key).agg(
+        F.map_from_entries(F.collect_list(F.struct("token", "c"))).alias(f"_m_{key}"),
+        F.sqrt(F.sum(F.col("c") * F.col("c"))).alias(f"_norm_{key}"),
+    )
+
+
 def approx_similarity_top_k(queries: DataFrame, resumes: DataFrame, k: int = 3, probe_tokens: int = 3) -> DataFrame:
     """Approximate top-k: a resume is a candidate for a query only when it
     holds one of the query's `probe_tokens` rarest tokens (fewest resumes);
-    each candidate's score is then the exact cosine over all tokens.
+    each candidate's score is then the exact cosine over all tokens,
+    computed on the pair's two token-count maps in one expression.
 
-    Pairs are generated only through the rarest tokens, never through the
-    common ones, which bounds the work by the resumes holding those tokens.
+    Pairs come only through the rarest tokens, never the common ones, and
+    scoring needs no per-token join, so the work follows the candidates.
     """
     q = token_counts(queries, "query_id", "query_text")
     r = token_counts(resumes, "candidate_id", "resume_text")
@@ -107,11 +116,21 @@ def approx_similarity_top_k(queries: DataFrame, resumes: DataFrame, k: int = 3,
         .select("query_id", "token")
     )
     probe_side = F.broadcast(probes) if fits_in(probes, MAX_BROADCAST_QUERY_TOKENS) else probes
-    pairs = r.join(probe_side, "token").select("query_id", "candidate_id").distinct()
-    # Exact dot products for candidate pairs only.
-    qp = pairs.join(q, "query_id").select("query_id", "candidate_id", "token", F.col("c").alias("_qc"))
-    prods = qp.join(r, ["candidate_id", "token"]).select("query_id", "candidate_id", (F.col("c") * F.col("_qc")).alias("_prod"))
-    return _top_k(_cosine(q, r, prods), k).select("query_id", F.col("rank").cast("int"), "candidate_id", "score")
+    pairs = r.select("candidate_id", "token").join(probe_side, "token").select("query_id", "candidate_id").distinct()
+    qm = _count_maps(q, "query_id")
+    rm = _count_maps(r, "candidate_id")
+    scored = pairs.join(rm, "candidate_id").join(qm, "query_id")
+    dot = F.aggregate(
+        F.map_keys("_m_query_id"),
+        F.lit(0).cast("long"),
+        lambda acc, t: acc + F.col("_m_query_id")[t] * F.coalesce(F.col("_m_candidate_id")[t], F.lit(0)),
+    )
+    scores = scored.select(
+        "query_id",
+        "candidate_id",
+        F.round(dot / (F.col("_norm_query_id") * F.col("_norm_candidate_id")), 6).alias("score"),
+    )
+    return _top_k(scores, k).select("query_id", F.col("rank").cast("int"), "candidate_id", "score")
 
 
 def resume_lookup(ids: DataFrame, files: DataFrame) -> DataFrame:
