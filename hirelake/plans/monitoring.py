@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelake.operators import monitoring as M
 from hirelake.plans.hiring import candidates_from
 from hirelake.sources.inputs import read_input
-from hirelake.sources.tables import overwrite_table
+from hirelake.sources.sinks import qualified
+from hirelake.sources.tables import overwrite_table, table_exists
 
 INFERENCE_VIEW = "inference_view"
 BASELINE_VIEW = "baseline_view"
@@ -45,15 +47,80 @@ def model_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.model_quality(attach_labels(spark, base_dir))
 
 
-def drift_monitor_refresh(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
-    """Refresh the monitor: publish the inference and baseline views, write
-    window profiles, prediction drift and feature drift tables, and return
-    the feature drift."""
+MONITOR_TABLES = {
+    "window_profile": "monitor_window_profiles",
+    "prediction_drift": "monitor_prediction_drift",
+    "feature_drift": "monitor_feature_drift",
+}
+SEEN_TABLE = "monitor_seen_requests"
+BASELINE_TABLE = "monitor_baseline_fingerprint"
+WINDOW_KEYS = ["granularity", "window_start", "model_id"]
+
+
+def _monitor_outputs(inf: DataFrame, base: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "window_profile": M.window_profile(inf),
+        "prediction_drift": M.prediction_drift(inf, base),
+        "feature_drift": M.feature_drift(inf, base),
+    }
+
+
+def _fingerprint(df: DataFrame) -> DataFrame:
+    return df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(F.xxhash64(*df.columns) % 1_000_000_007), F.lit(0)).alias("hash"),
+    )
+
+
+def _touched_rows(inf: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of inf whose day or week window is among keys (whole windows)."""
+    windowed = M.with_windows(inf)
+    hit = windowed.join(keys, WINDOW_KEYS, "left_semi").select("request_id").distinct()
+    return inf.join(hit, "request_id", "left_semi")
+
+
+def drift_monitor_refresh(
+    spark: SparkSession, base_dir: str, database: str | None = None, full: bool = False
+) -> DataFrame:
+    """Refresh the monitor and return the feature drift table.
+
+    Publishes the inference and baseline views, and keeps three tables:
+    window profiles, prediction drift and feature drift. A refresh finds
+    log rows whose request_id it has not seen, recomputes only the windows
+    holding them (and, for prediction drift, the windows right after them,
+    whose previous-window rate changes), and replaces just those windows;
+    a changed baseline, or full=True, recomputes everything. The result
+    equals a full run on the same log.
+    """
     inf = build_inference_view(spark, base_dir)
     base = baseline_view(spark, base_dir)
-    overwrite_table(M.window_profile(inf), "monitor_window_profiles", database)
-    overwrite_table(M.prediction_drift(inf, base), "monitor_prediction_drift", database)
-    return spark.table(overwrite_table(M.feature_drift(inf, base), "monitor_feature_drift", database))
+    names = {k: qualified(v, database) for k, v in MONITOR_TABLES.items()}
+    seen_name = qualified(SEEN_TABLE, database)
+    fp_name = qualified(BASELINE_TABLE, database)
+    have_state = all(table_exists(spark, t, database) for t in [*MONITOR_TABLES.values(), SEEN_TABLE, BASELINE_TABLE])
+    fp_now = _fingerprint(base)
+    same_baseline = have_state and fp_now.exceptAll(spark.table(fp_name)).count() == 0
+
+    if full or not same_baseline:
+        outs = _monitor_outputs(inf, base)
+        for k, df in outs.items():
+            overwrite_table(df, MONITOR_TABLES[k], database)
+    else:
+        new = inf.join(spark.table(seen_name), "request_id", "left_anti")
+        touched = M.with_windows(new).select(*WINDOW_KEYS).distinct()
+        step = F.when(F.col("granularity") == "day", F.expr(M.GRAIN_STEP["day"])).otherwise(F.expr(M.GRAIN_STEP["week"]))
+        following = touched.select("granularity", (F.col("window_start") + step).alias("window_start"), "model_id")
+        drift_keys = touched.unionByName(following).distinct()
+        rows = _touched_rows(inf, drift_keys)
+        outs = _monitor_outputs(rows, base)
+        for k, df in outs.items():
+            keys = drift_keys if k == "prediction_drift" else touched
+            fresh = df.join(keys, WINDOW_KEYS, "left_semi")
+            kept = spark.table(names[k]).join(keys, WINDOW_KEYS, "left_anti")
+            overwrite_table(kept.unionByName(fresh), MONITOR_TABLES[k], database)
+    overwrite_table(inf.select("request_id").distinct(), SEEN_TABLE, database)
+    overwrite_table(fp_now, BASELINE_TABLE, database)
+    return spark.table(names["feature_drift"])
 
 
 def daily_prediction_volume(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -158,3 +158,29 @@ def test_search_scores_in_range(spark):
 
 def test_features_constant():
     assert len(FEATURES) == 8
+
+
+def test_incremental_monitor_refresh_equals_full_run(spark, tmp_path):
+    """Refresh on the first half of a log, then on the whole log, and
+    compare every monitor table with a full run on the whole log."""
+    import shutil
+
+    from hirelake.plans import monitoring as MP
+
+    base = data_dir("odd")
+    half = tmp_path / "half"
+    half.mkdir()
+    for f in ("bronze_candidates", "bronze_job_requirements"):
+        shutil.copy(f"{base}/{f}.parquet", half / f"{f}.parquet")
+    log = spark.read.parquet(f"{base}/inference_log.parquet")
+    log.filter(F.col("timestamp_ms") % 2 == 0).coalesce(1).write.parquet(str(half / "inference_log.parquet"))
+
+    MP.drift_monitor_refresh(spark, str(half), database="t_inc")
+    MP.drift_monitor_refresh(spark, base, database="t_inc")
+    MP.drift_monitor_refresh(spark, base, database="t_full", full=True)
+    for t in MP.MONITOR_TABLES.values():
+        inc, ful = spark.table(f"t_inc.{t}"), spark.table(f"t_full.{t}")
+        cols = ful.columns
+        r1 = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in inc.select(*cols).collect())
+        r2 = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in ful.collect())
+        assert r1 == r2, t
