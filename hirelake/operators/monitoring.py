@@ -265,9 +265,15 @@ def model_quality(labelled: DataFrame) -> DataFrame:
     )
 
 
-def distinct_calls(log: DataFrame, default_model: str = DEFAULT_MODEL_ID) -> DataFrame:
-    """The log with retried (identical) rows once, model_id defaulted."""
-    return log.dropDuplicates(["request_id"]).withColumn("model_id", F.coalesce("model_id", F.lit(default_model)))
+def distinct_calls(log: DataFrame, columns: list[str], default_model: str = DEFAULT_MODEL_ID) -> DataFrame:
+    """The log's calls once each, with model_id defaulted.
+
+    Rows logged twice for one request_id are identical copies, so distinct
+    rows over (request_id, the needed columns) are the distinct calls: a
+    hash aggregate that drops repeats inside each task before the shuffle.
+    """
+    cols = ["request_id", *[c for c in columns if c != "request_id"]]
+    return log.select(*cols).distinct().withColumn("model_id", F.coalesce("model_id", F.lit(default_model)))
 
 
 def daily_prediction_volume(log: DataFrame, default_model: str = DEFAULT_MODEL_ID) -> DataFrame:
@@ -275,7 +281,7 @@ def daily_prediction_volume(log: DataFrame, default_model: str = DEFAULT_MODEL_I
     day and model."""
     s = F.col("status_code")
     return (
-        distinct_calls(log, default_model)
+        distinct_calls(log, ["request_date", "model_id", "status_code", "execution_ms"], default_model)
         .groupBy("request_date", "model_id")
         .agg(
             F.count(F.lit(1)).alias("calls"),
@@ -293,7 +299,7 @@ def approx_latency_percentiles(log: DataFrame, default_model: str = DEFAULT_MODE
     """Sketch-based p50, p95, p99 latency per day and model (rank error
     about 1/accuracy), with exact call counts."""
     return (
-        distinct_calls(log, default_model)
+        distinct_calls(log, ["request_date", "model_id", "execution_ms"], default_model)
         .groupBy("request_date", "model_id")
         .agg(
             F.count(F.lit(1)).alias("calls"),
@@ -327,7 +333,8 @@ def most_scored_candidates(log: DataFrame, k: int = 10) -> DataFrame:
     """
     calls = (
         log.filter((F.col("status_code") == 200) & F.col("candidate_id").isNotNull())
-        .dropDuplicates(["request_id"])
+        .select("request_id", "candidate_id")
+        .distinct()
         .groupBy("candidate_id")
         .agg(F.count(F.lit(1)).alias("calls"))
     )

@@ -24,8 +24,12 @@ OUTPUT_COLUMNS = [
 
 def apply_overrides(requests: DataFrame, candidates: DataFrame) -> DataFrame:
     """Normalise ids, look up stored scores, let supplied scores win (0
-    counts as supplied), and list the features still missing."""
-    req = requests.dropDuplicates(["request_id"]).withColumn(
+    counts as supplied), and list the features still missing.
+
+    Rows repeated for one request_id are identical copies, so distinct rows
+    are the distinct requests.
+    """
+    req = requests.distinct().withColumn(
         "_cid", F.upper(strip_whitespace(F.col("candidate_id")))
     )
     stored = candidates.select(

@@ -184,3 +184,42 @@ def test_incremental_monitor_refresh_equals_full_run(spark, tmp_path):
         r1 = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in inc.select(*cols).collect())
         r2 = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in ful.collect())
         assert r1 == r2, t
+
+
+def test_approximations_within_stated_error(spark):
+    base = data_dir("sf0.01")
+    log = spark.read.parquet(f"{base}/inference_log.parquet")
+    calls = log.dropDuplicates(["request_id"]).withColumn("model_id", F.coalesce("model_id", F.lit("hire-classifier")))
+    approx = {(r.request_date, r.model_id): r for r in monitoring.approx_latency_percentiles(spark, base).collect()}
+    groups = {}
+    for r in calls.select("request_date", "model_id", "execution_ms").collect():
+        groups.setdefault((r.request_date, r.model_id), []).append(r.execution_ms)
+    for key, vals in groups.items():
+        vals.sort()
+        n = len(vals)
+        a = approx[key]
+        assert a.calls == n
+        for q, v in ((0.5, a.p50), (0.95, a.p95), (0.99, a.p99)):
+            lo = sum(1 for x in vals if x < v)
+            hi = sum(1 for x in vals if x <= v)
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n + 1
+    exact = {
+        r.request_date: r.n
+        for r in log.filter("status_code = 200 AND candidate_id IS NOT NULL")
+        .groupBy("request_date").agg(F.countDistinct("candidate_id").alias("n")).collect()
+    }
+    for r in monitoring.approx_distinct_scored_candidates(spark, base).collect():
+        assert abs(r.distinct_candidates - exact[r.request_date]) <= 0.05 * exact[r.request_date]
+
+
+def test_approx_profile_close_to_exact(spark):
+    base = data_dir("odd")
+    ex = {r.column_name: r for r in governance.column_profile(spark, base, database="t_prof2").collect()}
+    ap = {r.column_name: r for r in governance.approx_column_profile(spark, base).collect()}
+    assert set(ex) == set(ap)
+    for c, e in ex.items():
+        a = ap[c]
+        assert (a.rows, a.nulls, a.min_value, a.max_value) == (e.rows, e.nulls, e.min_value, e.max_value)
+        assert abs(a.distinct_values - e.distinct_values) <= 0.05 * max(e.distinct_values, 1)
+        if e.mean is not None:
+            assert abs(a.mean - e.mean) <= 1e-9 * max(1.0, abs(e.mean))
