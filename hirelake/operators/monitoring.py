@@ -386,3 +386,108 @@ MOST_SCORED_CANDIDATES_SQL = (
     "SELECT CAST(row_number() OVER (ORDER BY calls DESC, candidate_id) AS INTEGER) AS rank, candidate_id, calls, "
     "calls / (SELECT sum(calls) FROM c) AS share FROM c ORDER BY calls DESC, candidate_id LIMIT 10"
 )
+
+
+def _windowed_sql(source: str) -> str:
+    return (
+        f"SELECT 'day' AS granularity, date_trunc('day', timestamp) AS window_start, * FROM ({source}) "
+        f"UNION ALL SELECT 'week', date_trunc('week', timestamp), * FROM ({source})"
+    )
+
+
+def _window_profile_sql() -> str:
+    per_feature = " UNION ALL ".join(
+        f"SELECT granularity, window_start, model_id, slice, '{f}' AS feature, {f} AS value FROM s" for f in FEATURES
+    )
+    return (
+        f"WITH w AS ({_windowed_sql(INFERENCE_VIEW_SQL)}), "
+        "s AS (SELECT *, 'all' AS slice FROM w UNION ALL SELECT *, CAST(prediction AS VARCHAR) FROM w WHERE prediction IN (0, 1)), "
+        f"l AS ({per_feature}) "
+        "SELECT granularity, window_start, model_id, slice, feature, count(*) AS rows, count(*) FILTER (WHERE value IS NULL) AS null_count, "
+        "avg(value) AS mean, min(value) AS min, max(value) AS max, count(*) FILTER (WHERE value < 0 OR value > 100) AS out_of_range "
+        "FROM l GROUP BY ALL"
+    )
+
+
+def _labels_sql() -> str:
+    from hirelake.operators.cleaning import SILVER_CANDIDATES_SQL
+
+    return (
+        f"SELECT v.request_id, v.timestamp, v.model_id, v.candidate_id, v.prediction, s.hired AS label "
+        f"FROM ({INFERENCE_VIEW_SQL}) v LEFT JOIN ({SILVER_CANDIDATES_SQL}) s ON v.candidate_id = s.candidate_id"
+    )
+
+
+# Reference SQL: feature profiles per window and slice; labels on logged
+# predictions; accuracy per window.
+WINDOW_PROFILE_SQL = _window_profile_sql()
+ATTACH_LABELS_SQL = _labels_sql()
+MODEL_QUALITY_SQL = (
+    f"WITH w AS ({_windowed_sql(ATTACH_LABELS_SQL)}) "
+    "SELECT granularity, window_start, model_id, count(*) AS labelled, "
+    "count(*) FILTER (WHERE prediction = 1 AND label = 1) AS tp, count(*) FILTER (WHERE prediction = 1 AND label = 0) AS fp, "
+    "count(*) FILTER (WHERE prediction = 0 AND label = 0) AS tn, count(*) FILTER (WHERE prediction = 0 AND label = 1) AS fn, "
+    "(count(*) FILTER (WHERE prediction = 1 AND label = 1) + count(*) FILTER (WHERE prediction = 0 AND label = 0)) / count(*) AS accuracy "
+    "FROM w WHERE prediction IS NOT NULL AND label IS NOT NULL GROUP BY ALL"
+)
+
+
+def _baseline_sql() -> str:
+    from hirelake.operators.cleaning import SILVER_CANDIDATES_SQL
+
+    feats = ", ".join(f"CAST({f} AS DOUBLE) AS {f}" for f in FEATURES)
+    return f"SELECT candidate_id, hired AS prediction, {feats} FROM ({SILVER_CANDIDATES_SQL}) WHERE hired IS NOT NULL"
+
+
+def _prediction_drift_sql() -> str:
+    return (
+        f"WITH w AS ({_windowed_sql(INFERENCE_VIEW_SQL)}), "
+        "r AS (SELECT granularity, window_start, model_id, count(*) AS n, count(*) FILTER (WHERE prediction = 1) AS pos, "
+        "avg(prediction) AS positive_rate FROM w WHERE prediction IS NOT NULL GROUP BY ALL), "
+        f"b AS (SELECT count(*) AS bn, count(*) FILTER (WHERE prediction = 1) AS bpos FROM ({_baseline_sql()})), "
+        "j AS (SELECT r.*, p.positive_rate AS prev_rate, b.bn, b.bpos, CAST(b.bpos AS DOUBLE) / nullif(b.bn, 0) AS baseline_rate, "
+        "CAST(r.n + b.bn AS DOUBLE) AS t FROM r LEFT JOIN r p ON p.granularity = r.granularity AND p.model_id = r.model_id "
+        "AND p.window_start = r.window_start - CASE WHEN r.granularity = 'day' THEN INTERVAL 1 DAY ELSE INTERVAL 7 DAY END, b), "
+        "e AS (SELECT *, n * (pos + bpos) / t AS e1, n * (n - pos + bn - bpos) / t AS e2, bn * (pos + bpos) / t AS e3, "
+        "bn * (n - pos + bn - bpos) / t AS e4 FROM j) "
+        "SELECT granularity, window_start, model_id, n, positive_rate, prev_rate, baseline_rate, positive_rate - prev_rate AS diff_prev, "
+        "positive_rate - baseline_rate AS diff_baseline, CASE WHEN e1 = 0 OR e2 = 0 OR e3 = 0 OR e4 = 0 THEN NULL ELSE "
+        "(pos - e1) ^ 2 / e1 + ((n - pos) - e2) ^ 2 / e2 + (bpos - e3) ^ 2 / e3 + ((bn - bpos) - e4) ^ 2 / e4 END AS chi_square FROM e"
+    )
+
+
+def _bin_sql(v: str) -> str:
+    return f"CASE WHEN {v} < 0 THEN 0 WHEN {v} > 100 THEN 11 WHEN {v} >= 90 THEN 10 ELSE CAST(floor({v} / 10) AS INTEGER) + 1 END"
+
+
+def _feature_drift_sql() -> str:
+    wl = " UNION ALL ".join(
+        f"SELECT granularity, window_start, model_id, '{f}' AS feature, {f} AS value FROM w WHERE {f} IS NOT NULL" for f in FEATURES
+    )
+    bl = " UNION ALL ".join(f"SELECT '{f}' AS feature, {f} AS value FROM b0 WHERE {f} IS NOT NULL" for f in FEATURES)
+    k = "granularity, window_start, model_id, feature"
+    return (
+        f"WITH w AS ({_windowed_sql(INFERENCE_VIEW_SQL)}), b0 AS ({_baseline_sql()}), wl AS ({wl}), bl AS ({bl}), "
+        f"g AS (SELECT {k}, count(*) AS n, avg(value) AS wmean FROM wl GROUP BY ALL), "
+        "bg AS (SELECT feature, count(*) AS nb, avg(value) AS bmean FROM bl GROUP BY ALL), "
+        f"wv AS (SELECT {k}, value, count(*) AS wc FROM wl GROUP BY ALL), "
+        "bv AS (SELECT feature, value, count(*) AS bc FROM bl GROUP BY ALL), "
+        f"vals AS (SELECT {k}, value FROM wv UNION SELECT g.granularity, g.window_start, g.model_id, g.feature, bv.value FROM g JOIN bv USING (feature)), "
+        f"cum AS (SELECT vals.{k.replace(', ', ', vals.')}, vals.value, "
+        f"sum(coalesce(wv.wc, 0)) OVER (PARTITION BY vals.{k.replace(', ', ', vals.')} ORDER BY vals.value) AS cw, "
+        f"sum(coalesce(bv.bc, 0)) OVER (PARTITION BY vals.{k.replace(', ', ', vals.')} ORDER BY vals.value) AS cb "
+        "FROM vals LEFT JOIN wv USING (granularity, window_start, model_id, feature, value) LEFT JOIN bv USING (feature, value)), "
+        f"ks AS (SELECT {k}, max(abs(cw / g.n - cb / bg.nb)) AS ks FROM cum JOIN g USING ({k}) JOIN bg USING (feature) GROUP BY ALL), "
+        f"wb AS (SELECT {k}, {_bin_sql('value')} AS bin, count(*) AS wc FROM wl GROUP BY ALL), "
+        f"bb AS (SELECT feature, {_bin_sql('value')} AS bin, count(*) AS bc FROM bl GROUP BY ALL), "
+        f"grid AS (SELECT g.*, bg.nb, bg.bmean, bins.bin FROM g JOIN bg USING (feature), range(0, 12) bins(bin)), "
+        f"psi AS (SELECT {k}, sum((greatest(coalesce(wb.wc, 0) / grid.n, 1e-6) - greatest(coalesce(bb.bc, 0) / grid.nb, 1e-6)) "
+        "* ln(greatest(coalesce(wb.wc, 0) / grid.n, 1e-6) / greatest(coalesce(bb.bc, 0) / grid.nb, 1e-6))) AS psi "
+        "FROM grid LEFT JOIN wb USING (granularity, window_start, model_id, feature, bin) LEFT JOIN bb USING (feature, bin) GROUP BY ALL) "
+        f"SELECT {k}, g.n, g.wmean - bg.bmean AS mean_diff, psi.psi, ks.ks FROM g JOIN bg USING (feature) JOIN psi USING ({k}) JOIN ks USING ({k})"
+    )
+
+
+# Reference SQL: positive-rate drift and feature drift per window.
+PREDICTION_DRIFT_SQL = _prediction_drift_sql()
+FEATURE_DRIFT_SQL = _feature_drift_sql()

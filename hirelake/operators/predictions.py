@@ -120,3 +120,32 @@ def inference_log_rows(answered: DataFrame, prepared: DataFrame, model_id: str,
     )
 
 
+
+
+def _rule_sql() -> str:
+    from hirelake.operators.cleaning import SILVER_CANDIDATES_SQL
+    from hirelake.schema import SCORE_WEIGHTS_TENTHS
+
+    feats = ", ".join(f"coalesce(r.{f}, s.{f}) AS {f}" for f in FEATURES)
+    missing = "list_filter([" + ", ".join(f"CASE WHEN {f} IS NULL THEN '{f}' END" for f in FEATURES) + "], lambda x: x IS NOT NULL)"
+    tenths = " + ".join(f"{w} * {f}" for f, w in SCORE_WEIGHTS_TENTHS.items())
+    return (
+        f"WITH s AS ({SILVER_CANDIDATES_SQL}), r AS (SELECT DISTINCT * FROM prediction_requests), "
+        "j AS (SELECT r.request_id, upper(regexp_replace(r.candidate_id, '^\\s+|\\s+$', '', 'g')) AS cid, r.* EXCLUDE (request_id, candidate_id) FROM r), "
+        f"m AS (SELECT j.request_id, j.cid, s.candidate_id AS sid, s.first_name, s.last_name, s.job_id AS sjob, s.hired, "
+        + ", ".join(f"coalesce(j.{f}, s.{f}) AS {f}" for f in FEATURES)
+        + " FROM j LEFT JOIN s ON j.cid = s.candidate_id), "
+        f"x AS (SELECT *, {missing} AS missing_features, ({tenths}) AS tenths FROM m) "
+        "SELECT request_id, cid AS candidate_id, "
+        "CASE WHEN sid IS NOT NULL AND trim(coalesce(first_name, '') || ' ' || coalesce(last_name, '')) <> '' "
+        "THEN trim(coalesce(first_name, '') || ' ' || coalesce(last_name, '')) ELSE cid END AS name, "
+        "CASE WHEN sid IS NOT NULL THEN sjob ELSE 'unknown' END AS job_id, missing_features, "
+        "CASE WHEN len(missing_features) = 0 THEN tenths / 10.0 END AS composite_score, "
+        "CASE WHEN len(missing_features) = 0 THEN CAST(tenths >= 750 AS INTEGER) END AS prediction, "
+        "CASE WHEN len(missing_features) > 0 THEN 'Refused' WHEN tenths >= 750 THEN 'Recommend Hire' ELSE 'Not Recommended' END AS verdict, "
+        "hired AS past_outcome, 'rule' AS source FROM x"
+    ).replace(feats, feats)
+
+
+# Reference SQL: rule-based answers to prediction requests.
+RULE_RECOMMENDATIONS_SQL = _rule_sql()

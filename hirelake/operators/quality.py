@@ -375,3 +375,29 @@ KEY_VIOLATIONS_SQL = (
     f"UNION ALL SELECT 'unknown_job', (SELECT count(*) FROM ({_silver_sql()}) c WHERE c.job_id IS NULL OR c.job_id = '' "
     f"OR c.job_id NOT IN (SELECT job_id FROM ({_silver_jobs_sql()})))"
 )
+
+
+def _score_violations_sql() -> str:
+    others = [c for c in CANDIDATE_COLUMNS if c != "candidate_id"]
+    trimmed = ", ".join(f"trim({c}) AS {c}" for c in CANDIDATE_COLUMNS)
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in others)
+    from hirelake.functions.sqltext import int_of
+
+    parts = []
+    for c in (*FEATURES, "hired"):
+        v = int_of(c)
+        bad = f"({v}) NOT IN (0, 1)" if c == "hired" else f"(({v}) < 0 OR ({v}) > 100)"
+        parts.append(
+            f"SELECT '{c}' AS feature, count(*) AS rows, count(*) FILTER (WHERE ({v}) IS NULL) AS null_count, "
+            f"count(*) FILTER (WHERE {bad}) AS out_of_range, "
+            f"count(*) FILTER (WHERE ({v}) IS NULL AND {c} IS NOT NULL AND {c} <> '') AS unreadable FROM k"
+        )
+    return (
+        f"WITH t AS (SELECT {trimmed} FROM bronze_candidates), "
+        f"k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY candidate_id ORDER BY {order}) AS _rn FROM t "
+        "WHERE candidate_id IS NOT NULL AND candidate_id <> '') WHERE _rn = 1) " + " UNION ALL ".join(parts)
+    )
+
+
+# Reference SQL: score rule violations over the rows silver keeps.
+SCORE_VIOLATIONS_SQL = _score_violations_sql()

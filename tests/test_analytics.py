@@ -1,12 +1,17 @@
 import pytest
 
 from hirelake.operators import analytics as A
+from hirelake.operators import conversations as C
 from hirelake.operators import jobs as J
 from hirelake.operators import lookups as L
+from hirelake.operators import ml as ML
+from hirelake.operators import monitoring as M
+from hirelake.operators import predictions as P
 from hirelake.operators import quality as Q
 from hirelake.operators import resumes as R
+from hirelake.operators import retrieval as V
 from hirelake.operators.gold import GOLD_SQL
-from hirelake.plans import governance, hiring
+from hirelake.plans import conversations, governance, hiring, ml, monitoring, predictions, retrieval, tables
 from tests.conftest import data_dir
 from tests.reference import duck, rows
 
@@ -42,6 +47,21 @@ CASES = [
     (governance.get_hire_analytics, A.HIRE_ANALYTICS_SQL),
     (governance.resume_changes, R.RESUME_CHANGES_SQL),
     (governance.snapshot_drift, R.SNAPSHOT_DRIFT_SQL),
+    (governance.score_violations, Q.SCORE_VIOLATIONS_SQL),
+    (tables.build_resume_table, R.RESUME_TABLE_SQL),
+    (conversations.evaluate_responses, C.EVALUATE_RESPONSES_SQL),
+    (conversations.conversation_history, C.CONVERSATION_HISTORY_SQL),
+    (predictions.rule_recommendations, P.RULE_RECOMMENDATIONS_SQL),
+    (retrieval.resume_lookup, V.RESUME_LOOKUP_SQL),
+    (monitoring.build_inference_view, M.INFERENCE_VIEW_SQL),
+    (monitoring.window_profile, M.WINDOW_PROFILE_SQL),
+    (monitoring.attach_labels, M.ATTACH_LABELS_SQL),
+    (monitoring.model_quality, M.MODEL_QUALITY_SQL),
+    (monitoring.daily_prediction_volume, M.DAILY_PREDICTION_VOLUME_SQL),
+    (monitoring.most_scored_candidates, M.MOST_SCORED_CANDIDATES_SQL),
+    (ml.classifier_metrics, ML.CLASSIFIER_METRICS_SQL),
+    (monitoring.prediction_drift, M.PREDICTION_DRIFT_SQL),
+    (monitoring.drift_monitor_refresh, M.FEATURE_DRIFT_SQL),
 ]
 
 
