@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.functions.text import has_visible_text, word_tokens
+from hirelake.functions.text import has_visible_text, strip_whitespace, word_tokens
 from hirelake.operators.joins import fits_in
 
 EMBEDDING_DIM = 512
@@ -28,8 +28,15 @@ MAX_BROADCAST_QUERY_TOKENS = 5_000_000
 
 def embed_texts(df: DataFrame, text_col: str = "resume_text", dim: int = EMBEDDING_DIM) -> DataFrame:
     """Add `embedding`: unit-length hashed term frequencies as array<float>.
-    Rows whose text has no token get no vector (dropped)."""
-    toks = df.withColumn("_tokens", word_tokens(F.col(text_col))).filter(F.size("_tokens") > 0)
+
+    A text with visible characters but no letter or digit run counts its
+    stripped text as its one token, so every readable text gets a vector;
+    blank texts are dropped.
+    """
+    words = word_tokens(F.col(text_col))
+    fallback = F.array(strip_whitespace(F.col(text_col)))
+    tokens = F.when(F.size(words) > 0, words).when(has_visible_text(text_col), fallback)
+    toks = df.withColumn("_tokens", tokens).filter(F.col("_tokens").isNotNull())
     tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=dim).transform(toks)
     unit = Normalizer(inputCol="_tf", outputCol="_unit", p=2.0).transform(tf)
     return unit.withColumn("embedding", vector_to_array("_unit", "float32")).drop("_tokens", "_tf", "_unit")

@@ -111,15 +111,17 @@ def model_runs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict[str,
 
 
 def champion(spark: SparkSession, base_dir: str) -> PipelineModel:
-    """The champion model for this data, from the saved models."""
-    runs, models, key = model_runs(spark, base_dir)
+    """The champion model for this data: the saved one when present,
+    otherwise chosen from the three models' hold-out metrics and saved."""
+    split = split_rows(spark, base_dir)
+    path = _model_dir(spark, _fingerprint(split), CHAMPION)
+    saved = _try_load(path)
+    if saved is not None:
+        return saved
+    runs, models, _ = model_runs(spark, base_dir)
     name = runs.filter("is_champion").select("model_name").first()["model_name"]
-    path = _model_dir(spark, key, CHAMPION)
-    m = _try_load(path)
-    if m is None:
-        models[name].write().overwrite().save(path)
-        m = models[name]
-    return m
+    models[name].write().overwrite().save(path)
+    return models[name]
 
 
 def train_hire_models(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:

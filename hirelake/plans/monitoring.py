@@ -92,8 +92,10 @@ def drift_monitor_refresh(
     a changed baseline, or full=True, recomputes everything. The result
     equals a full run on the same log.
     """
-    inf = build_inference_view(spark, base_dir)
+    build_inference_view(spark, base_dir)
     base = baseline_view(spark, base_dir)
+    # Parse the log's JSON once for every output below.
+    inf = M.flatten_inferences(_log(spark, base_dir)).checkpoint()
     names = {k: qualified(v, database) for k, v in MONITOR_TABLES.items()}
     seen_name = qualified(SEEN_TABLE, database)
     fp_name = qualified(BASELINE_TABLE, database)
@@ -107,6 +109,8 @@ def drift_monitor_refresh(
             overwrite_table(df, MONITOR_TABLES[k], database)
     else:
         new = inf.join(spark.table(seen_name), "request_id", "left_anti")
+        if new.isEmpty():
+            return spark.table(names["feature_drift"])
         touched = M.with_windows(new).select(*WINDOW_KEYS).distinct()
         step = F.when(F.col("granularity") == "day", F.expr(M.GRAIN_STEP["day"])).otherwise(F.expr(M.GRAIN_STEP["week"]))
         following = touched.select("granularity", (F.col("window_start") + step).alias("window_start"), "model_id")

@@ -223,3 +223,12 @@ def test_approx_profile_close_to_exact(spark):
         assert abs(a.distinct_values - e.distinct_values) <= 0.05 * max(e.distinct_values, 1)
         if e.mean is not None:
             assert abs(a.mean - e.mean) <= 1e-9 * max(1.0, abs(e.mean))
+
+
+def test_embedding_for_text_without_word_tokens(spark):
+    from hirelake.operators.retrieval import embed_texts
+
+    df = spark.createDataFrame([(1, "— … —"), (2, "   "), (3, "Payroll audit")], "k int, resume_text string")
+    got = {r.k: r.embedding for r in embed_texts(df).collect()}
+    assert set(got) == {1, 3}
+    assert abs(sum(x * x for x in got[1]) - 1.0) < 1e-5
