@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.operators.ranking import running_total
 from hirelake.schema import FEATURES
 
 SPLIT_BUCKETS = 1024
@@ -152,23 +153,16 @@ def exact_auc(scores: DataFrame, score: str = "probability", label: str = "label
     negative, ties counting one half, exactly: one row with auc (NULL when
     a class is absent).
 
-    Counts of positives and negatives per distinct score are range-
-    partitioned by score; each partition's negative total gives the offset
-    of the partitions after it, so every count of negatives below a score
-    is found without a single-task window.
+    Counts of positives and negatives per distinct score get a distributed
+    running count of negatives (range partitions plus per-partition
+    offsets), so no window gathers all scores into one task.
     """
     per_score = scores.groupBy(score).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
     )
-    parts = per_score.repartitionByRange(score).withColumn("_pid", F.spark_partition_id())
-    part_neg = parts.groupBy("_pid").agg(F.sum("_neg").alias("_pn"))
-    offsets = part_neg.select(
-        "_pid", F.coalesce(F.sum("_pn").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off")
-    )
-    within = Window.partitionBy("_pid").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    below = parts.withColumn("_below", F.coalesce(F.sum("_neg").over(within), F.lit(0))).join(F.broadcast(offsets), "_pid")
+    below = running_total(per_score.withColumn("_all", F.lit(0)), ["_all"], score, "_neg", "_cum_neg")
     contrib = below.agg(
-        F.sum(F.col("_pos") * (F.col("_off") + F.col("_below") + F.col("_neg") * 0.5)).alias("_u"),
+        F.sum(F.col("_pos") * (F.col("_cum_neg") - F.col("_neg") * 0.5)).alias("_u"),
         F.sum("_pos").alias("_p"),
         F.sum("_neg").alias("_n"),
     )

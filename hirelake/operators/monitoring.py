@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from hirelake.functions.numbers import to_double
 from hirelake.operators.joins import join_dimension
 from hirelake.operators.quality import score_bin_index
+from hirelake.operators.ranking import running_total
 from hirelake.schema import DEFAULT_MODEL_ID, FEATURES
 
 REQUEST_SCHEMA = T.StructType(
@@ -173,10 +174,8 @@ def feature_drift(inferences: DataFrame, baseline: DataFrame) -> DataFrame:
     # KS: merge window and baseline value counts per group, cumulate both.
     bv_rep = groups.select(*keys).join(F.broadcast(bv), "feature")
     merged = wv.join(bv_rep, [*keys, "value"], "full_outer").na.fill(0, ["_wc", "_bc"])
-    cum = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     ks = (
-        merged.withColumn("_cw", F.sum("_wc").over(cum))
-        .withColumn("_cb", F.sum("_bc").over(cum))
+        running_total(running_total(merged, keys, "value", "_wc", "_cw"), keys, "value", "_bc", "_cb")
         .join(groups.select(*keys, "n", "_nb"), keys)
         .groupBy(*keys)
         .agg(F.max(F.abs(F.col("_cw") / F.col("n") - F.col("_cb") / F.col("_nb"))).alias("ks"))

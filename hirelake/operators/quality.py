@@ -16,6 +16,7 @@ from hirelake.functions.masking import mask_phone
 from hirelake.functions.numbers import to_int
 from hirelake.operators.cleaning import dedup_by_key, require_key, trim_strings
 from hirelake.operators.joins import join_dimension
+from hirelake.operators.ranking import running_total
 from hirelake.schema import CANDIDATE_COLUMNS, FEATURES
 
 
@@ -30,9 +31,10 @@ def key_violations(bronze: DataFrame, candidates: DataFrame, jobs: DataFrame, ke
     trimmed = trim_strings(bronze.select(*CANDIDATE_COLUMNS))
     k = F.col(key)
     missing = trimmed.agg(F.count_if(k.isNull() | (k == "")).alias("null_key"))
-    keyed = require_key(trimmed, key).repartition(key)
-    # Distinct full rows per key, then rows and variants per key; both
-    # aggregations reuse the partitioning by key (one shuffle).
+    keyed = require_key(trimmed, key)
+    # Distinct full rows first (identical copies collapse inside each task
+    # before the shuffle), then rows and variants per key (partial counts
+    # per task), so a key repeated on a large share of rows stays cheap.
     variants = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_key = variants.groupBy(key).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
     dup = per_key.agg(
@@ -188,8 +190,7 @@ def column_profile(df: DataFrame) -> DataFrame:
     num = counts.filter(F.col("is_num") & F.col("d").isNotNull()).join(
         base.select("column_name", "mean", "_k"), "column_name"
     )
-    w = Window.partitionBy("column_name").orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
-    cum = num.withColumn("_cum", F.sum("n").over(w))
+    cum = running_total(num, ["column_name"], "d", "n", "_cum")
 
     def q(p: float) -> Column:
         return F.min(F.when(F.col("_cum") >= F.lit(p) * F.col("_k"), F.col("d")))

@@ -61,3 +61,26 @@ def preview(df: DataFrame, columns: list[str], key: str, n: int = 5) -> DataFram
     requested order; absent names are skipped."""
     present = [c for c in columns if c in df.columns]
     return df.orderBy(F.col(key).asc_nulls_last()).limit(n).select(*present)
+
+
+def running_total(df: DataFrame, keys: list[str], order: str, value: str, out: str) -> DataFrame:
+    """Add `out`: per group of `keys`, the sum of `value` over rows whose
+    `order` is at or before the row's (order values unique per group).
+
+    Distributed: rows are range-partitioned by (keys, order); each task
+    sums its own rows in order, and each group gets the totals of the
+    partitions before it from a small table of per-partition totals (at
+    most one row per partition and group). No group is gathered into one
+    task, however many rows it has.
+    """
+    parts = df.repartitionByRange(*keys, order).withColumn("_pid", F.spark_partition_id())
+    totals = parts.groupBy("_pid", *keys).agg(F.sum(value).alias("_t"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *keys, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
+    within = Window.partitionBy("_pid", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        parts.withColumn("_run", F.sum(value).over(within))
+        .join(offsets, ["_pid", *keys])
+        .withColumn(out, F.col("_off") + F.col("_run"))
+        .drop("_pid", "_off", "_run")
+    )
