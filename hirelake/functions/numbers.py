@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # A decimal number as text: optional sign, digits with an optional point,
 # optional exponent. Java-only forms such as "1d", "NaN" or hex are refused.
-_DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def col(c) -> Column:
@@ -27,7 +27,7 @@ def to_int(c) -> Column:
 def to_double(c) -> Column:
     """Text to DOUBLE; anything that is not a plain decimal number is NULL."""
     c = col(c)
-    return F.when(c.rlike(_DECIMAL_TEXT), c.try_cast("double"))
+    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
 
 
 def int_div(a, b) -> Column:

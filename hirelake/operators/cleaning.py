@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hirelake.functions.numbers import strict_double, strict_int, to_double, to_int
+from hirelake.functions.numbers import DECIMAL_TEXT
 from hirelake.functions.text import trim_spaces
 from hirelake.schema import (
     CANDIDATE_COLUMNS,
@@ -27,9 +27,9 @@ from hirelake.schema import (
 
 def trim_strings(df: DataFrame) -> DataFrame:
     """Trim spaces (U+0020) from both ends of every string column, in one select."""
-    return df.select(
-        [
-            trim_spaces(df[f.name]).alias(f.name) if isinstance(f.dataType, T.StringType) else df[f.name]
+    return df.selectExpr(
+        *[
+            f"trim(`{f.name}`) AS `{f.name}`" if isinstance(f.dataType, T.StringType) else f"`{f.name}`"
             for f in df.schema.fields
         ]
     )
@@ -44,14 +44,18 @@ def dedup_by_key(df: DataFrame, key: str) -> DataFrame:
     """One row per key: the row that sorts first by the other columns in table
     order, each ascending with NULL last.
 
-    One shuffle on the key, then a sort inside each key's partition; keys
-    are near-unique, so partitions stay even, and a repeated key costs one
-    small group. The choice depends only on the values, never on the order
-    rows arrive in.
+    One shuffle on the key, then a sort inside each key's partition; Spark
+    keeps only the first row per key inside each task before the shuffle,
+    so repeated copies of a hot key never travel. The choice depends only
+    on the values, never on the order rows arrive in.
     """
-    others = [c for c in df.columns if c != key]
-    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in others])
-    return df.withColumn("_first", F.row_number().over(w)).filter(F.col("_first") == 1).drop("_first")
+    order = ", ".join(f"`{c}` ASC NULLS LAST" for c in df.columns if c != key)
+    first = f"row_number() OVER (PARTITION BY `{key}` ORDER BY {order}) AS _first"
+    return df.selectExpr("*", first).filter("_first = 1").drop("_first")
+
+
+# The decimal-number pattern inside a SQL string literal, backslashes escaped.
+_DECIMAL_SQL = DECIMAL_TEXT.replace("\\", "\\\\")
 
 
 def cast_columns(df: DataFrame, ints: list[str], doubles: list[str], strict: bool = False) -> DataFrame:
@@ -59,17 +63,18 @@ def cast_columns(df: DataFrame, ints: list[str], doubles: list[str], strict: boo
 
     By default bad text becomes NULL; with strict=True it fails the query.
     """
-    as_int = strict_int if strict else to_int
-    as_double = strict_double if strict else to_double
+    cast = "CAST" if strict else "TRY_CAST"
 
-    def conv(c: str) -> Column:
+    def conv(c: str) -> str:
         if c in ints:
-            return as_int(c).alias(c)
+            return f"{cast}(`{c}` AS INT) AS `{c}`"
         if c in doubles:
-            return as_double(c).alias(c)
-        return F.col(c)
+            if strict:
+                return f"CAST(`{c}` AS DOUBLE) AS `{c}`"
+            return f"CASE WHEN `{c}` RLIKE '{_DECIMAL_SQL}' THEN TRY_CAST(`{c}` AS DOUBLE) END AS `{c}`"
+        return f"`{c}`"
 
-    return df.select([conv(c) for c in df.columns])
+    return df.selectExpr(*[conv(c) for c in df.columns])
 
 
 def audit_stamp(df: DataFrame, at: datetime | None = None) -> DataFrame:

@@ -80,3 +80,12 @@ def test_global_rank_is_dense_and_ordered(spark):
     order = sorted(ranked, key=lambda r: r["rank"])
     keys = [(-r.v, r.id) for r in order]
     assert keys == sorted(keys)
+
+
+def test_silver_double_cast_refuses_java_forms(spark):
+    rows = [_row(f"C{i}") for i in range(6)]
+    budgets = ["7.9", " 12 ", "1d", "1,5", "NaN", ".5"]
+    idx = CANDIDATE_COLUMNS.index("budget_managed_millions")
+    rows = [r[:idx] + (b,) + r[idx + 1:] for r, b in zip(rows, budgets)]
+    got = {r.candidate_id: r.budget_managed_millions for r in silver_candidates(_bronze(spark, rows)).collect()}
+    assert [got[f"C{i}"] for i in range(6)] == [7.9, 12.0, None, None, None, 0.5]
