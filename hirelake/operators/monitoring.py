@@ -175,15 +175,15 @@ def feature_drift(inferences: DataFrame, baseline: DataFrame) -> DataFrame:
     bv_rep = groups.select(*keys).join(F.broadcast(bv), "feature")
     merged = wv.join(bv_rep, [*keys, "value"], "full_outer").na.fill(0, ["_wc", "_bc"])
     ks = (
-        running_total(running_total(merged, keys, "value", "_wc", "_cw"), keys, "value", "_bc", "_cb")
+        running_total(merged, keys, "value", {"_cw": "_wc", "_cb": "_bc"})
         .join(groups.select(*keys, "n", "_nb"), keys)
         .groupBy(*keys)
         .agg(F.max(F.abs(F.col("_cw") / F.col("n") - F.col("_cb") / F.col("_nb"))).alias("ks"))
     )
 
     # PSI: bin counts on a full grid of 12 bins per group.
-    wb = w.groupBy(*keys, score_bin_index("value").alias("bin")).agg(F.count(F.lit(1)).alias("_wc"))
-    bb = b.groupBy("feature", score_bin_index("value").alias("bin")).agg(F.count(F.lit(1)).alias("_bc"))
+    wb = wv.groupBy(*keys, score_bin_index("value").alias("bin")).agg(F.sum("_wc").alias("_wc"))
+    bb = bv.groupBy("feature", score_bin_index("value").alias("bin")).agg(F.sum("_bc").alias("_bc"))
     grid = groups.select(*keys, "n", "_nb").withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(N_BINS - 1))))
     binned = grid.join(wb, [*keys, "bin"], "left").join(F.broadcast(bb), ["feature", "bin"], "left").na.fill(0, ["_wc", "_bc"])
     p = F.greatest(F.col("_wc") / F.col("n"), F.lit(PSI_FLOOR))

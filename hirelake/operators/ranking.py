@@ -63,9 +63,11 @@ def preview(df: DataFrame, columns: list[str], key: str, n: int = 5) -> DataFram
     return df.orderBy(F.col(key).asc_nulls_last()).limit(n).select(*present)
 
 
-def running_total(df: DataFrame, keys: list[str], order: str, value: str, out: str) -> DataFrame:
-    """Add `out`: per group of `keys`, the sum of `value` over rows whose
-    `order` is at or before the row's (order values unique per group).
+def running_total(df: DataFrame, keys: list[str], order: str, value: str | dict[str, str], out: str | None = None) -> DataFrame:
+    """Add running sums: per group of `keys`, the sum of a value column over
+    rows whose `order` is at or before the row's (order values unique per
+    group). `value` is one column (written to `out`) or a dict of output
+    column -> value column, all summed in the same pass.
 
     Distributed: rows are range-partitioned by (keys, order); each task
     sums its own rows in order, and each group gets the totals of the
@@ -73,14 +75,17 @@ def running_total(df: DataFrame, keys: list[str], order: str, value: str, out: s
     most one row per partition and group). No group is gathered into one
     task, however many rows it has.
     """
+    sums = value if isinstance(value, dict) else {out: value}
     parts = df.repartitionByRange(*keys, order).withColumn("_pid", F.spark_partition_id())
-    totals = parts.groupBy("_pid", *keys).agg(F.sum(value).alias("_t"))
+    totals = parts.groupBy("_pid", *keys).agg(*[F.sum(v).alias(f"_t_{o}") for o, v in sums.items()])
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", *keys, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
+    offsets = totals.select(
+        "_pid", *keys, *[F.coalesce(F.sum(f"_t_{o}").over(before), F.lit(0)).alias(f"_off_{o}") for o in sums]
+    )
     within = Window.partitionBy("_pid", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        parts.withColumn("_run", F.sum(value).over(within))
-        .join(offsets, ["_pid", *keys])
-        .withColumn(out, F.col("_off") + F.col("_run"))
-        .drop("_pid", "_off", "_run")
+    running = parts.select("*", *[F.sum(v).over(within).alias(f"_run_{o}") for o, v in sums.items()])
+    joined = running.join(offsets, ["_pid", *keys])
+    return joined.select(
+        *[c for c in df.columns],
+        *[(F.col(f"_off_{o}") + F.col(f"_run_{o}")).alias(o) for o in sums],
     )

@@ -92,25 +92,28 @@ def drift_monitor_refresh(
     a changed baseline, or full=True, recomputes everything. The result
     equals a full run on the same log.
     """
-    build_inference_view(spark, base_dir)
+    lazy = build_inference_view(spark, base_dir)
     base = baseline_view(spark, base_dir)
-    # Parse the log's JSON once for every output below.
-    inf = M.flatten_inferences(_log(spark, base_dir)).checkpoint()
     names = {k: qualified(v, database) for k, v in MONITOR_TABLES.items()}
     seen_name = qualified(SEEN_TABLE, database)
     fp_name = qualified(BASELINE_TABLE, database)
     have_state = all(table_exists(spark, t, database) for t in [*MONITOR_TABLES.values(), SEEN_TABLE, BASELINE_TABLE])
-    fp_now = _fingerprint(base)
+    # The baseline's identity is its rows without the load time.
+    fp_now = _fingerprint(base.drop("timestamp"))
     same_baseline = have_state and fp_now.exceptAll(spark.table(fp_name)).count() == 0
 
+    if not (full or not same_baseline):
+        # Only request ids are read here; the payloads are parsed after.
+        if lazy.select("request_id").join(spark.table(seen_name), "request_id", "left_anti").isEmpty():
+            return spark.table(names["feature_drift"])
+    # Parse the log's JSON once for every output below.
+    inf = M.flatten_inferences(_log(spark, base_dir)).checkpoint()
     if full or not same_baseline:
         outs = _monitor_outputs(inf, base)
         for k, df in outs.items():
             overwrite_table(df, MONITOR_TABLES[k], database)
     else:
         new = inf.join(spark.table(seen_name), "request_id", "left_anti")
-        if new.isEmpty():
-            return spark.table(names["feature_drift"])
         touched = M.with_windows(new).select(*WINDOW_KEYS).distinct()
         step = F.when(F.col("granularity") == "day", F.expr(M.GRAIN_STEP["day"])).otherwise(F.expr(M.GRAIN_STEP["week"]))
         following = touched.select("granularity", (F.col("window_start") + step).alias("window_start"), "model_id")
