@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hirelake.operators import ml as ML
 from hirelake.plans.hiring import candidates_from, gold_from
 from hirelake.schema import FEATURES
-from hirelake.session import shared_path
+from hirelake.session import reliable_checkpoint, shared_path
 from hirelake.sources.tables import overwrite_table
 
 CHAMPION = "champion"
@@ -24,7 +24,7 @@ def split_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training rows with their train/test split, lineage cut by a reliable
     checkpoint so the many passes of model fitting read it directly."""
     rows = ML.training_rows(candidates_from(spark, base_dir))
-    return ML.stratified_split(rows, test=0.3, seed=42).checkpoint()
+    return reliable_checkpoint(ML.stratified_split(rows, test=0.3, seed=42))
 
 
 def _fingerprint(split: DataFrame) -> str:

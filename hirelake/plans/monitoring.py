@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake.operators import monitoring as M
 from hirelake.plans.hiring import candidates_from
+from hirelake.session import reliable_checkpoint
 from hirelake.sources.inputs import read_input
 from hirelake.sources.sinks import qualified
 from hirelake.sources.tables import overwrite_table, table_exists
@@ -107,7 +108,7 @@ def drift_monitor_refresh(
         if lazy.select("request_id").join(spark.table(seen_name), "request_id", "left_anti").isEmpty():
             return spark.table(names["feature_drift"])
     # Parse the log's JSON once for every output below.
-    inf = M.flatten_inferences(_log(spark, base_dir)).checkpoint()
+    inf = reliable_checkpoint(M.flatten_inferences(_log(spark, base_dir)))
     if full or not same_baseline:
         outs = _monitor_outputs(inf, base)
         for k, df in outs.items():

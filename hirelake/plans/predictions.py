@@ -8,7 +8,7 @@ from hirelake.operators import predictions as P
 from hirelake.plans.hiring import candidates_from
 from hirelake.plans.ml import champion
 from hirelake.schema import DEFAULT_MODEL_ID
-from hirelake.session import shared_path
+from hirelake.session import reliable_checkpoint, shared_path
 from hirelake.sources.inputs import read_input
 from hirelake.sources.sinks import append_partitioned
 
@@ -27,9 +27,9 @@ def score_prediction_requests(
 ) -> DataFrame:
     """Serve every request with the champion model (the rule without one)
     and append the answered ones to the inference log, partitioned by date."""
-    prepared = prepared_requests(spark, base_dir).checkpoint()
+    prepared = reliable_checkpoint(prepared_requests(spark, base_dir))
     model = champion(spark, base_dir) if use_model else None
-    answered = P.model_recommendations(prepared, model).checkpoint()
+    answered = reliable_checkpoint(P.model_recommendations(prepared, model))
     log = P.inference_log_rows(answered, prepared, DEFAULT_MODEL_ID)
     append_partitioned(log, log_path or shared_path(spark, "logs", "inference_log"), "request_date")
     return answered

@@ -50,3 +50,10 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the shared folder."""
     return shared_path(spark, *parts, uuid.uuid4().hex)
+
+
+def reliable_checkpoint(df):
+    """Materialize df to the shared checkpoint folder and cut its lineage;
+    the rows survive the loss of any executor."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
