@@ -53,3 +53,25 @@ def test_synced_index_equals_rebuild(spark):
     assert a == b
     versions = {r.version for r in synced.collect()}
     assert versions <= {1, 2}
+
+
+def test_model_stream_equals_batch_and_log_round_trips(spark, tmp_path):
+    base = data_dir("sf0.01")
+    log_path = str(tmp_path / "log")
+    batch = predictions.score_prediction_requests(spark, base, log_path=log_path)
+    stream = streams.stream_prediction_scoring(spark, base, run_id="model-stream")
+    cols = [c for c in batch.columns if c != "missing_features"]
+    assert _rows(stream, cols) == _rows(batch, cols)
+    assert batch.filter("verdict = 'Refused' AND prediction IS NOT NULL").count() == 0
+    assert batch.filter("source = 'model' AND (probability < 0 OR probability > 1)").count() == 0
+
+    logged = M.flatten_inferences(spark.read.parquet(log_path))
+    answered = batch.filter("prediction IS NOT NULL")
+    assert logged.count() == answered.count()
+    prepared = predictions.prepared_requests(spark, base)
+    want = answered.select(F.col("request_id").cast("string").alias("request_id"), "prediction").join(
+        prepared.select(F.col("request_id").cast("string").alias("request_id"), *[F.col(f).cast("double").alias(f) for f in FEATURES]),
+        "request_id",
+    )
+    got = logged.select("request_id", "prediction", *FEATURES)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
