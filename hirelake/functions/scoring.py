@@ -27,4 +27,5 @@ def total_score(weights: dict[str, int] | None = None) -> Column:
 
 def score_tenths(c) -> Column:
     """A total score column back to integral tenths (exact for whole tenths)."""
-    return F.round(F.col(c) * 10).cast("long") if isinstance(c, str) else F.round(c * 10).cast("long")
+    x = F.col(c) if isinstance(c, str) else c
+    return F.round(x * 10).cast("long")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def ensure_database(spark: SparkSession, database: str | None) -> None:
@@ -25,13 +24,3 @@ def append_partitioned(df: DataFrame, path: str, partition_by: str) -> str:
     """Append rows to a Parquet folder partitioned by one column."""
     df.write.mode("append").partitionBy(partition_by).parquet(path)
     return path
-
-
-def row_count_table(spark: SparkSession, counts: list[tuple[str, DataFrame]]) -> DataFrame:
-    """One row per (table_name, row_count) from named DataFrames, one job each
-    folded into a single union of global counts."""
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n, df in counts]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
