@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every hirelake session wants: UTC times, adaptive execution
 # (runtime re-planning, skew-join splitting, partition coalescing).
@@ -27,17 +27,18 @@ def build_session(master: str | None = None, app_name: str = "hirelake", **conf)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (spark.checkpoint.dir).
+    """The cluster's shared checkpoint folder, as spark.checkpoint.dir names it.
 
-    Falls back to a folder inside the SQL warehouse when the session names
-    no checkpoint folder; both are shared storage on a cluster.
+    The configured path is the same for every application, so state written
+    below it (models, stream checkpoints, indexes) is found again after a
+    restart. Where the setting is absent, a folder inside the SQL warehouse
+    is used, which is shared storage on a cluster too.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not root:
-        root = sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_hirelake_state"
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -57,3 +58,14 @@ def reliable_checkpoint(df):
     the rows survive the loss of any executor."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write df once to a new folder under the shared root and read it back.
+
+    Cuts the lineage like a checkpoint, but in Parquet: later reads take only
+    the columns they need, know their size, and survive lost executors.
+    """
+    path = fresh_path(df.sparkSession, "work", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
