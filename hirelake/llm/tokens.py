@@ -11,17 +11,20 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 from collections.abc import Callable, Iterable
 
-import numpy as np
+from hirelake.llm.words import encoded
 
 # Chunks that a worker remembers; beyond that it starts afresh.
-MEMORY = 400_000
+MEMORY = 1_000_000
 
 # A single space between two other characters: the byte-level tokenizer always
 # begins a new piece there, the space included.
 _BETWEEN = re.compile(r"(?<=[^\s\u180e]) (?=[^\s\u180e])")
 
+_STOPS = (".", ",")
+
 
 @functools.lru_cache(maxsize=2)
 def load_tokenizer(path: str):
@@ -35,43 +38,76 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+def _base(chunk: str) -> str:
+    """The chunk without a full stop or comma after a letter or digit. Both
+    tokenizers always begin a new piece there."""
+    return chunk[:-1] if chunk[-1:] in _STOPS and chunk[-2:-1].isalnum() else chunk
+
+
 class _Memory(dict):
-    """What `keep` makes of each chunk's ids, by chunk."""
+    """What `keep` makes of each chunk's ids, by chunk. What it makes of two
+    lists of ids must add up to what it makes of both together.
 
-    def __init__(self, path: str, keep: Callable[[list[int]], object]):
+    letters: turns a chunk of ASCII letters into the form in which the
+    tokenizer's model gets it. Nothing else happens to such chunks, so they
+    go to the model directly, in half the time.
+    """
+
+    def __init__(self, path: str, keep: Callable[[list[int]], object], letters: Callable[[str], str]):
         super().__init__()
-        self._path, self._keep = path, keep
+        self._path, self._keep, self._letters = path, keep, letters
 
-    def learn(self, chunks: Iterable[str]) -> None:
-        chunks = set(chunks)
+    def recall(self, chunks: set[str]) -> dict[str, object]:
+        """The entries of these chunks; those not known yet are encoded."""
         if len(self) + len(chunks) > MEMORY:
             self.clear()
         unseen = [c for c in chunks if c not in self]
-        for at in range(0, len(unseen), 10_000):
-            part = unseen[at : at + 10_000]
-            found = load_tokenizer(self._path).encode_batch_fast(part, add_special_tokens=False)
+        self._encode({_base(c) for c in unseen}.union(_STOPS).difference(self))
+        for chunk in unseen:
+            if chunk not in self:
+                self[chunk] = self[chunk[:-1]] + self[chunk[-1]]
+        return {c: self[c] for c in chunks}
+
+    def _encode(self, chunks: set[str]) -> None:
+        tokenizer = load_tokenizer(self._path)
+        model, others = tokenizer.model, []
+        for chunk in chunks:
+            word = chunk.removeprefix(" ")
+            if word.isascii() and word.isalpha():
+                self[chunk] = self._keep([t.id for t in model.tokenize(self._letters(chunk))])
+            else:
+                others.append(chunk)
+        for at in range(0, len(others), 10_000):
+            part = others[at : at + 10_000]
+            found = tokenizer.encode_batch_fast(part, add_special_tokens=False)
             self.update((c, self._keep(e.ids)) for c, e in zip(part, found, strict=True))
 
 
 @functools.lru_cache(maxsize=2)
 def _id_memory(path: str) -> _Memory:
-    return _Memory(path, lambda ids: np.array(ids, dtype="<u4").tobytes())
+    return _Memory(path, lambda ids: struct.pack(f"<{len(ids)}I", *ids), str.lower)
 
 
 @functools.lru_cache(maxsize=2)
 def _count_memory(path: str) -> _Memory:
-    return _Memory(path, len)
+    # The byte-level alphabet writes a space as a G with a dot.
+    return _Memory(path, len, lambda chunk: chunk.replace(" ", "\u0120"))
+
+
+def _plain(text: str) -> str:
+    """A-Z in lower case, as the tokenizer has them too, unless that could
+    turn other text into a special token."""
+    return text if "<|" in text else encoded(text, lower=True).decode("utf-8", "surrogatepass")
 
 
 def word_level_ids(texts: Iterable[str | None], path: str) -> list[bytes]:
     """Ids of each text, as little-endian unsigned 32-bit integers.
 
-    For tokenizers that drop white space, such as word_bpe_49k.json: no token
-    reaches over a separator, so words are encoded one by one.
+    For tokenizers that drop white space and case, such as word_bpe_49k.json: no
+    token reaches over a separator, so words are encoded one by one.
     """
-    split = [(x or "").replace("\t", " ").replace("\n", " ").split(" ") for x in texts]
-    memory = _id_memory(path)
-    memory.learn(set().union(*split))
+    split = [_plain(x or "").replace("\t", " ").replace("\n", " ").split(" ") for x in texts]
+    memory = _id_memory(path).recall(set().union(*split))
     return [b"".join(map(memory.__getitem__, words)) for words in split]
 
 
@@ -81,6 +117,5 @@ def byte_level_counts(texts: Iterable[str | None], path: str) -> list[int]:
     split = [_BETWEEN.split(x or "") for x in texts]
     # All chunks but the first had a space before them.
     chunks = [[words[0], *map(" ".__add__, words[1:])] for words in split]
-    memory = _count_memory(path)
-    memory.learn(set().union(*chunks))
+    memory = _count_memory(path).recall(set().union(*chunks))
     return [sum(map(memory.__getitem__, words)) for words in chunks]
