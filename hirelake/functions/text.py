@@ -37,7 +37,10 @@ def escape_html(c) -> Column:
 
 
 def word_tokens(c) -> Column:
-    """Maximal runs of Unicode letters or digits, lower-cased, in order."""
-    return F.filter(
-        F.split(F.lower(col(c)), r"[^\p{L}\p{N}]+"), lambda t: F.length(t) > 0
-    )
+    """Maximal runs of Unicode letters or digits, lower-cased, in order.
+
+    Words are found before they are lower-cased, which can add marks that
+    would cut them.
+    """
+    words = F.filter(F.split(col(c), r"[^\p{L}\p{N}]+"), lambda t: F.length(t) > 0)
+    return F.transform(words, F.lower)

@@ -1,35 +1,27 @@
-"""Join helpers for fact-to-dimension joins.
-
-Broadcasting is left to Spark's planner and adaptive execution: a side is
-broadcast only when its size, estimated from file statistics at planning
-time or measured from shuffle output at run time, is below
-spark.sql.autoBroadcastJoinThreshold; otherwise the join shuffles, and
-adaptive execution splits a skewed (hot-key) partition. `fits_in` proves a
-bound by counting, for sides the planner cannot size.
-"""
+"""Join helpers for fact-to-dimension joins."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest side, in rows, broadcast after a bounded count.
-DEFAULT_BROADCAST_ROWS = 200_000
 
+from hirelake.session import written
 
-def fits_in(df: DataFrame, max_rows: int) -> bool:
-    """True when df has at most max_rows rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
 
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left", max_rows: int | None = None) -> DataFrame:
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:
     """Join a fact table to a dimension.
 
-    Without max_rows the planner chooses by size statistics (broadcast below
-    the session threshold, else a shuffle join with skew splitting). With
-    max_rows the dimension is broadcast when a bounded count proves it has
-    at most that many rows.
+    Spark broadcasts a side that its size statistics put below the session's
+    threshold; otherwise the join shuffles, and adaptive execution splits the
+    partition of a hot key.
     """
-    if max_rows is not None and fits_in(dim, max_rows):
-        return fact.join(F.broadcast(dim), on, how)
     return fact.join(dim, on, how)
+
+
+def join_computed_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left", name: str = "dimension") -> DataFrame:
+    """As join_dimension, for a dimension that an aggregate or window over the
+    join's key has just computed.
+
+    Such a side is already partitioned by the key, which keeps Spark from
+    splitting a hot one. Written out and read back, it is a plain table.
+    """
+    return join_dimension(fact, written(dim, name), on, how)

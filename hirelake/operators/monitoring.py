@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelake.functions.numbers import to_double
-from hirelake.operators.joins import join_dimension
+from hirelake.operators.joins import join_computed_dimension
 from hirelake.operators.quality import score_bin_index
 from hirelake.operators.ranking import running_total
 from hirelake.schema import DEFAULT_MODEL_ID, FEATURES
@@ -35,7 +35,7 @@ GRAIN_STEP = {"day": "INTERVAL 1 DAY", "week": "INTERVAL 7 DAYS"}
 
 def _integral(s: Column) -> Column:
     d = to_double(s)
-    return F.when(d == F.floor(d), d.cast("int"))
+    return F.when(d == F.floor(d), d.try_cast("int"))
 
 
 def flatten_inferences(log: DataFrame, default_model: str = DEFAULT_MODEL_ID, all_records: bool = False) -> DataFrame:
@@ -87,11 +87,11 @@ def baseline_view(candidates: DataFrame, default_model: str = DEFAULT_MODEL_ID)
 def attach_labels(inferences: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each inference row with the hiring decision of its candidate, if any.
 
-    Candidates are a dimension: broadcast when provably small, otherwise a
-    shuffle join whose hot candidate partition adaptive execution splits.
+    One candidate may hold a large share of the log, so the labels are joined
+    as a plain table, which lets Spark split that candidate's rows.
     """
     labels = candidates.select(F.col("candidate_id").alias("_cid"), F.col("hired").alias("label"))
-    j = join_dimension(inferences, labels, inferences["candidate_id"] == labels["_cid"], "left")
+    j = join_computed_dimension(inferences, labels, F.col("candidate_id") == F.col("_cid"), "left", "labels")
     return j.select("request_id", "timestamp", "model_id", "candidate_id", "prediction", "label")
 
 

@@ -3,7 +3,9 @@
 A rank over a whole table must not funnel every row through one task, so
 global_rank sorts with a range-partitioned shuffle, numbers rows inside
 each sorted partition, and adds the row counts of the partitions before
-it (a table with one row per partition). Ranks per group use a window
+it. The numbered rows are written out first: a second evaluation of the
+same sort may choose other partition bounds, and counts taken from one
+would not fit the other. Ranks per group use a window
 partitioned by the group; with a `rank <= n` filter Spark keeps only the
 top n of each group before the shuffle, so a hot group stays small.
 """
@@ -13,17 +15,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.session import written
+
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Add a 1-based rank by `order`, which must be a total order (unique keys).
 
     Distributed: a range-partitioned sort, per-partition positions from
     monotonically_increasing_id, and per-partition offsets from a small
-    aggregate joined back by broadcast.
+    aggregate (one row per partition) joined back.
     """
     tagged = (
-        df.orderBy(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
+        written(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()), "ranked")
         .withColumn("_pid", F.shiftright(F.col("_mid"), 33))
         .withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_pid"), 33))
     )
@@ -32,7 +35,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
         "_pid",
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     )
-    ranked = tagged.join(F.broadcast(offsets), "_pid").withColumn(
+    ranked = tagged.join(offsets, "_pid").withColumn(
         rank_col, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_pos") + 1).cast("int")
     )
     return ranked.drop("_mid", "_pid", "_pos", "_off")
@@ -76,7 +79,7 @@ def running_total(df: DataFrame, keys: list[str], order: str, value: str | dict[
     task, however many rows it has.
     """
     sums = value if isinstance(value, dict) else {out: value}
-    parts = df.repartitionByRange(*keys, order).withColumn("_pid", F.spark_partition_id())
+    parts = written(df.repartitionByRange(*keys, order).withColumn("_pid", F.spark_partition_id()), "ranges")
     totals = parts.groupBy("_pid", *keys).agg(*[F.sum(v).alias(f"_t_{o}") for o, v in sums.items()])
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

@@ -5,8 +5,8 @@ Default embeddings are hashed term frequencies (MLlib HashingTF), L2
 normalised: they match words, not meaning, and depend only on the text (no
 corpus-wide weights), so an incrementally synced index equals a rebuild.
 
-Exact search works on sparse token counts: query tokens are a small table
-broadcast into the scan of resume tokens, partial dot products are summed
+Exact search works on sparse token counts: query tokens are joined to the
+resumes that hold them, partial dot products are summed
 per (query, resume) with map-side aggregation, and only each query's top k
 survives the final ranking (Spark keeps a per-task top k before the
 shuffle). Cost grows with the pairs that share a token.
@@ -20,10 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import has_visible_text, strip_whitespace, word_tokens
-from hirelake.operators.joins import fits_in
 
 EMBEDDING_DIM = 512
-MAX_BROADCAST_QUERY_TOKENS = 5_000_000
 
 
 def embed_texts(df: DataFrame, text_col: str = "resume_text", dim: int = EMBEDDING_DIM) -> DataFrame:
@@ -70,7 +68,7 @@ def _cosine(q: DataFrame, r: DataFrame, pairs_from: DataFrame) -> DataFrame:
     """Cosine per (query_id, candidate_id) from partial products in pairs_from."""
     dots = pairs_from.groupBy("query_id", "candidate_id").agg(F.sum("_prod").alias("_dot"))
     return (
-        dots.join(F.broadcast(_norms(q, "query_id")), "query_id")
+        dots.join(_norms(q, "query_id"), "query_id")
         .join(_norms(r, "candidate_id"), "candidate_id")
         .select(
             "query_id",
@@ -84,15 +82,32 @@ def similarity_top_k(queries: DataFrame, resumes: DataFrame, k: int = 3) -> Data
     """Exact top-k resumes per query by cosine of token count vectors.
 
     queries: (query_id, query_text); resumes: (candidate_id, resume_text).
-    Ties break by candidate_id; queries without a token give no rows.
+    Ties break by candidate_id; queries without a token give no rows. A query
+    that shares words with fewer than k resumes is filled up with others,
+    at score 0.
     """
     q = token_counts(queries, "query_id", "query_text")
     r = token_counts(resumes, "candidate_id", "resume_text")
-    qside = F.broadcast(q) if fits_in(q, MAX_BROADCAST_QUERY_TOKENS) else q
-    prods = r.join(qside.withColumnRenamed("c", "_qc"), "token").select(
+    prods = r.join(q.withColumnRenamed("c", "_qc"), "token").select(
         "query_id", "candidate_id", (F.col("c") * F.col("_qc")).alias("_prod")
     )
-    return _top_k(_cosine(q, r, prods), k).select("query_id", F.col("rank").cast("int"), "candidate_id", "score")
+    top = _top_k(_cosine(q, r, prods), k).select("query_id", "candidate_id", "score")
+    return _filled_up(top, q, r, k).select("query_id", F.col("rank").cast("int"), "candidate_id", "score")
+
+
+def _filled_up(top: DataFrame, q: DataFrame, r: DataFrame, k: int) -> DataFrame:
+    """Add resumes with score 0, in the order of their ids, to queries with
+    fewer than k. Of the first 2k ids at least k are not taken already."""
+    firsts = r.select("candidate_id").distinct().orderBy("candidate_id").limit(2 * k)
+    spare = firsts.agg(F.sort_array(F.collect_list("candidate_id")).alias("_ids"))
+    taken = top.groupBy("query_id").agg(F.collect_list("candidate_id").alias("_taken"))
+    short = q.select("query_id").distinct().join(taken, "query_id", "left")
+    short = short.withColumn("_taken", F.coalesce("_taken", F.array().cast("array<string>"))).filter(F.size("_taken") < k)
+    others = F.slice(F.array_except("_ids", "_taken"), F.lit(1), F.lit(k) - F.size("_taken"))
+    # spare is one row, so this adds columns and no rows.
+    added = short.withColumn("_one", F.lit(1)).join(spare.withColumn("_one", F.lit(1)), "_one")
+    added = added.select("query_id", F.explode(others).alias("candidate_id"), F.lit(0.0).alias("score"))
+    return _top_k(top.unionByName(added), k)
 
 
 def _count_maps(counts: DataFrame, key: str) -> DataFrame:
@@ -122,8 +137,7 @@ def approx_similarity_top_k(queries: DataFrame, resumes: DataFrame, k: int = 3,
         .filter(F.col("_r") <= probe_tokens)
         .select("query_id", "token")
     )
-    probe_side = F.broadcast(probes) if fits_in(probes, MAX_BROADCAST_QUERY_TOKENS) else probes
-    pairs = r.select("candidate_id", "token").join(probe_side, "token").select("query_id", "candidate_id").distinct()
+    pairs = r.select("candidate_id", "token").join(probes, "token").select("query_id", "candidate_id").distinct()
     qm = _count_maps(q, "query_id")
     rm = _count_maps(r, "candidate_id")
     scored = pairs.join(rm, "candidate_id").join(qm, "query_id")
@@ -144,8 +158,9 @@ def resume_lookup(ids: DataFrame, files: DataFrame) -> DataFrame:
     """Map candidate ids to resume file names ('C' + digits, either case,
     to resume_NN.pdf) and report found, missing or invalid."""
     raw = F.col("lookup_id")
-    digits = F.regexp_extract(raw, r"^[Cc]([0-9]+)$", 1)
-    valid = raw.rlike(r"^[Cc][0-9]+$")
+    # \z is the very end; $ would also match before a final line break.
+    digits = F.regexp_extract(raw, r"^[Cc]([0-9]+)\z", 1)
+    valid = raw.rlike(r"^[Cc][0-9]+\z")
     number = F.regexp_replace(digits, r"^0+(?=[0-9])", "")
     padded = F.when(F.length(number) >= 2, number).otherwise(F.lpad(number, 2, "0"))
     fname = F.when(valid, F.concat(F.lit("resume_"), padded, F.lit(".pdf")))

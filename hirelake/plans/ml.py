@@ -42,18 +42,20 @@ def _model_dir(spark: SparkSession, key: str, name: str) -> str:
 def _try_load(path: str) -> PipelineModel | None:
     try:
         return PipelineModel.load(path)
-    except Exception:
-        return None
+    except Exception as e:
+        if "does not exist" in str(e):
+            return None
+        raise
 
 
-def fitted_models(spark: SparkSession, base_dir: str) -> tuple[dict[str, PipelineModel], DataFrame, str]:
-    """The three fitted models for this data (loaded when saved before,
+def fitted_models(spark: SparkSession, base_dir: str, names: tuple[str, ...] = tuple(ML.MODEL_NAMES)) -> tuple[dict[str, PipelineModel], DataFrame, str]:
+    """The named fitted models for this data (loaded when saved before,
     otherwise fitted and saved), the split rows and the data key."""
     split = split_rows(spark, base_dir)
     key = _fingerprint(split)
     train = split.filter(F.col("split") == "train")
     models: dict[str, PipelineModel] = {}
-    for name in ML.MODEL_NAMES:
+    for name in names:
         path = _model_dir(spark, key, name)
         m = _try_load(path)
         if m is None:
@@ -73,7 +75,7 @@ def evaluate(model: PipelineModel, test: DataFrame) -> DataFrame:
 
 
 def _single(spark, base_dir, name):
-    models, split, _ = fitted_models(spark, base_dir)
+    models, split, _ = fitted_models(spark, base_dir, (name,))
     test = split.filter(F.col("split") == "test")
     sizes = split.agg(F.count_if(F.col("split") == "train").alias("n_train"), F.count_if(F.col("split") == "test").alias("n_test"))
     m = evaluate(models[name], test)

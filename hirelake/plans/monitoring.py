@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hirelake.operators import monitoring as M
 from hirelake.plans.hiring import candidates_from
-from hirelake.session import reliable_checkpoint
+from hirelake.schema import DEFAULT_MODEL_ID
+from hirelake.session import written
 from hirelake.sources.inputs import read_input
 from hirelake.sources.sinks import qualified
 from hirelake.sources.tables import overwrite_table, table_exists
@@ -53,7 +54,7 @@ MONITOR_TABLES = {
     "prediction_drift": "monitor_prediction_drift",
     "feature_drift": "monitor_feature_drift",
 }
-SEEN_TABLE = "monitor_seen_requests"
+MARKS_TABLE = "monitor_log_marks"
 BASELINE_TABLE = "monitor_baseline_fingerprint"
 WINDOW_KEYS = ["granularity", "window_start", "model_id"]
 
@@ -73,11 +74,37 @@ def _fingerprint(df: DataFrame) -> DataFrame:
     )
 
 
-def _touched_rows(inf: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows of inf whose day or week window is among keys (whole windows)."""
-    windowed = M.with_windows(inf)
-    hit = windowed.join(keys, WINDOW_KEYS, "left_semi").select("request_id").distinct()
-    return inf.join(hit, "request_id", "left_semi")
+def _log_marks(log: DataFrame) -> DataFrame:
+    """Number and hash of the log's rows per day and model. Payloads are
+    hashed, not parsed; a repeated, changed or removed row changes its mark."""
+    day = F.date_trunc("day", F.timestamp_millis("timestamp_ms")).alias("timestamp")
+    model = F.coalesce("model_id", F.lit(DEFAULT_MODEL_ID)).alias("model_id")
+    rows = log.select(day, model, (F.xxhash64(*log.columns) % 1_000_000_007).alias("_hash"))
+    return rows.groupBy("timestamp", "model_id").agg(F.count("*").alias("rows"), F.sum("_hash").alias("hash"))
+
+
+def _shifted(windows: DataFrame, times: int) -> DataFrame:
+    """The windows that many steps later."""
+    step = F.when(F.col("granularity") == "day", F.expr(M.GRAIN_STEP["day"])).otherwise(F.expr(M.GRAIN_STEP["week"]))
+    return windows.withColumn("window_start", F.col("window_start") + step * times)
+
+
+def _refresh_windows(spark: SparkSession, log: DataFrame, base: DataFrame, changed: DataFrame, names: dict[str, str], database: str | None) -> None:
+    """Recompute the windows that hold a changed day, and for the prediction
+    drift also those after them, whose previous window changed."""
+    touched = written(M.with_windows(changed.select("timestamp", "model_id").distinct()).select(*WINDOW_KEYS).distinct(), "touched")
+    following = touched.union(_shifted(touched, 1)).distinct()
+    needed = written(following.union(_shifted(following, -1)).distinct(), "needed")
+    # Read only the time span of the needed windows, a week at most each.
+    last = F.max("window_start") + F.expr("INTERVAL 7 DAYS")
+    first, last = needed.agg(F.unix_millis(F.min("window_start")), F.unix_millis(last)).first()
+    recent = log.filter(F.col("timestamp_ms").between(first, last))
+    inf = written(M.flatten_inferences(recent), "inferences")
+    for k, df in _monitor_outputs(inf, base).items():
+        keys = following if k == "prediction_drift" else touched
+        fresh = df.join(keys, WINDOW_KEYS, "left_semi")
+        kept = spark.table(names[k]).join(keys, WINDOW_KEYS, "left_anti")
+        overwrite_table(kept.unionByName(fresh), MONITOR_TABLES[k], database)
 
 
 def drift_monitor_refresh(
@@ -86,47 +113,31 @@ def drift_monitor_refresh(
     """Refresh the monitor and return the feature drift table.
 
     Publishes the inference and baseline views, and keeps three tables:
-    window profiles, prediction drift and feature drift. A refresh finds
-    log rows whose request_id it has not seen, recomputes only the windows
-    holding them (and, for prediction drift, the windows right after them,
-    whose previous-window rate changes), and replaces just those windows;
-    a changed baseline, or full=True, recomputes everything. The result
-    equals a full run on the same log.
+    window profiles, prediction drift and feature drift. A refresh compares
+    the log's rows per day and model with those of the last one, and
+    replaces only the windows around days that differ, whether rows came,
+    came again or went. A changed baseline, or full=True, recomputes
+    everything. The result equals a full run on the same log.
     """
-    lazy = build_inference_view(spark, base_dir)
+    build_inference_view(spark, base_dir)
     base = baseline_view(spark, base_dir)
+    log = _log(spark, base_dir)
     names = {k: qualified(v, database) for k, v in MONITOR_TABLES.items()}
-    seen_name = qualified(SEEN_TABLE, database)
-    fp_name = qualified(BASELINE_TABLE, database)
-    have_state = all(table_exists(spark, t, database) for t in [*MONITOR_TABLES.values(), SEEN_TABLE, BASELINE_TABLE])
+    have_state = all(table_exists(spark, t, database) for t in [*MONITOR_TABLES.values(), MARKS_TABLE, BASELINE_TABLE])
     # The baseline's identity is its rows without the load time.
     fp_now = _fingerprint(base.drop("timestamp"))
-    same_baseline = have_state and fp_now.exceptAll(spark.table(fp_name)).count() == 0
-
-    if not (full or not same_baseline):
-        # Only request ids are read here; the payloads are parsed after.
-        if lazy.select("request_id").join(spark.table(seen_name), "request_id", "left_anti").isEmpty():
-            return spark.table(names["feature_drift"])
-    # Parse the log's JSON once for every output below.
-    inf = reliable_checkpoint(M.flatten_inferences(_log(spark, base_dir)))
-    if full or not same_baseline:
-        outs = _monitor_outputs(inf, base)
-        for k, df in outs.items():
+    marks = written(_log_marks(log), "marks")
+    if full or not have_state or not fp_now.exceptAll(spark.table(qualified(BASELINE_TABLE, database))).isEmpty():
+        inf = written(M.flatten_inferences(log), "inferences")
+        for k, df in _monitor_outputs(inf, base).items():
             overwrite_table(df, MONITOR_TABLES[k], database)
     else:
-        new = inf.join(spark.table(seen_name), "request_id", "left_anti")
-        touched = M.with_windows(new).select(*WINDOW_KEYS).distinct()
-        step = F.when(F.col("granularity") == "day", F.expr(M.GRAIN_STEP["day"])).otherwise(F.expr(M.GRAIN_STEP["week"]))
-        following = touched.select("granularity", (F.col("window_start") + step).alias("window_start"), "model_id")
-        drift_keys = touched.unionByName(following).distinct()
-        rows = _touched_rows(inf, drift_keys)
-        outs = _monitor_outputs(rows, base)
-        for k, df in outs.items():
-            keys = drift_keys if k == "prediction_drift" else touched
-            fresh = df.join(keys, WINDOW_KEYS, "left_semi")
-            kept = spark.table(names[k]).join(keys, WINDOW_KEYS, "left_anti")
-            overwrite_table(kept.unionByName(fresh), MONITOR_TABLES[k], database)
-    overwrite_table(inf.select("request_id").distinct(), SEEN_TABLE, database)
+        before = spark.table(qualified(MARKS_TABLE, database))
+        changed = written(marks.exceptAll(before).union(before.exceptAll(marks)), "changed")
+        if changed.isEmpty():
+            return spark.table(names["feature_drift"])
+        _refresh_windows(spark, log, base, changed, names, database)
+    overwrite_table(marks, MARKS_TABLE, database)
     overwrite_table(fp_now, BASELINE_TABLE, database)
     return spark.table(names["feature_drift"])
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.plans.hiring import candidates_from
 from hirelake.plans.ml import champion
-from hirelake.session import shared_path
+from hirelake.session import shared_path, written
 from hirelake.streaming import jobs as S
 
 
@@ -36,7 +36,7 @@ def stream_prediction_scoring(spark: SparkSession, base_dir: str, run_id: str |
     model = champion(spark, base_dir) if use_model else None
     S.score_requests(
         S.read_stream(spark, base_dir, "prediction_requests"),
-        candidates_from(spark, base_dir),
+        written(candidates_from(spark, base_dir), "candidates"),
         model,
         out,
         out.rsplit("/", 1)[0] + "/inference_log",

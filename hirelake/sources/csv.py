@@ -20,6 +20,8 @@ def _reader(spark: SparkSession, columns: list[str] | None):
         # An unquoted empty field is NULL and a quoted one ("") is the empty
         # string: naming NUL as the null marker keeps the two apart.
         .option("nullValue", "\u0000")
+        # A quote inside a quoted field is doubled.
+        .option("escape", '"')
     )
     if columns:
         r = r.schema(_string_schema(columns)).option("enforceSchema", False)
@@ -41,7 +43,7 @@ def csv_multiline_scan(spark: SparkSession, path: str, columns: list[str] | None
     and doubled quotes. Such a file cannot be split, so the scan is parallel
     by file: land many files, not one huge one.
     """
-    df = _reader(spark, columns).option("multiLine", True).option("escape", '"').csv(path)
+    df = _reader(spark, columns).option("multiLine", True).csv(path)
     return _all_strings(df)
 
 

@@ -17,15 +17,8 @@ from pyspark.sql import functions as F
 Extractor = Callable[[bytes], list[str]]
 
 
-def list_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """(file_name, path, length) of files under folder ending in suffix."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", f"*{suffix}")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path", "length")
-    )
+def list_files(files: DataFrame) -> DataFrame:
+    """(file_name, path, length) of files (path, length)."""
     return files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), "path", "length")
 
 
@@ -48,10 +41,16 @@ def plain_text_pages(data: bytes) -> list[str]:
     return data.decode("utf-8").split("\f")
 
 
-def extract_document_text(spark: SparkSession, folder: str, suffix: str, extractor: Extractor = plain_text_pages) -> DataFrame:
-    """One row per file: its pages joined by newlines and stripped. A page
-    without text gives ''; a file the extractor cannot read gives '' and
-    keeps its row, with the reason in `error`."""
+def read_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """(path, length, content) of files under folder ending in suffix."""
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}")
+    return reader.option("recursiveFileLookup", "true").load(folder).select("path", "length", "content")
+
+
+def extract_document_text(files: DataFrame, extractor: Extractor = plain_text_pages) -> DataFrame:
+    """One row per file (path, content): its pages joined by newlines and
+    stripped. A page without text gives ''; a file the extractor cannot read
+    gives '' and keeps its row, with the reason in `error`."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -66,11 +65,4 @@ def extract_document_text(spark: SparkSession, folder: str, suffix: str, extract
                     errors.append(f"{type(e).__name__}: {e}")
             yield pd.DataFrame({"file_name": [p.rsplit("/", 1)[-1] for p in b["path"]], "text": texts, "error": errors})
 
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", f"*{suffix}")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path", "content")
-    )
-    return files.mapInPandas(run, "file_name string, text string, error string")
+    return files.select("path", "content").mapInPandas(run, "file_name string, text string, error string")

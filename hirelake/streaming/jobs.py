@@ -27,17 +27,14 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_trigger:
     folder by name; a table landed as a folder of files streams that folder.
     """
     path = f"{folder.rstrip('/')}/{table}.parquet"
-    schema = spark.read.parquet(path).schema
-    r = spark.readStream.schema(schema)
+    landed = spark.read.parquet(path)
+    r = spark.readStream.schema(landed.schema)
     if files_per_trigger:
         r = r.option("maxFilesPerTrigger", files_per_trigger)
-    try:
-        is_dir = bool(spark.read.format("binaryFile").load(path).select("path").limit(2).count() > 1)
-    except Exception:
-        is_dir = False
-    if is_dir:
-        return r.parquet(path)
-    return r.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
+    files = landed.inputFiles()
+    if files and files[0].endswith(f"/{table}.parquet"):
+        return r.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
+    return r.parquet(path)
 
 
 def _run(writer, available_now: bool = True):
@@ -49,15 +46,13 @@ def _run(writer, available_now: bool = True):
 
 def dedup_inference_log(log: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
     """Append the log without retried duplicates (same request_id) to a
-    Parquet table partitioned by request_date. Duplicates are matched within
-    the allowed lateness of event time, so state stays bounded."""
-    ts = F.timestamp_millis("timestamp_ms")
-    deduped = (
-        log.withColumn("_event_time", ts)
-        .withWatermark("_event_time", ALLOWED_LATENESS)
-        .dropDuplicatesWithinWatermark(["request_id"])
-        .drop("_event_time")
-    )
+    Parquet table partitioned by request_date.
+
+    Rows may arrive in any order and however late: every id seen stays in the
+    state, with no watermark that would drop old rows. Sessions with very
+    many ids should keep the state in the RocksDB provider.
+    """
+    deduped = log.dropDuplicates(["request_id"])
     w = (
         deduped.writeStream.format("parquet")
         .partitionBy("request_date")
