@@ -26,6 +26,10 @@ SAMPLE_DOCS = 20_000
 MAX_TERMS = 2_000
 MIN_DOCS = 5
 
+# A term counts when it is in toxic documents more or less often than chance
+# would have it, by this many standard deviations.
+MIN_SURPRISE = 3.0
+
 # A term marks toxic text when this share of the sample's documents that hold
 # it are toxic; a toxic document with SEVERE_TERMS of them is severe.
 MARK_SHARE = 0.7
@@ -113,8 +117,9 @@ def fit_severity(docs: DataFrame, labels: DataFrame) -> OrdinalModel | None:
         return None
     counts = labelled.select("toxic", F.explode("terms").alias("term")).groupBy("term")
     counts = counts.agg(F.count("*").alias("docs"), F.sum("toxic").alias("toxic")).filter(F.col("docs") >= MIN_DOCS)
-    surprise = F.abs(F.col("toxic") - F.col("docs") * toxic_share) / F.sqrt("docs")
-    best = counts.orderBy(surprise.desc(), "term").limit(MAX_TERMS).collect()
+    spread = F.sqrt(F.col("docs") * toxic_share * (1 - toxic_share))
+    surprise = F.abs(F.col("toxic") - F.col("docs") * toxic_share) / spread
+    best = counts.filter(surprise >= MIN_SURPRISE).orderBy(surprise.desc(), "term").limit(MAX_TERMS).collect()
     terms = [bytes(r["term"]) for r in best]
     marks = {i for i, r in enumerate(best) if r["toxic"] >= MARK_SHARE * r["docs"]}
     place = {t: i for i, t in enumerate(terms)}
