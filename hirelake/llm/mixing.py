@@ -59,7 +59,9 @@ def split_quotas(targets: DataFrame) -> DataFrame:
     """(source, block, shard): which shard gets each block of each source."""
     total = F.sum("target").over(Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     quota = F.greatest(F.round(F.col("target") / total * BLOCKS), F.lit(1)).cast("int")
-    quotas = targets.filter("target > 0").select("source", F.lit(0).alias("node"), quota.alias("blocks"))
+    # A few thousand rows whatever the documents' size: one task deals them
+    # out without any exchange.
+    quotas = targets.coalesce(1).filter("target > 0").select("source", F.lit(0).alias("node"), quota.alias("blocks"))
     for level in range(LEVELS):
         units = quotas.select("source", "node", F.explode(F.sequence(F.lit(1), F.col("blocks"))).alias("unit"))
         draw = F.xxhash64(F.lit(level), "node", F.coalesce("source", F.lit("\0")), "unit")
