@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.llm.words import encoded, mixed, small_batches, word_hashes
@@ -170,11 +170,18 @@ def count_words(texts: DataFrame) -> DataFrame:
     return written(counted.groupBy("word").agg(F.sum("n").alias("n")), "words")
 
 
+def _least_count(counts: DataFrame) -> int:
+    """The lowest count that at most KNOWN_WORDS words reach."""
+    above = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, 0)
+    words = counts.groupBy("n").agg(F.count("*").alias("words")).withColumn("words", F.sum("words").over(above))
+    return words.filter(F.col("words") <= KNOWN_WORDS).agg(F.coalesce(F.min("n"), F.lit(1 << 62))).first()[0]
+
+
 def fit_language_model(texts: DataFrame, counts: DataFrame) -> LanguageModel:
     """Learn from all texts, given their word counts."""
     spark = texts.sparkSession
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
+    frequent = counts.filter(F.col("n") >= _least_count(counts)).toPandas()
     known = dict(zip(map(bytes, frequent["word"]), frequent["n"].tolist(), strict=True))
     held = spark.sparkContext.broadcast(known)
 
@@ -209,7 +216,7 @@ def fit_language_model(texts: DataFrame, counts: DataFrame) -> LanguageModel:
     sums = grams.groupBy(kind, level).agg(F.count("*").alias("grams"), F.sum("n").alias("n")).toPandas()
     entries = (sums["grams"] * sums["level"]).groupby(sums["level"]).sum().sort_index(ascending=False).cumsum()
     fitting = entries[entries * ENTRY_BITS <= SEGMENTS * SEGMENT_BITS]
-    least = int(fitting.index.min()) if len(fitting) else 64
+    least = int(fitting.index.min()) if len(fitting) else 62
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = np.zeros(SEGMENTS * _SEGMENT_BYTES, dtype=np.uint8)
