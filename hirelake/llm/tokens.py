@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterable
 from hirelake.llm.words import encoded
 
 # Chunks that a worker remembers; beyond that it starts afresh.
-MEMORY = 1_000_000
+MEMORY = 1_500_000
 
 # A single space between two other characters: the byte-level tokenizer always
 # begins a new piece there, the space included.
@@ -38,12 +38,6 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
-def _base(chunk: str) -> str:
-    """The chunk without a full stop or comma after a letter or digit. Both
-    tokenizers always begin a new piece there."""
-    return chunk[:-1] if chunk[-1:] in _STOPS and chunk[-2:-1].isalnum() else chunk
-
-
 class _Memory(dict):
     """What `keep` makes of each chunk's ids, by chunk. What it makes of two
     lists of ids must add up to what it makes of both together.
@@ -58,15 +52,21 @@ class _Memory(dict):
         self._path, self._keep, self._letters = path, keep, letters
 
     def recall(self, chunks: set[str]) -> dict[str, object]:
-        """The entries of these chunks; those not known yet are encoded."""
-        if len(self) + len(chunks) > MEMORY:
+        """The entries of these chunks; those not known yet are encoded.
+
+        A full stop or comma after a letter or digit always begins a new piece,
+        so such a chunk is put together from the entries of both parts.
+        """
+        found = {c: self.get(c) for c in chunks}
+        parts = {
+            c: c[:-1] if c[-1:] in _STOPS and c[-2:-1].isalnum() else c for c, known in found.items() if known is None
+        }
+        if len(self) + len(parts) > MEMORY:
             self.clear()
-        unseen = [c for c in chunks if c not in self]
-        self._encode({_base(c) for c in unseen}.union(_STOPS).difference(self))
-        for chunk in unseen:
-            if chunk not in self:
-                self[chunk] = self[chunk[:-1]] + self[chunk[-1]]
-        return {c: self[c] for c in chunks}
+        self._encode(set(parts.values()).union(_STOPS).difference(self))
+        for chunk, base in parts.items():
+            found[chunk] = self[base] if base == chunk else self[base] + self[chunk[-1]]
+        return found
 
     def _encode(self, chunks: set[str]) -> None:
         tokenizer = load_tokenizer(self._path)
