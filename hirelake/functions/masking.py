@@ -30,3 +30,17 @@ def register_mask_phone(spark, name: str = "mask_phone") -> str:
         f"RETURNS STRING RETURN {MASK_PHONE_SQL}"
     )
     return name
+
+
+# Ten digits as 3, 3 and 4, joined by '-', '.' or a space, that are no part of
+# a longer run of digits; a country code ('+' and 1 to 3 digits) belongs to them.
+PHONE_NUMBER = r"(?:\+[0-9]{1,3}[-. ]|(?<![0-9]))[0-9]{3}[-. ][0-9]{3}[-. ]([0-9]{4})(?![0-9])"
+
+
+def mask_phone_numbers(text: Column) -> Column:
+    """Replace every phone number in a text by the mask and its last 4 digits."""
+    return F.regexp_replace(text, PHONE_NUMBER, PHONE_MASK_PREFIX + "$1")
+
+
+def count_phone_numbers(text: Column) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(PHONE_NUMBER)), F.lit(0))

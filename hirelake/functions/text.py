@@ -28,6 +28,11 @@ def full_name(first, last) -> Column:
     return F.concat(col(first), F.lit(" "), col(last))
 
 
+def text_literal(s: str) -> str:
+    """A string as a literal in Spark SQL text."""
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def escape_html(c) -> Column:
     """Escape &, <, >, double and single quotes for safe HTML."""
     c = F.replace(col(c), F.lit("&"), F.lit("&amp;"))

@@ -10,6 +10,8 @@ the number of distinct values, never the number of rows in a window.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,17 +40,32 @@ def _integral(s: Column) -> Column:
     return F.when(d == F.floor(d), d.try_cast("int"))
 
 
+def event_time(log: DataFrame) -> Column:
+    """When a call was made, from the first of these columns that the log has:
+    epoch milliseconds, or a date (midnight UTC). Without any, the run time."""
+    if "timestamp_ms" in log.columns:
+        return F.timestamp_millis("timestamp_ms")
+    for day in ("request_date", "date"):
+        if day in log.columns:
+            return F.timestamp_seconds(F.unix_date(F.col(day).cast("date")) * F.lit(86_400))
+    return F.current_timestamp()
+
+
 def flatten_inferences(log: DataFrame, default_model: str = DEFAULT_MODEL_ID, all_records: bool = False) -> DataFrame:
     """Successful calls as typed rows: time, model, prediction and the 8
-    features of the first record (or of every record with all_records)."""
+    features of the first record (or of every record with all_records).
+
+    The log's time column may vary (event_time), and it may have no model_id.
+    """
+    model = F.coalesce("model_id", F.lit(default_model)) if "model_id" in log.columns else F.lit(default_model)
     ok = log.filter(F.col("status_code") == 200)
     req = F.from_json(F.col("request"), REQUEST_SCHEMA).getField("dataframe_records")
     resp = F.from_json(F.col("response"), RESPONSE_SCHEMA).getField("predictions")
     parsed = ok.select(
         "request_id",
         "candidate_id",
-        F.timestamp_millis("timestamp_ms").alias("timestamp"),
-        F.coalesce(F.col("model_id"), F.lit(default_model)).alias("model_id"),
+        event_time(log).alias("timestamp"),
+        model.alias("model_id"),
         req.alias("_records"),
         resp.alias("_preds"),
         "status_code",
@@ -72,6 +89,22 @@ def flatten_inferences(log: DataFrame, default_model: str = DEFAULT_MODEL_ID, al
     )
 
 
+def unify_logs(logs: dict[str, tuple[str, DataFrame]]) -> DataFrame:
+    """The logs of several endpoints as one table of typed rows. `logs` maps
+    each source to its endpoint's name, which stands in where a row names no
+    model, and its log."""
+    parts = [flatten_inferences(log, name).select(F.lit(source).alias("source"), "*") for source, (name, log) in logs.items()]
+    return reduce(DataFrame.unionAll, parts)
+
+
+def new_values(inferences: DataFrame) -> DataFrame:
+    """Non-NULL values per window, model and feature, 0 included."""
+    keys = ["granularity", "window_start", "model_id"]
+    counts = with_windows(inferences).groupBy(*keys).agg(*[F.count(f).alias(f) for f in FEATURES])
+    cells = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("new_values")) for f in FEATURES])
+    return counts.select(*keys, F.inline(cells))
+
+
 def baseline_view(candidates: DataFrame, default_model: str = DEFAULT_MODEL_ID) -> DataFrame:
     """Decided candidates in the inference shape; the true outcome stands in
     for the prediction."""

@@ -293,6 +293,33 @@ def score_bin_index(c) -> Column:
     )
 
 
+def compare_records(table: DataFrame, records: DataFrame, key: str, invalid: str = "_invalid") -> DataFrame:
+    """Records read back from an export against the table it was made from.
+
+    One row per key on either side, with the values as read and a status:
+    same, changed, missing (only the table has the key), extra (only the
+    export has it) or repeated (several records have it; the one that sorts
+    first is shown). Lines that are no record, or have no key, are one row
+    without values and the status invalid.
+    """
+    cols = table.columns
+    valid = F.col(invalid).isNull() & F.col(key).isNotNull()
+    read = records.select(F.when(valid, F.col(key)).alias("_key"), F.when(valid, F.struct(*cols)).alias("_read"))
+    read = read.groupBy("_key").agg(F.min("_read").alias("_read"), F.count("*").alias("_n"))
+    kept = table.select(F.col(key).alias("_id"), F.struct(*cols).alias("_kept"))
+    j = kept.join(read, F.col("_id") == F.col("_key"), "full_outer")
+    status = (
+        F.when(F.col("_n").isNull(), "missing")
+        .when(F.col("_key").isNull(), "invalid")
+        .when(F.col("_n") > 1, "repeated")
+        .when(F.col("_id").isNull(), "extra")
+        .when(F.col("_read").eqNullSafe(F.col("_kept")), "same")
+        .otherwise("changed")
+    )
+    values = [F.coalesce("_key", "_id").alias(c) if c == key else F.col("_read").getField(c).alias(c) for c in cols]
+    return j.select(*values, status.alias("status"))
+
+
 def value_distribution(
     df: DataFrame,
     categorical: tuple[str, ...] = ("education_level", "location", "certifications"),

@@ -14,6 +14,8 @@ shuffle). Cost grows with the pairs that share a token.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -175,16 +177,22 @@ def resume_lookup(ids: DataFrame, files: DataFrame) -> DataFrame:
     return j.select("lookup_id", "resume_filename", status.alias("status"))
 
 
-def index_rows(resumes: DataFrame, version: int) -> DataFrame:
+def index_rows(resumes: DataFrame, version: int, embed: Callable[[DataFrame, str], DataFrame] = embed_texts) -> DataFrame:
     """Index rows (candidate_id, resume_filename, embedding, version) for
-    readable resumes."""
+    readable resumes. `embed` adds the column `embedding` for a text column."""
     readable = resumes.filter(has_visible_text("resume_text"))
-    return embed_texts(readable.select("candidate_id", "resume_filename", "resume_text")).select(
+    return embed(readable.select("candidate_id", "resume_filename", "resume_text"), "resume_text").select(
         "candidate_id", "resume_filename", "embedding", F.lit(version).cast("long").alias("version")
     )
 
 
-def sync_index(index: DataFrame, changes: DataFrame, candidates: DataFrame, version: int) -> DataFrame:
+def sync_index(
+    index: DataFrame,
+    changes: DataFrame,
+    candidates: DataFrame,
+    version: int,
+    embed: Callable[[DataFrame, str], DataFrame] = embed_texts,
+) -> DataFrame:
     """Apply a change set to an index: keep rows of unchanged files, embed
     only inserted and updated files (version = this load), drop deleted
     ones; one row per candidate."""
@@ -193,7 +201,7 @@ def sync_index(index: DataFrame, changes: DataFrame, candidates: DataFrame, vers
         "resume_filename", F.col("new_text").alias("resume_text")
     )
     fresh = index_rows(
-        candidates.select("candidate_id", "resume_filename").join(changed, "resume_filename"), version
+        candidates.select("candidate_id", "resume_filename").join(changed, "resume_filename"), version, embed
     )
     return keep.unionByName(fresh)
 

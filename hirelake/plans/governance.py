@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.masking import register_mask_phone
+from hirelake.functions.text import text_literal
 from hirelake.operators import jobs as J
 from hirelake.operators import lookups as L
 from hirelake.operators import quality as Q
@@ -16,7 +19,7 @@ from hirelake.plans.tables import build_silver_candidates
 from hirelake.schema import BRONZE_CANDIDATES, SILVER_CANDIDATES
 from hirelake.session import fresh_path
 from hirelake.sources.inputs import read_input
-from hirelake.sources.sinks import qualified, write_json_lines
+from hirelake.sources.sinks import qualified, read_json_lines, write_json_lines
 from hirelake.sources.tables import overwrite_table
 
 
@@ -29,14 +32,48 @@ def publish_masked_candidates(
 ) -> DataFrame:
     """Publish silver candidates as a reader sees them, through the SQL
     phone mask, as a view; the base rows are untouched."""
+    candidates = candidates_from(spark, base_dir)
+    phone = f"{register_mask_phone(spark)}(phone, {str(bool(reader_is_admin)).upper()}) AS phone"
+    candidates.selectExpr(*[phone if c == "phone" else f"`{c}`" for c in candidates.columns]).createOrReplaceTempView(view)
+    return spark.table(view)
+
+
+def publish_reader_view(
+    spark: SparkSession, base_dir: str, groups: DataFrame, admin_group: str, database: str | None = None, view: str = "candidates_for_reader"
+) -> str:
+    """Publish one view of silver candidates for all readers. Phones are shown
+    to those who `groups` (reader, group_name) puts in the admin group, and
+    masked for everyone else. The session variable hirelake_reader says who
+    reads; it starts as the session's user."""
+    build_silver_candidates(spark, base_dir, database)
+    members = overwrite_table(groups.select("reader", "group_name"), "reader_groups", database)
     fn = register_mask_phone(spark)
-    candidates_from(spark, base_dir).createOrReplaceTempView("_candidates_unmasked")
-    cols = candidates_from(spark, base_dir).columns
-    select = ", ".join(
-        f"{fn}(phone, {str(bool(reader_is_admin)).upper()}) AS phone" if c == "phone" else f"`{c}`" for c in cols
+    spark.sql("DECLARE OR REPLACE VARIABLE hirelake_reader STRING DEFAULT session_user()")
+    admin = (
+        f"(SELECT count(*) > 0 FROM {members} WHERE reader = session.hirelake_reader "
+        f"AND group_name = {text_literal(admin_group)})"
     )
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT {select} FROM _candidates_unmasked")
-    return spark.table(view)
+    table = qualified(SILVER_CANDIDATES, database)
+    cols = [f"{fn}(phone, {admin}) AS phone" if c == "phone" else f"`{c}`" for c in spark.table(table).columns]
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT {', '.join(cols)} FROM {table}")
+    return view
+
+
+def as_reader(spark: SparkSession, view: str, reader: str) -> DataFrame:
+    """What one reader sees in a view for all readers."""
+    spark.sql("SET VARIABLE hirelake_reader = :reader", args={"reader": reader})
+    seen = spark.table(view)
+    spark.sql("SET VARIABLE hirelake_reader = DEFAULT")
+    return seen
+
+
+def publish_reader_views(spark: SparkSession, base_dir: str, readers: dict[str, list[str]], admin_group: str) -> DataFrame:
+    """Publish the view for all readers, and return what each given one, named
+    with its groups, sees."""
+    groups = spark.createDataFrame([(r, g) for r, gs in readers.items() for g in gs], "reader string, group_name string")
+    view = publish_reader_view(spark, base_dir, groups, admin_group)
+    seen = [as_reader(spark, view, r).select(F.lit(r).alias("reader"), "candidate_id", "first_name", "last_name", "phone") for r in readers]
+    return reduce(DataFrame.unionAll, seen)
 
 
 def data_dictionary(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
@@ -88,6 +125,13 @@ def json_records(spark: SparkSession, base_dir: str, out_path: str | None = None
     return gold.select("candidate_id", record.alias("record"))
 
 
+def json_records_folder(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export gold as JSON lines, read the folder back and compare it with gold."""
+    gold = gold_from(spark, base_dir)
+    path = write_json_lines(gold, fresh_path(spark, "exports", "gold_json"))
+    return Q.compare_records(gold, read_json_lines(spark, path, gold.schema), "candidate_id")
+
+
 def _gold_view(spark: SparkSession, base_dir: str, name: str = "candidate_scoring_summary_v") -> str:
     gold_from(spark, base_dir).createOrReplaceTempView(name)
     register_hiring_functions(spark, name)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelake.operators import analytics as A
 from hirelake.operators.cleaning import silver_candidates, silver_jobs
 from hirelake.operators.gold import gold_summary
+from hirelake.operators.matching import requirement_checks, sourced_candidates
 from hirelake.schema import BRONZE_CANDIDATES, BRONZE_JOBS
 from hirelake.sources.inputs import read_input
 
@@ -109,6 +110,14 @@ def top_overall(spark, base_dir):
     return A.top_overall(gold_from(spark, base_dir), k=5)
 
 
+def check_job_requirements(spark, base_dir):
+    return requirement_checks(candidates_from(spark, base_dir), jobs_from(spark, base_dir))
+
+
+def source_candidates_for_jobs(spark, base_dir):
+    return sourced_candidates(gold_from(spark, base_dir), jobs_from(spark, base_dir), n=5)
+
+
 def completeness_counts(spark, base_dir):
     return A.completeness_counts(candidates_from(spark, base_dir))
 

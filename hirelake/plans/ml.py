@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators import ml as ML
+from hirelake.operators.monitoring import flatten_inferences
 from hirelake.plans.hiring import candidates_from, gold_from
 from hirelake.schema import FEATURES
 from hirelake.session import reliable_checkpoint, shared_path
+from hirelake.sources.inputs import read_input
 from hirelake.sources.tables import overwrite_table
 
 CHAMPION = "champion"
@@ -179,3 +181,24 @@ def score_pending_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     pending = candidates_from(spark, base_dir).filter(F.col("hired").isNull()).dropna(subset=FEATURES)
     rows = pending.select("candidate_id", *[F.col(f).cast("double").alias(f) for f in FEATURES])
     return ML.scored(champion(spark, base_dir), rows).select("candidate_id", "prediction", "probability")
+
+
+def replay_log_on_champion(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
+    """Score all complete logged requests again with the champion, write its
+    verdicts next to the logged ones, and count the differences per model."""
+    calls = flatten_inferences(read_input(spark, base_dir, "inference_log")).filter("prediction IN (0, 1)")
+    calls = calls.dropna(subset=FEATURES).dropDuplicates(["request_id"])
+    rows = calls.select("request_id", "model_id", F.col("prediction").alias("logged"), *FEATURES)
+    again = ML.scored(champion(spark, base_dir), rows).select(
+        "request_id", "model_id", "logged", F.col("prediction").alias("replayed"), "probability"
+    )
+    verdicts = spark.table(overwrite_table(again, "replayed_verdicts", database))
+    agreeing = F.count_if(F.col("logged") == F.col("replayed"))
+    return verdicts.groupBy("model_id").agg(
+        F.count("*").alias("n"),
+        F.count_if(F.expr("logged = 1")).alias("logged_positive"),
+        F.count_if(F.expr("replayed = 1")).alias("champion_positive"),
+        F.count_if(F.expr("logged = 1 AND replayed = 0")).alias("hire_to_reject"),
+        F.count_if(F.expr("logged = 0 AND replayed = 1")).alias("reject_to_hire"),
+        (agreeing / F.count("*")).alias("agreement"),
+    )

@@ -107,10 +107,10 @@ def _refresh_windows(spark: SparkSession, log: DataFrame, base: DataFrame, chang
         overwrite_table(kept.unionByName(fresh), MONITOR_TABLES[k], database)
 
 
-def drift_monitor_refresh(
-    spark: SparkSession, base_dir: str, database: str | None = None, full: bool = False
+def refresh_monitor(
+    spark: SparkSession, log: DataFrame, candidates: DataFrame, database: str | None = None, full: bool = False
 ) -> DataFrame:
-    """Refresh the monitor and return the feature drift table.
+    """Refresh the monitor for a log and return the feature drift table.
 
     Publishes the inference and baseline views, and keeps three tables:
     window profiles, prediction drift and feature drift. A refresh compares
@@ -119,9 +119,9 @@ def drift_monitor_refresh(
     came again or went. A changed baseline, or full=True, recomputes
     everything. The result equals a full run on the same log.
     """
-    build_inference_view(spark, base_dir)
-    base = baseline_view(spark, base_dir)
-    log = _log(spark, base_dir)
+    M.flatten_inferences(log).createOrReplaceTempView(INFERENCE_VIEW)
+    base = M.baseline_view(candidates)
+    base.createOrReplaceTempView(BASELINE_VIEW)
     names = {k: qualified(v, database) for k, v in MONITOR_TABLES.items()}
     have_state = all(table_exists(spark, t, database) for t in [*MONITOR_TABLES.values(), MARKS_TABLE, BASELINE_TABLE])
     # The baseline's identity is its rows without the load time.
@@ -142,6 +142,31 @@ def drift_monitor_refresh(
     return spark.table(names["feature_drift"])
 
 
+def drift_monitor_refresh(
+    spark: SparkSession, base_dir: str, database: str | None = None, full: bool = False
+) -> DataFrame:
+    return refresh_monitor(spark, _log(spark, base_dir), candidates_from(spark, base_dir), database, full)
+
+
+def drift_monitor_increment(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
+    """Refresh the monitor, then again with the rows of inference_log_update,
+    and return the drift in the windows that these rows touch."""
+    log, update = _log(spark, base_dir), read_input(spark, base_dir, "inference_log_update")
+    candidates = candidates_from(spark, base_dir)
+    refresh_monitor(spark, log, candidates, database)
+    drift = refresh_monitor(spark, log.unionByName(update), candidates, database)
+    brought = M.new_values(M.flatten_inferences(update))
+    return drift.join(brought, [*WINDOW_KEYS, "feature"]).select(
+        *WINDOW_KEYS, "feature", "n", "new_values", "mean_diff", "psi", "ks"
+    )
+
+
+def unify_inference_logs(spark: SparkSession, logs: dict[str, tuple[str, DataFrame]], view: str = "unified_inferences") -> DataFrame:
+    """Publish the logs of several endpoints as one view (see unify_logs)."""
+    M.unify_logs(logs).createOrReplaceTempView(view)
+    return spark.table(view)
+
+
 def daily_prediction_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.daily_prediction_volume(_log(spark, base_dir))
 

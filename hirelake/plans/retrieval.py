@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.functions.masking import count_phone_numbers, mask_phone_numbers
 from hirelake.operators import resumes as R
 from hirelake.operators import retrieval as V
+from hirelake.operators.vector_search import hashed_word_counts, search_vectors
 from hirelake.plans.hiring import candidates_from
 from hirelake.session import shared_path
 from hirelake.sources.inputs import read_input
+from hirelake.sources.tables import overwrite_table
 
 
 def resume_table_from(spark: SparkSession, base_dir: str, version: int | None = None) -> DataFrame:
@@ -49,7 +53,12 @@ def resume_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.resume_lookup(read_input(spark, base_dir, "prediction_requests"), files)
 
 
-def sync_resume_index(spark: SparkSession, base_dir: str, index_root: str | None = None) -> DataFrame:
+def sync_resume_index(
+    spark: SparkSession,
+    base_dir: str,
+    index_root: str | None = None,
+    embed: Callable[[DataFrame, str], DataFrame] = V.embed_texts,
+) -> DataFrame:
     """Build the index from load 1, then sync it with the changes to load 2.
 
     Each version of the index is written to its own folder and the next
@@ -61,8 +70,30 @@ def sync_resume_index(spark: SparkSession, base_dir: str, index_root: str | None
     texts = read_input(spark, base_dir, "resume_texts")
     v1 = texts.filter(F.col("version") == 1)
     v2 = texts.filter(F.col("version") == 2)
-    V.index_rows(R.resume_table(cands, v1), 1).write.mode("overwrite").parquet(f"{root}/v1")
+    V.index_rows(R.resume_table(cands, v1), 1, embed).write.mode("overwrite").parquet(f"{root}/v1")
     changes = R.resume_changes(v1, v2)
-    synced = V.sync_index(spark.read.parquet(f"{root}/v1"), changes, cands, 2)
+    synced = V.sync_index(spark.read.parquet(f"{root}/v1"), changes, cands, 2, embed)
     synced.write.mode("overwrite").parquet(f"{root}/v2")
     return spark.read.parquet(f"{root}/v2")
+
+
+def search_resume_index(
+    spark: SparkSession, base_dir: str, embed: Callable[[DataFrame, str], DataFrame] = hashed_word_counts, k: int = 3
+) -> DataFrame:
+    """Answer the searches from the stored index, once it is in step with the
+    latest resumes; only the queries are embedded for it."""
+    index = sync_resume_index(spark, base_dir, embed=embed)
+    queries = embed(_queries(spark, base_dir).distinct(), "query_text").select("query_id", "embedding")
+    info = resume_table_from(spark, base_dir).select("candidate_id", "first_name", "last_name", "current_title", "resume_text")
+    return search_vectors(queries, index, k).join(info, "candidate_id").select(
+        "query_id", "rank", "candidate_id", "score", "first_name", "last_name", "current_title", "resume_text"
+    )
+
+
+def mask_resume_texts(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
+    """Publish the resume table with the phone numbers in its texts masked."""
+    text = F.col("resume_text")
+    masked = resume_table_from(spark, base_dir).select(
+        "candidate_id", "resume_filename", mask_phone_numbers(text).alias("resume_text"), count_phone_numbers(text).alias("masked_numbers")
+    )
+    return spark.table(overwrite_table(masked, "hr_resumes_masked", database))

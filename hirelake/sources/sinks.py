@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def ensure_database(spark: SparkSession, database: str | None) -> None:
@@ -20,6 +21,13 @@ def write_json_lines(df: DataFrame, path: str) -> str:
     return path
 
 
+def read_json_lines(spark: SparkSession, path: str, schema: StructType, invalid: str = "_invalid") -> DataFrame:
+    """Read JSON lines as rows of a schema; `invalid` holds the text of a line
+    that is no such record, and is NULL elsewhere."""
+    reader = spark.read.schema(StructType([*schema.fields, StructField(invalid, StringType())]))
+    return reader.option("columnNameOfCorruptRecord", invalid).json(path)
+
+
 def append_partitioned(df: DataFrame, path: str, partition_by: str) -> str:
     """Append rows to a Parquet folder partitioned by one column."""
     df.write.mode("append").partitionBy(partition_by).parquet(path)

@@ -40,7 +40,8 @@ def table_exists(spark: SparkSession, name: str, database: str | None = None) ->
 
 
 def _point_table(spark: SparkSession, full: str, path: str, exists: bool, keep_definition: bool) -> None:
-    if exists and keep_definition:
+    # A table that keeps its columns is re-pointed, so it is never absent.
+    if exists and (keep_definition or spark.table(full).dtypes == spark.read.parquet(path).dtypes):
         spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {full}")
         return
