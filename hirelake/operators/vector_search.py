@@ -34,23 +34,6 @@ def hashed_word_counts(df: DataFrame, text_col: str, dim: int = 256) -> DataFram
     return df.withColumn("embedding", counted(F.coalesce(codes, F.array().cast("array<long>"))))
 
 
-def _block_top_k(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The k rows of a block closest to each of its queries."""
-    found = []
-    if len(queries) and len(rows):
-        rows = rows.sort_values("candidate_id")
-        ids = rows["candidate_id"].to_numpy()
-        q = np.stack(queries["embedding"]).astype("float64")
-        r = np.stack(rows["embedding"]).astype("float64")
-        scores = (q @ r.T) / np.outer(np.linalg.norm(q, axis=1), np.linalg.norm(r, axis=1))
-        for query_id, s in zip(queries["query_id"], scores):
-            last = np.partition(s, -k)[-k] if len(s) > k else -np.inf
-            near = np.flatnonzero(s >= last)
-            near = near[np.argsort(-s[near], kind="stable")][:k]
-            found += [(query_id, ids[i], float(s[i])) for i in near]
-    return pd.DataFrame(found, columns=["query_id", "candidate_id", "score"])
-
-
 def search_vectors(queries: DataFrame, index: DataFrame, k: int = 3) -> DataFrame:
     """The k stored vectors of highest cosine for each query, exactly.
 
@@ -70,8 +53,20 @@ def search_vectors(queries: DataFrame, index: DataFrame, k: int = 3) -> DataFram
     q = queries.select("query_id", "embedding", F.pmod(F.xxhash64("query_id"), F.lit(n_queries)).cast("int").alias("_q"), every(n_rows).alias("_r"))
     r = index.select("candidate_id", "embedding", F.pmod(F.xxhash64("candidate_id"), F.lit(n_rows)).cast("int").alias("_r"), every(n_queries).alias("_q"))
 
-    def best(block: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        return _block_top_k(block, rows, k)
+    def best(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(queries) and len(rows):
+            rows = rows.sort_values("candidate_id")
+            ids = rows["candidate_id"].to_numpy()
+            q = np.stack(queries["embedding"]).astype("float64")
+            r = np.stack(rows["embedding"]).astype("float64")
+            scores = (q @ r.T) / np.outer(np.linalg.norm(q, axis=1), np.linalg.norm(r, axis=1))
+            for query_id, s in zip(queries["query_id"], scores):
+                last = np.partition(s, -k)[-k] if len(s) > k else -np.inf
+                near = np.flatnonzero(s >= last)
+                near = near[np.argsort(-s[near], kind="stable")][:k]
+                found += [(query_id, ids[i], float(s[i])) for i in near]
+        return pd.DataFrame(found, columns=["query_id", "candidate_id", "score"])
 
     near = q.groupBy("_q", "_r").cogroup(r.groupBy("_q", "_r")).applyInPandas(
         best, "query_id long, candidate_id string, score double"
