@@ -51,24 +51,30 @@ class _Memory(dict):
         super().__init__()
         self._path, self._keep, self._letters = path, keep, letters
 
-    def recall(self, chunks: set[str]) -> dict[str, object]:
-        """The entries of these chunks; those not known yet are encoded.
+    def recall(self, texts: list[list[str]]) -> list[list]:
+        """The entries of each text's chunks, in order; new ones are encoded."""
+        found = [list(map(self.get, chunks)) for chunks in texts]
+        gaps = [[i for i, entry in enumerate(entries) if entry is None] for entries in found]
+        new = self._new_entries({chunks[i] for chunks, gap in zip(texts, gaps, strict=True) for i in gap})
+        for chunks, entries, gap in zip(texts, found, gaps, strict=True):
+            for i in gap:
+                entries[i] = new[chunks[i]]
+        return found
+
+    def _new_entries(self, chunks: set[str]) -> dict[str, object]:
+        """Entries of chunks that the memory lacks.
 
         A full stop or comma after a letter or digit always begins a new piece,
         so such a chunk is put together from the entries of both parts.
         """
-        found = {c: self.get(c) for c in chunks}
-        parts = {
-            c: c[:-1] if c[-1:] in _STOPS and c[-2:-1].isalnum() else c for c, known in found.items() if known is None
-        }
+        parts = {c: c[:-1] if c[-1:] in _STOPS and c[-2:-1].isalnum() else c for c in chunks}
         if len(self) + len(parts) > MEMORY:
             self.clear()
-        self._encode(set(parts.values()).union(_STOPS).difference(self))
-        for chunk, base in parts.items():
-            found[chunk] = self[base] if base == chunk else self[base] + self[chunk[-1]]
-        return found
+        # set.difference would go through the whole memory each time.
+        self._encode([c for c in set(parts.values()).union(_STOPS) if c not in self])
+        return {c: self[base] if base == c else self[base] + self[c[-1]] for c, base in parts.items()}
 
-    def _encode(self, chunks: set[str]) -> None:
+    def _encode(self, chunks: list[str]) -> None:
         tokenizer = load_tokenizer(self._path)
         model, others = tokenizer.model, []
         for chunk in chunks:
@@ -107,8 +113,7 @@ def word_level_ids(texts: Iterable[str | None], path: str) -> list[bytes]:
     token reaches over a separator, so words are encoded one by one.
     """
     split = [_plain(x or "").replace("\t", " ").replace("\n", " ").split(" ") for x in texts]
-    memory = _id_memory(path).recall(set().union(*split))
-    return [b"".join(map(memory.__getitem__, words)) for words in split]
+    return list(map(b"".join, _id_memory(path).recall(split)))
 
 
 def byte_level_counts(texts: Iterable[str | None], path: str) -> list[int]:
@@ -117,5 +122,4 @@ def byte_level_counts(texts: Iterable[str | None], path: str) -> list[int]:
     split = [_BETWEEN.split(x or "") for x in texts]
     # All chunks but the first had a space before them.
     chunks = [[words[0], *map(" ".__add__, words[1:])] for words in split]
-    memory = _count_memory(path).recall(set().union(*chunks))
-    return [sum(map(memory.__getitem__, words)) for words in chunks]
+    return list(map(sum, _count_memory(path).recall(chunks)))
