@@ -1,10 +1,11 @@
 """Score texts with an n-gram language model kept in a Bloom filter.
 
-The filter holds counts by their logarithm: an n-gram seen between 2**k and
-2**(k+1) times is entered k times, once per level, and a reader asks for one
-level after the other until one is missing. Its size is fixed, so it can be
-sent to every worker; the count from which n-grams are entered is the lowest
-with which they fit.
+The filter holds counts by their logarithm: an n-gram seen at least 2**k times
+is entered at the levels 0 to k, and a reader asks for one level after the
+other until one is missing. It holds every n-gram, so it grows with the corpus.
+It is cut into segments by key. While all of them fit, every worker gets them;
+beyond that they stay where they are, and the n-grams of the texts are sent to
+their segments.
 
 A word's probability mixes how often it followed the word before it with how
 frequent it is by itself. The share of the first is what was seen of the words
@@ -17,10 +18,11 @@ import itertools
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,55 +33,89 @@ from hirelake.sources.inputs import read_input
 # Words whose exact counts every worker holds: the most frequent ones.
 KNOWN_WORDS = 300_000
 
-# The filter: segments of SEGMENT_BITS bits, 32 MB in total. It takes so many
-# entries that each has ENTRY_BITS bits, which keeps false hits near 1 in 60.
-SEGMENTS = 1 << 12
-SEGMENT_BITS = 1 << 16
+# A segment takes the n-grams of about so many words; small corpora have
+# LEAST_SEGMENTS. Each entry has ENTRY_BITS bits, which keeps false hits near 1
+# in 60.
+SEGMENT_WORDS = 1 << 21
+LEAST_SEGMENTS = 1 << 10
 ENTRY_BITS = 10
 PROBES = 3
 
-# Taken off every count of a word pair, for pairs never seen.
+# The largest filter that is sent to every worker, in bytes.
+HELD_BYTES = 1 << 27
+
+# Taken off every count of a word pair, for pairs never seen, where the corpus
+# does not tell how much that should be.
 DISCOUNT = 0.5
 
-_SEGMENT_BYTES = SEGMENT_BITS // 8
 _END = np.uint64(1)
 _LEVEL_STEP = np.uint64(0xD6E8FEB86659FD93)
 _WORD_SALT = np.uint64(0xA0761D6478BD642F)
+_HALF = np.uint64(32)
 _KINDS = 32
 
-# Distinct items that a task gathers before it passes them on.
+# Items that a task gathers before it passes them on.
 _GATHERED = 1_000_000
 
+# Texts whose n-grams are sent to the segments together: 2**_CHUNK_BITS.
+_CHUNK_BITS = 9
 
-def _spots(keys: np.ndarray, level: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes and bit masks of each key's probes at a level."""
-    h = mixed(keys + np.asarray(level, dtype=np.uint64) * _LEVEL_STEP)
-    bits = np.stack([(h >> np.uint64(16 * i)) & np.uint64(SEGMENT_BITS - 1) for i in range(PROBES)]).astype(np.int64)
-    segment = (keys >> np.uint64(64 - 12)).astype(np.int64)
-    return segment * _SEGMENT_BYTES + (bits >> 3), (1 << (bits & 7)).astype(np.uint8)
 
+def _segment(keys: np.ndarray, segments: int) -> np.ndarray:
+    """The segment of each key; it rises with the key."""
+    return ((keys >> _HALF) * np.uint64(segments) >> _HALF).astype(np.int64)
 
-def enter(bits: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> None:
-    """Enter each key at all levels up to the logarithm of its count."""
-    levels = np.log2(counts).astype(np.int64)
-    for level in range(1, int(levels.max(initial=0)) + 1):
-        at, mask = _spots(keys[levels >= level], level)
-        np.bitwise_or.at(bits, at.ravel(), mask.ravel())
+
+def _by_segment(keys: np.ndarray, segments: int) -> tuple[np.ndarray, list[slice]]:
+    """The segments that sorted keys have, and where their keys are."""
+    found, starts = np.unique(_segment(keys, segments), return_index=True)
+    return found, list(map(slice, starts.tolist(), [*starts[1:].tolist(), len(keys)]))
+
+
+def _spots(keys: np.ndarray, level: int, first: np.ndarray | int, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes and bit masks of each key's probes at a level, in a segment of
+    `size` bytes from `first` on."""
+    # The top bits of a key chose its segment, so they are mixed again.
+    h = mixed(keys + np.full(1, level + 1, dtype=np.uint64) * _LEVEL_STEP)
+    step, low, bits = h >> _HALF | np.uint64(1), np.uint64(0xFFFFFFFF), np.asarray(size, dtype=np.uint64) * np.uint64(8)
+    at = np.stack([((h + np.uint64(i) * step & low) * bits >> _HALF).astype(np.int64) for i in range(PROBES)])
+    return first + (at >> 3), (1 << (at & 7)).astype(np.uint8)
 
 
-def look_up(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Counts of the keys as the filter knows them; 0 for those it lacks."""
-    found = np.zeros(len(keys))
-    left = np.arange(len(keys))
+def filter_segment(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A segment with each key at all levels up to the logarithm of its count,
+    as large as its entries need."""
+    levels = np.log2(counts).astype(np.int64)
+    bits = np.zeros(int((levels + 1).sum()) * ENTRY_BITS // 8 + 8, dtype=np.uint8)
+    for level in range(int(levels.max(initial=-1)) + 1):
+        at, mask = _spots(keys[levels >= level], level, 0, len(bits))
+        np.bitwise_or.at(bits, at.ravel(), mask.ravel())
+    return bits
+
+
+def look_up(bits: np.ndarray, keys: np.ndarray, starts: np.ndarray | None = None) -> np.ndarray:
+    """Number of levels at which the filter has each key. starts: where its
+    segments begin, and its end; by default it is one segment."""
+    first, size = np.zeros(len(keys), dtype=np.int64), np.full(len(keys), len(bits))
+    if starts is not None:
+        segment = _segment(keys, len(starts) - 1)
+        first, size = starts[segment], np.diff(starts)[segment]
+    found = np.zeros(len(keys), dtype=np.uint8)
+    left = np.flatnonzero(size)
     level = 0
     while len(left):
-        level += 1
-        at, mask = _spots(keys[left], level)
+        at, mask = _spots(keys[left], level, first[left], size[left])
         left = left[(bits[at] & mask != 0).all(axis=0)]
-        found[left] = 1.4 * 2.0**level
+        level += 1
+        found[left] = level
     return found
 
 
+def level_counts(levels: np.ndarray) -> np.ndarray:
+    """The count that a number of levels stands for."""
+    return np.where(levels > 1, 0.7 * 2.0**levels, levels)
+
+
 def _pair_keys(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Key of every word with the one before it; the end of a text also stands
     before the first word of the next. The lowest bits tell how frequent that one is."""
@@ -112,6 +148,10 @@ class _Tokens:
         counts = np.fromiter(map(known.get, words, itertools.repeat(0)), dtype=np.float64, count=len(words))
         return cls(words, sizes, hashes, counts)
 
+    def keys(self) -> np.ndarray:
+        """What the filter is asked for: all pairs, then the rarer words."""
+        return np.concatenate([_pair_keys(self.hashes, self.counts), self.hashes[self.counts == 0] ^ _WORD_SALT])
+
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Sum of the values of each text's words."""
         return np.add.reduceat(values, np.cumsum(self.sizes) - self.sizes) if len(self.sizes) else values
@@ -137,29 +177,33 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 class LanguageModel:
     """What the workers need to score texts. known: exact counts of frequent
     words; seen: by frequency of the word before, the share of words that
-    followed it before."""
+    followed it before; discount: what is taken off the count of a pair; bits
+    and starts: the filter and its segments, where workers hold it; stored:
+    (segment, bits), the filter as a table, which stays with the caller."""
 
     known: dict[bytes, int]
     tokens: int
     distinct: int
     seen: np.ndarray
-    bits: np.ndarray
+    discount: float
+    segments: int
+    bits: np.ndarray | None
+    starts: np.ndarray | None
+    stored: DataFrame | None
 
     @property
     def whole(self) -> float:
         return self.tokens + 0.5 * (self.distinct + 1)
 
-    def score(self, tokens: _Tokens) -> np.ndarray:
-        """log10 probability of each text."""
-        rare = tokens.counts == 0
-        counts = tokens.counts.copy()
-        counts[rare] = np.maximum(look_up(self.bits, tokens.hashes[rare] ^ _WORD_SALT), 0.5)
+    def score(self, tokens: _Tokens, keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
+        """log10 probability of each text, given what the filter has of its keys."""
+        found, n = level_counts(levels), len(tokens.hashes)
+        counts, pairs = tokens.counts.copy(), found[:n]
+        counts[counts == 0] = np.maximum(found[n:], 0.5)
         alone = (counts + 0.5) / self.whole
-        keys = _pair_keys(tokens.hashes, tokens.counts)
-        pairs = look_up(self.bits, keys)
         followed = np.maximum(np.roll(counts, 1), pairs)
-        kind = (keys & np.uint64(_KINDS - 1)).astype(np.int64)
-        chance = np.maximum(pairs - DISCOUNT, 0) / np.maximum(followed, 1) + (1 - self.seen[kind]) * alone
+        kind = (keys[:n] & np.uint64(_KINDS - 1)).astype(np.int64)
+        chance = np.maximum(pairs - self.discount, 0) / np.maximum(followed, 1) + (1 - self.seen[kind]) * alone
         return tokens.sums(np.log10(np.minimum(chance, 1.0)))
 
 
@@ -179,11 +223,18 @@ def _least_count(counts: DataFrame) -> int:
 
 def fit_language_model(texts: DataFrame, counts: DataFrame) -> LanguageModel:
     """Learn from all texts, given their word counts."""
-    spark = texts.sparkSession
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = counts.filter(F.col("n") >= _least_count(counts)).toPandas()
     known = dict(zip(map(bytes, frequent["word"]), frequent["n"].tolist(), strict=True))
-    held = spark.sparkContext.broadcast(known)
+    held = texts.sparkSession.sparkContext.broadcast(known)
+    segments = max(LEAST_SEGMENTS, tokens // SEGMENT_WORDS)
+
+    def packed(keys: np.ndarray, n: np.ndarray, pair: bool) -> pd.DataFrame:
+        """One row per segment, from sorted keys."""
+        found, parts = _by_segment(keys, segments)
+        n = n.astype(np.int64)
+        columns = {"keys": [keys[p].tobytes() for p in parts], "n": [n[p].tobytes() for p in parts]}
+        return pd.DataFrame({"segment": found, "pair": pair, **columns})
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         gathered: list[np.ndarray] = []
@@ -191,7 +242,7 @@ def fit_language_model(texts: DataFrame, counts: DataFrame) -> LanguageModel:
         def passed_on() -> pd.DataFrame:
             keys, n = np.unique(np.concatenate([np.empty(0, np.uint64), *gathered]), return_counts=True)
             gathered.clear()
-            return pd.DataFrame({"key": keys.view(np.int64), "n": n})
+            return packed(keys, n, True)
 
         for batch in batches:
             tokens = _Tokens.of(batch["text"], held.value)
@@ -201,45 +252,99 @@ def fit_language_model(texts: DataFrame, counts: DataFrame) -> LanguageModel:
         yield passed_on()
 
     def rare_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        gathered: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def passed_on() -> pd.DataFrame:
+            keys = np.concatenate([np.empty(0, np.uint64), *[k for k, _ in gathered]])
+            n = np.concatenate([np.empty(0, np.int64), *[n for _, n in gathered]])
+            gathered.clear()
+            order = np.argsort(keys)
+            return packed(keys[order], n[order], False)
+
         for batch in batches:
             rare = batch[[w not in held.value for w in map(bytes, batch["word"])]]
-            hashes = word_hashes(b" ".join(map(bytes, rare["word"])))[0] ^ _WORD_SALT
-            yield pd.DataFrame({"key": hashes.view(np.int64), "n": rare["n"].to_numpy()})
-
-    paired = texts.select("text").mapInPandas(pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    repeated = paired.filter("n > 1").select("key", "n", F.lit(True).alias("pair"))
-    single = counts.filter("n > 1").mapInPandas(rare_words, "key long, n long").select("key", "n", F.lit(False).alias("pair"))
-    grams = written(repeated.union(single), "grams")
-
-    kind = F.when(F.col("pair"), F.col("key").bitwiseAND(_KINDS - 1)).otherwise(-1).alias("kind")
-    level = F.floor(F.log2("n")).cast("int").alias("level")
-    sums = grams.groupBy(kind, level).agg(F.count("*").alias("grams"), F.sum("n").alias("n")).toPandas()
-    entries = (sums["grams"] * sums["level"]).groupby(sums["level"]).sum().sort_index(ascending=False).cumsum()
-    fitting = entries[entries * ENTRY_BITS <= SEGMENTS * SEGMENT_BITS]
-    least = int(fitting.index.min()) if len(fitting) else 62
-
-    def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = np.zeros(SEGMENTS * _SEGMENT_BYTES, dtype=np.uint8)
-        for batch in batches:
-            enter(bits, batch["key"].to_numpy().view(np.uint64), batch["n"].to_numpy())
-        parts = bits.reshape(SEGMENTS, -1)
-        filled = np.flatnonzero(parts.any(axis=1))
-        yield pd.DataFrame({"segment": filled, "bits": [parts[i].tobytes() for i in filled]})
-
-    # All keys of a segment go to one task, which makes the segment whole.
-    chosen = grams.filter(F.col("n") >= 2**least).select("key", "n")
-    made = chosen.repartition(F.shiftrightunsigned("key", 64 - 12)).mapInPandas(segments, "segment long, bits binary")
-    bits = np.zeros((SEGMENTS, _SEGMENT_BYTES), dtype=np.uint8)
-    for row in made.collect():
-        bits[row["segment"]] |= np.frombuffer(row["bits"], dtype=np.uint8)
-
-    total, seen = np.zeros(_KINDS), np.zeros(_KINDS)
+            hashes = word_hashes(b" ".join(map(bytes, rare["word"])))[0]
+            gathered.append((hashes ^ _WORD_SALT, rare["n"].to_numpy()))
+            if sum(len(k) for k, _ in gathered) > _GATHERED:
+                yield passed_on()
+        yield passed_on()
+
+    def made(rows: pd.DataFrame) -> pd.DataFrame:
+        """A segment, and of its pairs by kind: how many there are, how often
+        they occur, how many occur once and twice."""
+        sums, all_keys, all_counts = np.zeros((4, _KINDS), dtype=np.int64), [], []
+        for pair, part in rows.groupby("pair"):
+            keys, at = np.unique(np.frombuffer(b"".join(part["keys"]), dtype=np.uint64), return_inverse=True)
+            n = np.zeros(len(keys), dtype=np.int64)
+            np.add.at(n, at, np.frombuffer(b"".join(part["n"]), dtype=np.int64))
+            keys, n = keys[n > 1], n[n > 1]
+            all_keys.append(keys)
+            all_counts.append(n)
+            if pair:
+                kind = (keys & np.uint64(_KINDS - 1)).astype(np.int64)
+                for row, values in zip(sums, (1, n, n == 1, n == 2), strict=True):
+                    np.add.at(row, kind, values)
+        bits = filter_segment(np.concatenate(all_keys), np.concatenate(all_counts))
+        return pd.DataFrame({"segment": rows["segment"].iloc[:1], "bits": [bits.tobytes()], "sums": [sums.ravel()]})
+
+    schema = "segment long, pair boolean, keys binary, n binary"
+    grams = texts.select("text").mapInPandas(pairs, schema).union(counts.mapInPandas(rare_words, schema))
+    stored = written(grams.groupBy("segment").applyInPandas(made, "segment long, bits binary, sums array<long>"), "segments")
+
+    by_kind = stored.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("n")).collect()
+    sums = np.zeros(4 * _KINDS)
+    for row in by_kind:
+        sums[row["pos"]] = row["n"]
+    distinct_pairs, occurrences, once, twice = sums.reshape(4, _KINDS)
+    discount = once.sum() / (once.sum() + 2 * twice.sum()) if once.any() and twice.any() else DISCOUNT
+    total = np.zeros(_KINDS)
     for n in known.values():
         total[min(int(math.log2(n)) + 1, _KINDS - 1)] += n
     total[0] = max(tokens - total.sum(), 0)
-    kept = sums[(sums["kind"] >= 0) & (sums["level"] >= least)]
-    np.add.at(seen, kept["kind"].to_numpy(dtype=np.int64), (kept["n"] - DISCOUNT * kept["grams"]).to_numpy(dtype=np.float64))
-    return LanguageModel(known, tokens, distinct, np.clip(seen / np.maximum(total, 1), 0, 0.99), bits.ravel())
+    seen = np.clip((occurrences - discount * distinct_pairs) / np.maximum(total, 1), 0, 0.99)
+
+    bits = starts = None
+    if stored.agg(F.coalesce(F.sum(F.length("bits")), F.lit(0))).first()[0] <= HELD_BYTES:
+        parts = {row["segment"]: row["bits"] for row in stored.select("segment", "bits").collect()}
+        ordered = [parts.pop(i, b"") for i in range(segments)]
+        starts = np.cumsum([0, *map(len, ordered)])
+        bits = np.frombuffer(b"".join(ordered), dtype=np.uint8)
+    return LanguageModel(known, tokens, distinct, seen, discount, segments, bits, starts, stored.select("segment", "bits"))
+
+
+def _scores_by_segment(found: DataFrame, model: LanguageModel, held: Broadcast) -> DataFrame:
+    """(_row, _score) of texts given as (_row, hashes, counts), by a filter
+    that no worker holds as a whole."""
+    segments = model.segments
+
+    def chunk(rows: pd.DataFrame) -> tuple[pd.DataFrame, _Tokens, np.ndarray]:
+        rows = rows.sort_values("_row")
+        hashes = np.frombuffer(b"".join(rows["hashes"]), dtype=np.uint64)
+        counts = np.frombuffer(b"".join(rows["counts"]), dtype=np.float64)
+        tokens = _Tokens([], rows["hashes"].map(len).to_numpy() // 8, hashes, counts)
+        return rows, tokens, tokens.keys()
+
+    def asked(rows: pd.DataFrame) -> pd.DataFrame:
+        keys = np.unique(chunk(rows)[2])
+        found, parts = _by_segment(keys, segments)
+        return pd.DataFrame({"chunk": rows["chunk"].iloc[0], "segment": found, "keys": [keys[p].tobytes() for p in parts]})
+
+    def answered(asks: pd.DataFrame, segment: pd.DataFrame) -> pd.DataFrame:
+        bits = np.frombuffer(b"".join(segment["bits"]), dtype=np.uint8)
+        levels = [look_up(bits, np.frombuffer(k, dtype=np.uint64)).tobytes() for k in asks["keys"]]
+        return asks[["chunk", "segment"]].assign(levels=levels)
+
+    def scored(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        rows, tokens, keys = chunk(rows)
+        # Segments rise with the keys, so their answers line up with them.
+        levels = np.frombuffer(b"".join(answers.sort_values("segment")["levels"]), dtype=np.uint8)
+        levels = levels[np.unique(keys, return_inverse=True)[1]]
+        return pd.DataFrame({"_row": rows["_row"], "_score": held.value.score(tokens, keys, levels)})
+
+    chunks = found.withColumn("chunk", F.shiftright("_row", _CHUNK_BITS)).groupBy("chunk")
+    asks = chunks.applyInPandas(asked, "chunk long, segment long, keys binary").groupBy("segment")
+    answers = asks.cogroup(model.stored.groupBy("segment")).applyInPandas(answered, "chunk long, segment long, levels binary")
+    return chunks.cogroup(answers.groupBy("chunk")).applyInPandas(scored, "_row long, _score double")
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame:
@@ -252,9 +357,20 @@ def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> Dat
     token is its end. Columns that already have one of these names are replaced.
     """
     small_batches(docs.sparkSession)
-    held = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("n_tokens long, n_frequent long, frequent double, score double, rare array<struct<word: binary, n: long>>")
+    held = docs.sparkSession.sparkContext.broadcast(replace(model, stored=None))
+    whole = model.bits is not None
+    extra = "score double" if whole else "hashes binary, counts binary"
+
+    def by_filter(tokens: _Tokens) -> dict:
+        """The scores, or what the segments need for them."""
+        if whole:
+            keys = tokens.keys()
+            return {"score": held.value.score(tokens, keys, look_up(held.value.bits, keys, held.value.starts))}
+        ends = np.cumsum(tokens.sizes)
+        parts = list(map(slice, (ends - tokens.sizes).tolist(), ends.tolist()))
+        return {c: [values[p].tobytes() for p in parts] for c, values in (("hashes", tokens.hashes), ("counts", tokens.counts))}
+
+    @F.pandas_udf(f"n_tokens long, n_frequent long, frequent double, rare array<struct<word: binary, n: long>>, {extra}")
     def scored(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
             tokens = _Tokens.of(batch, held.value.known)
@@ -271,8 +387,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> Dat
                     "n_tokens": tokens.sizes,
                     "n_frequent": tokens.sums(common.astype(np.int64)),
                     "frequent": tokens.sums(logs),
-                    "score": held.value.score(tokens),
                     "rare": rare,
+                    **by_filter(tokens),
                 }
             )
 
@@ -287,6 +403,11 @@ def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> Dat
         F.sum(known).alias("_known"), F.sum(F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + 0.5)).alias("_rare")
     )
     joined = found.join(sums, "_row", "left")
+    if whole:
+        joined = joined.withColumn("_score", F.col("_found.score"))
+    else:
+        packed = found.select("_row", "_found.hashes", "_found.counts")
+        joined = joined.join(_scores_by_segment(packed, model, held), "_row", "left")
     logs = F.col("_found.frequent") + F.coalesce("_rare", F.lit(0.0))
     return joined.select(
         *rest,
@@ -294,7 +415,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> Dat
         (F.col("_found.n_frequent") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         (logs - F.col("_found.n_tokens") * math.log10(model.whole)).alias("base_score"),
-        F.col("_found.score").alias("score"),
+        F.col("_score").alias("score"),
     )
 
 

@@ -245,13 +245,32 @@ def test_toxic_language_is_told_from_clean(spark, empty):
 def test_counts_in_the_filter():
     rng = np.random.default_rng(1)
     keys, counts = rng.integers(0, 1 << 63, 50_000, dtype=np.uint64), rng.integers(2, 5000, 50_000)
-    bits = np.zeros(language_model.SEGMENTS * language_model.SEGMENT_BITS // 8, dtype=np.uint8)
-    language_model.enter(bits, keys, counts)
-    found = language_model.look_up(bits, keys)
+    bits = language_model.filter_segment(keys, counts)
+    found = language_model.level_counts(language_model.look_up(bits, keys))
     assert (found >= 0.7 * counts).all() and np.mean(found > 1.5 * counts) < 0.02
     assert np.mean(language_model.look_up(bits, ~keys) > 0) < 0.02
 
 
+def test_language_model_keeps_every_pair_at_any_size(spark, docs, monkeypatch):
+    # Different pairs, each seen twice, of frequent words.
+    rng = random.Random(8)
+    pairs = rng.sample([(a, b) for a in range(300) for b in range(300)], 60_000)
+    seen, unseen = ([f"a{a} b{b}" for a, b in part] for part in (pairs[:30_000], pairs[30_000:]))
+    training = spark.createDataFrame([(t,) for t in seen * 2], "text string")
+    asked = spark.createDataFrame([(i, t) for i, t in enumerate(seen[:2000] + unseen[:2000])], "doc_id long, text string")
+    counts = language_model.count_words(training)
+    results = []
+    for held in (language_model.HELD_BYTES, 0):
+        monkeypatch.setattr(language_model, "HELD_BYTES", held)
+        model = language_model.fit_language_model(training, counts)
+        assert (model.bits is None) == (held == 0)
+        scores = [r["score"] for r in language_model.score_texts(asked, model, counts).orderBy("doc_id").collect()]
+        assert np.mean(scores[:2000]) > np.mean(scores[2000:]) + 0.1
+        others = language_model.score_texts(docs, model, counts).orderBy("doc_id").collect()
+        results.append(scores + [r["score"] for r in others])
+    assert np.allclose(*results)
+
+
 def test_language_model_beats_single_words_on_held_out_text(spark, docs, empty):
     def text(i):
         return " ".join(f"s{k} follows{k} it{k}" for k in random.Random(i).choices(range(50), k=40))
