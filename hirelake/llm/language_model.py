@@ -277,7 +277,6 @@ def fit_language_model(texts: DataFrame, counts: DataFrame) -> LanguageModel:
             keys, at = np.unique(np.frombuffer(b"".join(part["keys"]), dtype=np.uint64), return_inverse=True)
             n = np.zeros(len(keys), dtype=np.int64)
             np.add.at(n, at, np.frombuffer(b"".join(part["n"]), dtype=np.int64))
-            keys, n = keys[n > 1], n[n > 1]
             all_keys.append(keys)
             all_counts.append(n)
             if pair:

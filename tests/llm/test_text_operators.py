@@ -244,7 +244,8 @@ def test_toxic_language_is_told_from_clean(spark, empty):
 
 def test_counts_in_the_filter():
     rng = np.random.default_rng(1)
-    keys, counts = rng.integers(0, 1 << 63, 50_000, dtype=np.uint64), rng.integers(2, 5000, 50_000)
+    keys, counts = rng.integers(0, 1 << 63, 50_000, dtype=np.uint64), rng.integers(1, 5000, 50_000)
+    counts[:1000] = 1
     bits = language_model.filter_segment(keys, counts)
     found = language_model.level_counts(language_model.look_up(bits, keys))
     assert (found >= 0.7 * counts).all() and np.mean(found > 1.5 * counts) < 0.02
@@ -252,11 +253,11 @@ def test_counts_in_the_filter():
 
 
 def test_language_model_keeps_every_pair_at_any_size(spark, docs, monkeypatch):
-    # Different pairs, each seen twice, of frequent words.
+    # Different pairs, each seen once, of frequent words.
     rng = random.Random(8)
     pairs = rng.sample([(a, b) for a in range(300) for b in range(300)], 60_000)
     seen, unseen = ([f"a{a} b{b}" for a, b in part] for part in (pairs[:30_000], pairs[30_000:]))
-    training = spark.createDataFrame([(t,) for t in seen * 2], "text string")
+    training = spark.createDataFrame([(t,) for t in seen], "text string")
     asked = spark.createDataFrame([(i, t) for i, t in enumerate(seen[:2000] + unseen[:2000])], "doc_id long, text string")
     counts = language_model.count_words(training)
     results = []
