@@ -1,82 +1,96 @@
-"""Delete passages that repeat earlier text, by winnowing over line hashes.
-
-A passage is a run of whole lines with at least MIN_WORDS words in total. For
-every line the shortest such run that begins with it, and the one that ends
-with it, is a window; the smallest line hash in it is its fingerprint. Any
-repeated passage contains a whole window, and equal windows choose the same
-fingerprint, so no repetition can escape.
-
-Only windows whose fingerprint occurs at several positions are looked at
-again. Those with equal lines are matched to their first occurrence, and the
-windows that begin and end around it extend the match both ways, line by line.
-The later occurrences are deleted. What is deleted always remains somewhere
-earlier, in the order of doc_id and line.
+"""Delete passages that repeat earlier text, by winnowing over runs of words.
+
+Every MIN_WORDS words in a row are a window, wherever lines begin or end. The
+smallest hash of the runs of RUN words in it is its mark. Equal windows have
+equal marks, so no repetition can escape.
+
+Only windows whose mark occurs more than once are looked at again. Those with
+equal words are matched to their first occurrence, and the later ones are
+deleted; together they cover a repeated passage word by word, up to where it
+stops being equal. The first occurrence is the one that comes first in the
+order of doc_id and word.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirelake.llm.words import word_count
+from hirelake.llm.words import WORD, word_count
 from hirelake.session import written
 from hirelake.sources.inputs import read_input
 
 MIN_WORDS = 50
-
-
-def _line_hashes(text: Column) -> Column:
-    """Number, hash and word count of each line that has a word."""
-    lines = F.transform(
-        F.split(text, "\n"),
-        lambda line, i: F.struct(i.alias("line"), F.xxhash64(line).alias("hash"), word_count(line).alias("words")),
+RUN = 10
+
+
+def _hashes(text: Column) -> Column:
+    """Hash of every word."""
+    return F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
+
+
+def _positions(n: Column) -> Column:
+    """1 to n; nothing for n below 1."""
+    return F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
+
+
+def _marks(docs: DataFrame) -> DataFrame:
+    """(own, mark, first, last, twice): the mark of the windows that begin at
+    the words first to last; twice tells whether the text repeats a run."""
+    hashed = docs.select("own", _hashes(F.col("text")).alias("words")).filter(F.size("words") >= MIN_WORDS)
+    run = F.transform(_positions(F.size("words") - (RUN - 1)), lambda i: F.xxhash64(F.slice("words", i, RUN)))
+    runs = hashed.select("own", run.alias("runs"))
+    width = MIN_WORDS - RUN + 1
+    least = F.transform(_positions(F.size("runs") - (width - 1)), lambda i: F.array_min(F.slice("runs", i, width)))
+    twice = F.size(F.array_distinct("runs")) < F.size("runs")
+    marked = runs.select("own", twice.alias("twice"), least.alias("marks"))
+    changes = F.filter(_positions(F.size("marks")), lambda i: (i == 1) | (F.get("marks", i - 1) != F.get("marks", i - 2)))
+    changed = marked.select("own", "twice", "marks", changes.alias("changes"))
+    spans = F.transform(
+        "changes",
+        lambda c, i: F.struct(
+            F.get("marks", c - 1).alias("mark"),
+            c.alias("first"),
+            (F.coalesce(F.get("changes", i + 1), F.size("marks") + 1) - 1).alias("last"),
+        ),
     )
-    return F.filter(lines, lambda x: x.words > 0)
-
-
-def _windows(lines: Column) -> Column:
-    """The windows of one document: first and last line, content key,
-    fingerprint and its line. `lines` is used often, so it is a column."""
-
-    def reach(part: Column) -> Column:
-        """How many lines of `part`, from its first on, make MIN_WORDS words."""
-        start = F.struct(F.lit(0).cast("long").alias("words"), F.lit(0).alias("n"))
-        done = F.aggregate(
-            part,
-            start,
-            lambda a, x: F.when(a.words >= MIN_WORDS, a).otherwise(
-                F.struct((a.words + x.words).alias("words"), (a.n + 1).alias("n"))
-            ),
-        )
-        return F.when(done.words >= MIN_WORDS, done.n).otherwise(0)
-
-    # A line has a word at least, so no window is longer than MIN_WORDS lines.
-    ahead = F.transform(lines, lambda x, i: F.struct((i + 1).alias("at"), reach(F.slice(lines, i + 1, MIN_WORDS)).alias("n")))
-
-    def behind(x: Column, i: Column) -> Column:
-        low = F.greatest(i + 2 - MIN_WORDS, F.lit(1))
-        n = reach(F.reverse(F.slice(lines, low, i + 2 - low)))
-        return F.struct((i + 2 - n).alias("at"), n.alias("n"))
-
-    spans = F.filter(F.array_union(ahead, F.transform(lines, behind)), lambda s: s.n > 0)
-
-    def described(s: Column) -> Column:
-        part = F.slice(lines, s["at"], s.n)
-        least = F.array_min(F.transform(part, lambda x: F.struct(x.hash.alias("hash"), x.line.alias("line"))))
+    return changed.select("own", "twice", F.inline(spans))
+
+
+def _without(text: Column, gone: Column) -> Column:
+    """(at, kept, removed): number of words, the lines that remain, and how many
+    do not. gone has ranges of words (begin, clipped, last)."""
+
+    def next_line(done: Column, x: Column) -> Column:
+        at, end = done["at"], done["at"] + x.n
+        # A text that repeats itself keeps the line in which the first
+        # occurrence ends.
+        hits = F.filter(gone, lambda r: (r.begin < F.greatest(end, at + 1)) & (r["last"] >= at) & ~(r.clipped & (r.begin > at)))
+        # In an array of one, so that it is found once and not for every word.
+        return F.get(F.transform(F.array(hits), lambda found: cut(done, x, found)), 0)
+
+    def cut(done: Column, x: Column, hits: Column) -> Column:
+        at, end = done["at"], done["at"] + x.n
+        opening = F.when(x.n == 0, at - 1).otherwise(at)
+        whole = F.exists(hits, lambda r: (r.begin <= opening) & (r["last"] >= F.greatest(end - 1, at)))
+        gap = r"[\x20\x09-\x0D]*"
+        pieces = F.regexp_extract_all(x.line, F.lit(gap + WORD + gap), F.lit(0))
+        rest = F.filter(pieces, lambda _, i: ~F.exists(hits, lambda r: (r.begin <= at + i) & (r["last"] >= at + i)))
+        left = F.when((x.n == 0) | (F.size(hits) == 0), x.line).otherwise(F.array_join(rest, ""))
         return F.struct(
-            F.get(lines, s["at"] - 1).line.alias("first"),
-            F.get(lines, s["at"] + s.n - 2).line.alias("last"),
-            F.xxhash64(F.transform(part, lambda x: x.hash)).alias("content"),
-            least.hash.alias("mark"),
-            least.line.alias("mark_line"),
+            end.alias("at"),
+            F.when(whole, done.kept).otherwise(F.concat(done.kept, F.array(left))).alias("kept"),
+            (done.removed + whole.cast("int")).alias("removed"),
         )
 
-    return F.transform(spans, described)
+    lines = F.transform(F.split(text, "\n"), lambda line: F.struct(line.alias("line"), word_count(line).cast("int").alias("n")))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("kept"), F.lit(0).alias("removed"))
+    return F.aggregate(lines, start, next_line)
 
 
 def delete_repeated_passages(docs: DataFrame) -> DataFrame:
     """Replace `text` by what remains of it and add n_lines, its number of
-    lines before, and n_removed, how many of them were deleted.
+    lines before, and n_removed, how many of them were deleted as a whole.
 
     docs has doc_id and text; other columns are kept, but for ones named
     n_lines or n_removed. A text deleted as a whole becomes empty. NULL and
@@ -84,39 +98,47 @@ def delete_repeated_passages(docs: DataFrame) -> DataFrame:
     document. Documents without doc_id come first.
     """
     own = F.xxhash64("doc_id", "text")
-    lined = docs.select("doc_id", own.alias("own"), _line_hashes(F.col("text")).alias("lines"))
-    spans = lined.select("doc_id", "own", F.explode(_windows(F.col("lines"))).alias("w"))
-    windows = written(spans.select("doc_id", "own", "w.*"), "windows")
-
-    spot = F.struct("own", "mark_line")
-    marks = windows.groupBy("mark").agg(F.min(spot).alias("low"), F.max(spot).alias("high"))
-    marks = written(marks.filter("low != high").select("mark"), "marks")
-    repeated = windows.join(marks, "mark", "left_semi")
-
-    place = F.struct("doc_id", "own", "first", "last")
-    origins = repeated.groupBy("content").agg(F.min(place).alias("origin"), F.max(place).alias("end"))
-    origins = written(origins.filter("origin != end").select("content", "origin"), "origins")
-    later = repeated.join(origins, "content").filter(place != F.col("origin"))
-    # Within one document a run may overlap its first occurrence, which stays.
-    inside = F.col("own") == F.col("origin.own")
-    begin = F.when(inside, F.greatest("first", F.col("origin.last") + 1)).otherwise(F.col("first"))
-    later = later.select("own", begin.alias("begin"), "last").filter("begin <= last").distinct()
-    gone = later.groupBy(F.col("own").alias("_own")).agg(
-        F.flatten(F.collect_list(F.sequence("begin", "last"))).alias("_gone")
+    texts = docs.select("doc_id", own.alias("own"), "text")
+    marks = written(_marks(texts), "marks")
+    often = marks.groupBy("mark").agg(F.min("own").alias("low"), F.max("own").alias("high"), F.max("twice").alias("twice"))
+    often = written(often.filter("low != high OR twice").select("mark"), "repeated_marks")
+    spans = marks.join(often, "mark", "left_semi").groupBy("own").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+
+    looked_at = texts.join(written(spans, "spans"), "own").select("doc_id", "own", "spans", _hashes(F.col("text")).alias("words"))
+    starts = looked_at.select("doc_id", "own", "words", F.explode("spans").alias("span"))
+    content = F.transform(
+        F.sequence("span.first", "span.last"),
+        lambda i: F.struct((i - 1).alias("at"), F.xxhash64(F.slice("words", i, MIN_WORDS)).alias("content")),
     )
+    windows = written(starts.select("doc_id", "own", F.inline(content)), "windows")
 
-    lines = F.split("text", "\n")
-    rest = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
-    joined = docs.drop("n_lines", "n_removed").join(gone, own == F.col("_own"), "left")
-    return joined.withColumns(
+    place = F.struct("doc_id", "own", "at")
+    origins = windows.groupBy("content").agg(F.min(place).alias("origin"), F.max(place).alias("end"))
+    origins = written(origins.filter("origin != end").select("content", "origin"), "origins")
+    later = windows.join(origins, "content").filter(place != F.col("origin"))
+    # Within one document a passage may overlap its first occurrence, which stays.
+    kept_to = F.when(F.col("own") == F.col("origin.own"), F.col("origin.at") + MIN_WORDS).otherwise(0)
+    later = later.select(
+        "own", F.greatest("at", kept_to).alias("begin"), (kept_to > F.col("at")).alias("clipped"), (F.col("at") + MIN_WORDS - 1).alias("last")
+    ).filter("begin <= last")
+
+    # Ranges that touch become one.
+    order = Window.partitionBy("own").orderBy("begin", "last")
+    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = later.withColumn("apart", F.coalesce(F.col("begin") > reached + 1, F.lit(True)).cast("int"))
+    joined = apart.withColumn("range", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    ranges = joined.groupBy("own", "range").agg(F.min(F.struct("begin", "clipped")).alias("start"), F.max("last").alias("last"))
+    gone = ranges.groupBy(F.col("own").alias("_own")).agg(F.collect_list(F.struct("start.*", "last")).alias("_gone"))
+
+    found = docs.drop("n_lines", "n_removed").join(written(gone, "gone"), own == F.col("_own"), "left")
+    found = found.withColumn("_left", F.when(F.col("_gone").isNotNull(), _without(F.col("text"), F.col("_gone"))))
+    return found.withColumns(
         {
-            "n_lines": F.coalesce(F.size(lines), F.lit(0)),
-            "n_removed": F.coalesce(F.size(F.array_distinct("_gone")), F.lit(0)),
-            "text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(
-                F.array_join(F.transform(rest, lambda i: F.get(lines, i)), "\n")
-            ),
+            "n_lines": F.coalesce(F.size(F.split("text", "\n")), F.lit(0)),
+            "n_removed": F.coalesce("_left.removed", F.lit(0)),
+            "text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join("_left.kept", "\n")),
         }
-    ).drop("_own", "_gone")
+    ).drop("_own", "_gone", "_left")
 
 
 def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -142,6 +142,16 @@ def test_repeated_passages_go_and_the_first_stays(docs, empty, strange):
     assert left.columns == docs.columns and left.filter("doc_id IN (25, 275)").count() == 0
 
 
+def test_repeated_passages_may_begin_and_end_within_lines(spark):
+    passage, other = _words(20, 53, 10**6), _words(21, 49, 10**6)
+    first = "one two " + " ".join(passage[:30]) + "\n" + " ".join(passage[30:]) + " three\n" + " ".join(other)
+    second = "four " + " ".join(passage[:7]) + "\n\n" + " ".join(passage[7:]) + " five\nsix " + " ".join(other)
+    table = spark.createDataFrame([(1, first), (2, second)], "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in line_dedup.delete_repeated_passages(table).collect()}
+    assert rows[1]["text"] == first
+    assert rows[2]["text"].split("\n") == ["four ", "five", "six " + " ".join(other)] and rows[2]["n_removed"] == 1
+
+
 def test_mix_meets_its_targets(spark, docs, strange, empty):
     sized = mixing._sized(docs).select("row", "doc_id", "source", "size")
     rows = mixing.draw_documents(sized).collect()
