@@ -8,7 +8,7 @@ collecting any column into one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -329,8 +329,10 @@ def value_distribution(
     cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("bucket")) for c in categorical]
     cells += [F.struct(F.lit(c).alias("column_name"), score_bucket(c).alias("bucket")) for c in scores]
     counts = df.select(F.inline(F.array(*cells))).groupBy("column_name", "bucket").agg(F.count(F.lit(1)).alias("count"))
-    total = F.sum("count").over(Window.partitionBy("column_name"))
-    return counts.withColumn("share", F.col("count") / total)
+    # One row per column, so the values of a column need not meet in one task.
+    totals = counts.groupBy("column_name").agg(F.sum("count").alias("_total"))
+    shared = counts.join(F.broadcast(totals), "column_name")
+    return shared.withColumn("share", F.col("count") / F.col("_total")).drop("_total")
 
 
 def score_violations(bronze: DataFrame, columns: tuple[str, ...] = (*FEATURES, "hired")) -> DataFrame:

@@ -92,3 +92,12 @@ def test_score_violations_counts(spark):
     assert got["experience_score"].out_of_range == 2
     assert (got["leadership_score"].null_count, got["leadership_score"].unreadable) == (2, 1)
     assert got["hired"].out_of_range == 1
+
+
+def test_value_distribution_keeps_the_values_of_a_column_apart(spark, capsys):
+    df = spark.createDataFrame([(str(i % 4), i) for i in range(10)] + [(None, None)], "kind string, points int")
+    shares = Q.value_distribution(df, ("kind",), ("points",))
+    got = {(r.column_name, r.bucket): (r["count"], r.share) for r in shares.collect()}
+    assert got["kind", "0"] == (3, 3 / 11) and got["kind", None] == (1, 1 / 11) and len(got) == 7
+    shares.explain()
+    assert "Window" not in capsys.readouterr().out
