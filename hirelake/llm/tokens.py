@@ -21,7 +21,7 @@ MEMORY = 1_500_000
 
 # A single space between two other characters: the byte-level tokenizer always
 # begins a new piece there, the space included.
-_BETWEEN = re.compile(r"(?<=[^\s\u180e]) (?=[^\s\u180e])")
+BETWEEN = re.compile(r"(?<=[^\s\u180e]) (?=[^\s\u180e])")
 
 _STOPS = (".", ",")
 
@@ -119,7 +119,7 @@ def word_level_ids(texts: Iterable[str | None], path: str) -> list[bytes]:
 def byte_level_counts(texts: Iterable[str | None], path: str) -> list[int]:
     """Number of tokens of each text, for byte-level tokenizers that attach a
     space to the word after it, such as byte_bpe_50k.json."""
-    split = [_BETWEEN.split(x or "") for x in texts]
+    split = [BETWEEN.split(x or "") for x in texts]
     # All chunks but the first had a space before them.
     chunks = [[words[0], *map(" ".__add__, words[1:])] for words in split]
     return list(map(sum, _count_memory(path).recall(chunks)))
