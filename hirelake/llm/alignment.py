@@ -6,28 +6,29 @@ their bytes: where tokens of both end, a group ends, and two tokens are linked
 where they share a byte.
 
 No token of either tokenizer reaches over a single space between two other
-characters, except as its first byte. Texts are therefore aligned word by word,
+characters, except as its first byte. Texts are therefore encoded word by word,
 and a worker remembers the words it has seen.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm.tokens import BETWEEN
+from hirelake.llm.tokens import Memory, load_tokenizer, marked_space, packed_ids, spaced_chunks
 from hirelake.llm.words import small_batches
 from hirelake.session import written
 from hirelake.sources.inputs import read_input
 
-# Words that a worker remembers; beyond that it starts afresh.
-MEMORY = 300_000
+# Words that a worker remembers for each tokenizer; beyond that it starts afresh.
+MEMORY = 500_000
 
 # Most id pairs whose counts every worker gets, the most frequent ones: 17 bytes
 # each. The others are joined.
@@ -57,22 +58,42 @@ def piece_bytes(piece: str) -> bytes:
     return piece.replace("▁", " ").encode()
 
 
-def align_ids(a: list[int], b: list[int], a_size: list[int], b_size: list[int]) -> tuple[int, str, list[int]]:
-    """Number of groups, the groups as text, and every linked pair as one
-    number, for two lists of ids that cover the same bytes."""
-    groups, pairs, i, j, left, right = [], [], 0, 0, 0, 0
-    from_a = from_b = 0
-    while i < len(a):
-        pairs.append(a[i] << _HALF | b[j])
-        a_end, b_end = left + a_size[a[i]], right + b_size[b[j]]
-        if a_end <= b_end:
-            left, i = a_end, i + 1
-        if b_end <= a_end:
-            right, j = b_end, j + 1
-        if a_end == b_end:
-            groups.append(",".join(map(str, a[from_a:i])) + "|" + ",".join(map(str, b[from_b:j])))
-            from_a, from_b = i, j
-    return len(groups), ";".join(groups), pairs
+class _Pieces(Memory):
+    """Ids of chunks by a SentencePiece model. A chunk without a space in front
+    is the end of a word; only stops come like that."""
+
+    before_stop = staticmethod(str.isalpha)
+
+    def _encode(self, chunks: list[str]) -> None:
+        model = _pieces(self._path)
+        ends = [c for c in chunks if not c.startswith(" ")]
+        self.update((c, self._keep([model.piece_to_id(c)])) for c in ends)
+        words = [c for c in chunks if c.startswith(" ")]
+        # The model puts the first space there itself.
+        self.update(zip(words, map(self._keep, model.encode([c[1:] for c in words], num_threads=1)), strict=True))
+
+
+@functools.lru_cache(maxsize=2)
+def _pieces(path: str):
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_file=path)
+
+
+class _Side:
+    """The ids of one tokenizer, and each id's bytes and how it is written
+    inside a group and at the end of its side."""
+
+    def __init__(self, memory: Memory, tokens: list[bytes], last: str):
+        self.memory, self.tokens = memory, tokens
+        self.sizes = np.array(list(map(len, tokens)), dtype=np.int64)
+        self.written = np.array([f"{i}{end}" for end in (",", last) for i in range(len(tokens))], dtype=object)
+
+    def ids(self, chunks: list[list[str]]) -> list[np.ndarray]:
+        return [np.frombuffer(b"".join(found), dtype="<u4").astype(np.int64) for found in self.memory.recall(chunks)]
+
+    def gives_back(self, ids: np.ndarray, data: bytes) -> bool:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist())) == data
 
 
 class Aligner:
@@ -80,56 +101,47 @@ class Aligner:
     before each text, and a SentencePiece model, which adds one itself."""
 
     def __init__(self, byte_level: str, pieces: str):
-        from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self._a = Tokenizer.from_file(byte_level)
-        self._a.no_truncation()
-        self._a.no_padding()
-        # Special tokens written inside a text are plain text.
-        self._a.encode_special_tokens = True
-        self._b = SentencePieceProcessor(model_file=pieces)
-        alphabet, size = byte_alphabet(), self._a.get_vocab_size()
-        self._a_bytes = [bytes(alphabet.get(c, 32) for c in self._a.id_to_token(i) or "") for i in range(size)]
-        self._b_bytes = [piece_bytes(self._b.id_to_piece(i)) for i in range(self._b.get_piece_size())]
-        self._a_size, self._b_size = list(map(len, self._a_bytes)), list(map(len, self._b_bytes))
-        self._known: dict[str, tuple | None] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self._known) + len(words) > MEMORY:
-            self._known.clear()
-        for at in range(0, len(words), 10_000):
-            part = words[at : at + 10_000]
-            a_ids = [e.ids for e in self._a.encode_batch_fast([" " + w for w in part], add_special_tokens=False)]
-            for word, a, b in zip(part, a_ids, self._b.encode(part, num_threads=1), strict=True):
-                self._known[word] = self._entry(b" " + word.encode(), a, b)
-
-    def _entry(self, data: bytes, a: list[int], b: list[int]) -> tuple | None:
-        """None where the tokens do not give the text back."""
-        if b"".join(map(self._a_bytes.__getitem__, a)) != data or b"".join(map(self._b_bytes.__getitem__, b)) != data:
-            return None
-        n_groups, groups, pairs = align_ids(a, b, self._a_size, self._b_size)
-        return len(a), len(b), n_groups, groups, np.array(pairs, dtype=np.int64).tobytes()
-
-    def align(self, texts: Iterable[str]) -> Iterator[tuple]:
+        tokenizer, model, alphabet = load_tokenizer(byte_level, plain=True), _pieces(pieces), byte_alphabet()
+        tokens = [bytes(alphabet[c] for c in tokenizer.id_to_token(i)) for i in range(tokenizer.get_vocab_size())]
+        self._a = _Side(Memory(byte_level, packed_ids, marked_space, plain=True, size=MEMORY), tokens, "|")
+        tokens = [piece_bytes(model.id_to_piece(i)) for i in range(model.get_piece_size())]
+        self._b = _Side(_Pieces(pieces, packed_ids, size=MEMORY), tokens, ";")
+
+    def align(self, texts: list[str]) -> Iterator[tuple[int, int, int, str, np.ndarray]]:
         """For each text: tokens of both, groups, the groups as text, and all
-        links. A text that its tokens do not give back has none."""
-        for text in texts:
-            words = BETWEEN.split(text)
-            entries = list(map(self._known.get, words))
-            if None in entries:
-                self._learn([w for w in dict.fromkeys(words) if w not in self._known])
-                entries = [self._known[w] if w in self._known else self._relearnt(w) for w in words]
-            if text and None not in entries:
-                n_a, n_b, n_groups, groups, pairs = zip(*entries, strict=True)
-                yield sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), np.frombuffer(b"".join(pairs), dtype=np.int64)
+        links, a pair of ids as one number. Texts that their tokens do not give
+        back have none."""
+        chunks = [spaced_chunks(" " + x) for x in texts]
+        for text, a, b in zip(texts, self._a.ids(chunks), self._b.ids(chunks), strict=True):
+            data = (" " + text).encode()
+            if text and self._a.gives_back(a, data) and self._b.gives_back(b, data):
+                yield len(a), len(b), *self._aligned(a, b, len(data))
             else:
                 yield 0, 0, 0, "", np.empty(0, dtype=np.int64)
 
-    def _relearnt(self, word: str) -> tuple | None:
-        """The entry of a word that was forgotten to make room."""
-        self._learn([word])
-        return self._known[word]
+    def _aligned(self, a: np.ndarray, b: np.ndarray, size: int) -> tuple[int, str, np.ndarray]:
+        a_ends, b_ends = np.cumsum(self._a.sizes[a]), np.cumsum(self._b.sizes[b])
+        ends = np.zeros((3, size + 1), dtype=np.int64)
+        ends[0, a_ends] = ends[1, b_ends] = 1
+        ends[2] = ends[0] & ends[1]
+        # At every byte: how many tokens of both and groups ended before it.
+        a_done, b_done, done = np.cumsum(ends, axis=1) - ends
+        either = np.flatnonzero(ends[0] | ends[1])
+        links = a[a_done[either]] << _HALF | b[b_done[either]]
+
+        groups = np.flatnonzero(ends[2])
+        # A group's first ids come after the second ones of all groups before it.
+        a_before, b_before = a_done[groups] + 1, np.concatenate([[0], b_done[groups] + 1])
+        written = np.empty(len(a) + len(b), dtype=object)
+        written[np.arange(len(a)) + b_before[done[a_ends]]] = self._a.written[a + len(self._a.tokens) * ends[2, a_ends]]
+        written[np.arange(len(b)) + a_before[done[b_ends]]] = self._b.written[b + len(self._b.tokens) * ends[2, b_ends]]
+        return len(groups), "".join(written.tolist())[:-1], links
+
+
+@functools.lru_cache(maxsize=1)
+def _aligner(byte_level: str, pieces: str) -> Aligner:
+    """A worker keeps its aligner, with all words seen, from task to task."""
+    return Aligner(byte_level, pieces)
 
 
 def _totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -218,7 +230,7 @@ def align_documents(docs: DataFrame, byte_level: str, pieces: str, digests: bool
     small_batches(docs.sparkSession)
 
     def aligned_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        aligner = Aligner(byte_level, pieces)
+        aligner = _aligner(byte_level, pieces)
         for batch in batches:
             rows = []
             for content, copies, found in zip(batch["content"], batch["copies"], aligner.align(batch["text"]), strict=True):

@@ -21,35 +21,43 @@ MEMORY = 1_500_000
 
 # A single space between two other characters: the byte-level tokenizer always
 # begins a new piece there, the space included.
-BETWEEN = re.compile(r"(?<=[^\s\u180e]) (?=[^\s\u180e])")
+_BETWEEN = re.compile(r"(?<=[^\s\u180e]) (?=[^\s\u180e])")
 
 _STOPS = (".", ",")
 
 
-@functools.lru_cache(maxsize=2)
-def load_tokenizer(path: str):
-    """The tokenizer of a .json file, without truncation or padding."""
+@functools.lru_cache(maxsize=4)
+def load_tokenizer(path: str, plain: bool = False):
+    """The tokenizer of a .json file, without truncation or padding. plain:
+    special tokens written inside a text are ordinary text."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.encode_special_tokens = plain
     return tokenizer
 
 
-class _Memory(dict):
+class Memory(dict):
     """What `keep` makes of each chunk's ids, by chunk. What it makes of two
     lists of ids must add up to what it makes of both together.
 
     letters: turns a chunk of ASCII letters into the form in which the
     tokenizer's model gets it. Nothing else happens to such chunks, so they
     go to the model directly, in half the time.
+    plain: as for load_tokenizer. size: how many chunks it remembers.
     """
 
-    def __init__(self, path: str, keep: Callable[[list[int]], object], letters: Callable[[str], str]):
+    # Characters after which a stop always begins a new piece.
+    before_stop = staticmethod(str.isalnum)
+
+    def __init__(
+        self, path: str, keep: Callable[[list[int]], object], letters: Callable[[str], str] = str, plain: bool = False, size: int = MEMORY
+    ):
         super().__init__()
-        self._path, self._keep, self._letters = path, keep, letters
+        self._path, self._keep, self._letters, self._plain, self._size = path, keep, letters, plain, size
 
     def recall(self, texts: list[list[str]]) -> list[list]:
         """The entries of each text's chunks, in order; new ones are encoded."""
@@ -67,15 +75,15 @@ class _Memory(dict):
         A full stop or comma after a letter or digit always begins a new piece,
         so such a chunk is put together from the entries of both parts.
         """
-        parts = {c: c[:-1] if c[-1:] in _STOPS and c[-2:-1].isalnum() else c for c in chunks}
-        if len(self) + len(parts) > MEMORY:
+        parts = {c: c[:-1] if c[-1:] in _STOPS and self.before_stop(c[-2:-1]) else c for c in chunks}
+        if len(self) + len(parts) > self._size:
             self.clear()
         # set.difference would go through the whole memory each time.
         self._encode([c for c in set(parts.values()).union(_STOPS) if c not in self])
         return {c: self[base] if base == c else self[base] + self[c[-1]] for c, base in parts.items()}
 
     def _encode(self, chunks: list[str]) -> None:
-        tokenizer = load_tokenizer(self._path)
+        tokenizer = load_tokenizer(self._path, self._plain)
         model, others = tokenizer.model, []
         for chunk in chunks:
             word = chunk.removeprefix(" ")
@@ -89,15 +97,23 @@ class _Memory(dict):
             self.update((c, self._keep(e.ids)) for c, e in zip(part, found, strict=True))
 
 
+def packed_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def marked_space(chunk: str) -> str:
+    """A chunk in the byte-level alphabet, which writes a space as a G with a dot."""
+    return chunk.replace(" ", "\u0120")
+
+
 @functools.lru_cache(maxsize=2)
-def _id_memory(path: str) -> _Memory:
-    return _Memory(path, lambda ids: struct.pack(f"<{len(ids)}I", *ids), str.lower)
+def _id_memory(path: str) -> Memory:
+    return Memory(path, packed_ids, str.lower)
 
 
 @functools.lru_cache(maxsize=2)
-def _count_memory(path: str) -> _Memory:
-    # The byte-level alphabet writes a space as a G with a dot.
-    return _Memory(path, len, lambda chunk: chunk.replace(" ", "\u0120"))
+def _count_memory(path: str) -> Memory:
+    return Memory(path, len, marked_space)
 
 
 def _plain(text: str) -> str:
@@ -116,10 +132,13 @@ def word_level_ids(texts: Iterable[str | None], path: str) -> list[bytes]:
     return list(map(b"".join, _id_memory(path).recall(split)))
 
 
+def spaced_chunks(text: str) -> list[str]:
+    """The text, cut before every single space between two other characters."""
+    first, *words = _BETWEEN.split(text)
+    return [first, *map(" ".__add__, words)]
+
+
 def byte_level_counts(texts: Iterable[str | None], path: str) -> list[int]:
     """Number of tokens of each text, for byte-level tokenizers that attach a
     space to the word after it, such as byte_bpe_50k.json."""
-    split = [BETWEEN.split(x or "") for x in texts]
-    # All chunks but the first had a space before them.
-    chunks = [[words[0], *map(" ".__add__, words[1:])] for words in split]
-    return list(map(sum, _count_memory(path).recall(chunks)))
+    return list(map(sum, _count_memory(path).recall([spaced_chunks(x or "") for x in texts])))
