@@ -1,11 +1,10 @@
 """Prediction monitoring over the inference log.
 
-The log's JSON payloads are parsed once each with from_json into typed
-structs (no repeated path lookups). Daily and weekly windows are computed
-in one pass: every row is expanded into its two (granularity, window_start)
-keys before a single aggregation. Drift statistics compare windows with
-the baseline through per-value and per-bin counts, so their cost follows
-the number of distinct values, never the number of rows in a window.
+The log's JSON payloads are parsed with from_json into typed structs (no
+repeated path lookups). Each day is summed up once, as counts per model,
+prediction, feature and value. Such counts add up: day and week windows,
+their profiles and their drift from the baseline all come from them, so their
+cost follows the number of distinct values, never the number of log rows.
 """
 
 from __future__ import annotations
@@ -40,6 +39,11 @@ def _integral(s: Column) -> Column:
     return F.when(d == F.floor(d), d.try_cast("int"))
 
 
+def _from_valid_json(payload: str, schema: T.StructType) -> Column:
+    """from_json alone also takes an object that other text follows."""
+    return F.when(F.try_parse_json(F.col(payload)).isNotNull(), F.from_json(F.col(payload), schema))
+
+
 def event_time(log: DataFrame) -> Column:
     """When a call was made, from the first of these columns that the log has:
     epoch milliseconds, or a date (midnight UTC). Without any, the run time."""
@@ -59,8 +63,8 @@ def flatten_inferences(log: DataFrame, default_model: str = DEFAULT_MODEL_ID, al
     """
     model = F.coalesce("model_id", F.lit(default_model)) if "model_id" in log.columns else F.lit(default_model)
     ok = log.filter(F.col("status_code") == 200)
-    req = F.from_json(F.col("request"), REQUEST_SCHEMA).getField("dataframe_records")
-    resp = F.from_json(F.col("response"), RESPONSE_SCHEMA).getField("predictions")
+    req = _from_valid_json("request", REQUEST_SCHEMA).getField("dataframe_records")
+    resp = _from_valid_json("response", RESPONSE_SCHEMA).getField("predictions")
     parsed = ok.select(
         "request_id",
         "candidate_id",
@@ -144,68 +148,59 @@ def with_windows(df: DataFrame, ts: str = "timestamp") -> DataFrame:
     return df.select("*", F.inline(keys))
 
 
-def window_profile(inferences: DataFrame) -> DataFrame:
+def day_counts(inferences: DataFrame) -> DataFrame:
+    """(timestamp, model_id, prediction, feature, value, n): the rows of each
+    day, model and prediction by the value of every feature, NULL included.
+    timestamp is the day's start. Counts of the same keys may be added up."""
+    cells = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in FEATURES])
+    day = window_start(F.col("timestamp"), "day").alias("timestamp")
+    keys = ["timestamp", "model_id", "prediction", "feature", "value"]
+    return inferences.select(day, "model_id", "prediction", F.inline(cells)).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
+
+def window_profile(counts: DataFrame) -> DataFrame:
     """Per granularity, window, model, slice ('all', '0', '1') and feature:
-    rows, NULLs, mean, min, max and out-of-range values."""
-    w = with_windows(inferences)
+    rows, NULLs, mean, min, max and out-of-range values, from day counts."""
     slices = F.filter(
         F.array(F.lit("all"), F.col("prediction").cast("string")), lambda s: s.isNotNull() & s.isin("all", "0", "1")
     )
-    sliced = w.select("granularity", "window_start", "model_id", F.explode(slices).alias("slice"), *FEATURES)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for f in FEATURES:
-        x = F.col(f)
-        aggs += [
-            F.count_if(x.isNull()).alias(f"{f}__nulls"),
-            F.avg(x).alias(f"{f}__mean"),
-            F.min(x).alias(f"{f}__min"),
-            F.max(x).alias(f"{f}__max"),
-            F.count_if((x < 0) | (x > 100)).alias(f"{f}__oor"),
-        ]
-    wide = sliced.groupBy("granularity", "window_start", "model_id", "slice").agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(f).alias("feature"),
-            F.col("_rows").alias("rows"),
-            F.col(f"{f}__nulls").alias("null_count"),
-            F.col(f"{f}__mean").alias("mean"),
-            F.col(f"{f}__min").alias("min"),
-            F.col(f"{f}__max").alias("max"),
-            F.col(f"{f}__oor").alias("out_of_range"),
-        )
-        for f in FEATURES
-    ]
-    return wide.select("granularity", "window_start", "model_id", "slice", F.inline(F.array(*entries)))
-
-
-def _long_features(df: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys..., feature, value) for every non-NULL feature value."""
-    cells = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in FEATURES])
-    return df.select(*keys, F.inline(cells)).filter(F.col("value").isNotNull())
+    sliced = with_windows(counts).withColumn("slice", F.explode(slices))
+    x, n = F.col("value"), F.col("n")
+
+    def rows(where: Column) -> Column:
+        return F.sum(F.when(where, n).otherwise(0))
+
+    return sliced.groupBy("granularity", "window_start", "model_id", "slice", "feature").agg(
+        F.sum("n").alias("rows"),
+        rows(x.isNull()).alias("null_count"),
+        (F.sum(x * n) / F.sum(F.when(x.isNotNull(), n))).alias("mean"),
+        F.min(x).alias("min"),
+        F.max(x).alias("max"),
+        rows((x < 0) | (x > 100)).alias("out_of_range"),
+    )
 
 
 PSI_FLOOR = 1e-6
 N_BINS = 12
 
 
-def feature_drift(inferences: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Per granularity, window, model and feature: n, mean difference from
-    the baseline, PSI over 12 fixed bins (shares floored at 1e-6) and the
-    two-sample Kolmogorov-Smirnov statistic."""
-    gkeys = ["granularity", "window_start", "model_id"]
-    keys = gkeys + ["feature"]
-    w = _long_features(with_windows(inferences), gkeys)
-    b = _long_features(baseline, [])
+def feature_drift(counts: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Per granularity, window, model and feature, from day counts: n, mean
+    difference from the baseline, PSI over 12 fixed bins (shares floored at
+    1e-6) and the two-sample Kolmogorov-Smirnov statistic. Features that the
+    baseline lacks have NULL for all but n."""
+    keys = ["granularity", "window_start", "model_id", "feature"]
+    valued = F.col("value").isNotNull()
 
     # Per-value counts: windows, and the baseline.
-    wv = w.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_wc"))
-    bv = b.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_bc"))
+    wv = with_windows(counts.filter(valued)).groupBy(*keys, "value").agg(F.sum("n").alias("_wc"))
+    bv = day_counts(baseline).filter(valued).groupBy("feature", "value").agg(F.sum("n").alias("_bc"))
     wn = wv.groupBy(*keys).agg(F.sum("_wc").alias("n"), (F.sum(F.col("value") * F.col("_wc")) / F.sum("_wc")).alias("_wmean"))
     bn = bv.groupBy("feature").agg(F.sum("_bc").alias("_nb"), (F.sum(F.col("value") * F.col("_bc")) / F.sum("_bc")).alias("_bmean"))
-    groups = wn.join(F.broadcast(bn), "feature")
+    groups = wn.join(F.broadcast(bn), "feature", "left")
 
     # KS: merge window and baseline value counts per group, cumulate both.
-    bv_rep = groups.select(*keys).join(F.broadcast(bv), "feature")
+    bv_rep = groups.select(*keys).join(bv, "feature")
     merged = wv.join(bv_rep, [*keys, "value"], "full_outer").na.fill(0, ["_wc", "_bc"])
     ks = (
         running_total(merged, keys, "value", {"_cw": "_wc", "_cb": "_bc"})
@@ -221,7 +216,7 @@ def feature_drift(inferences: DataFrame, baseline: DataFrame) -> DataFrame:
     binned = grid.join(wb, [*keys, "bin"], "left").join(F.broadcast(bb), ["feature", "bin"], "left").na.fill(0, ["_wc", "_bc"])
     p = F.greatest(F.col("_wc") / F.col("n"), F.lit(PSI_FLOOR))
     q = F.greatest(F.col("_bc") / F.col("_nb"), F.lit(PSI_FLOOR))
-    psi = binned.groupBy(*keys).agg(F.sum((p - q) * F.log(p / q)).alias("psi"))
+    psi = binned.groupBy(*keys).agg(F.sum(F.when(F.col("_nb") > 0, (p - q) * F.log(p / q))).alias("psi"))
 
     return (
         groups.join(psi, keys)
@@ -230,13 +225,17 @@ def feature_drift(inferences: DataFrame, baseline: DataFrame) -> DataFrame:
     )
 
 
-def prediction_drift(inferences: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Positive rate per window and model against the immediately preceding
-    window and the baseline, with Pearson's chi-square on the 2x2 table."""
+def prediction_drift(counts: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Positive rate per window and model, from day counts, against the
+    immediately preceding window and the baseline, with Pearson's chi-square
+    on the 2x2 table."""
     gkeys = ["granularity", "window_start", "model_id"]
-    w = with_windows(inferences.filter(F.col("prediction").isNotNull()))
+    # Every row counts once for each feature.
+    w = with_windows(counts.filter(F.col("prediction").isNotNull() & (F.col("feature") == FEATURES[0])))
     rates = w.groupBy(*gkeys).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == 1).alias("_pos"), F.avg("prediction").alias("positive_rate")
+        F.sum("n").alias("n"),
+        F.sum(F.when(F.col("prediction") == 1, F.col("n")).otherwise(0)).alias("_pos"),
+        (F.sum(F.col("prediction") * F.col("n")) / F.sum("n")).alias("positive_rate"),
     )
     base = baseline.filter(F.col("prediction").isNotNull()).agg(
         F.count(F.lit(1)).alias("_bn"), F.count_if(F.col("prediction") == 1).alias("_bpos")

@@ -11,10 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import word_tokens
+from hirelake.session import written
 
 # Sizes of one block of work: its scores take about 160 MB.
 ROWS_PER_BLOCK = 20_000
@@ -34,24 +35,45 @@ def hashed_word_counts(df: DataFrame, text_col: str, dim: int = 256) -> DataFram
     return df.withColumn("embedding", counted(F.coalesce(codes, F.array().cast("array<long>"))))
 
 
+def nonzero(embedding: str) -> Column:
+    return F.exists(embedding, lambda x: x != 0)
+
+
 def search_vectors(queries: DataFrame, index: DataFrame, k: int = 3) -> DataFrame:
     """The k stored vectors of highest cosine for each query, exactly.
 
-    queries: (query_id, embedding); index: (candidate_id, embedding). Both
-    are dealt into blocks of bounded size; each task scores one block of
-    queries against one block of rows and passes on k rows a query. Vectors
+    queries: (query_id, embedding); index: (candidate_id, embedding). Vectors
     of zeros neither search nor are found. Ties go to the lower id.
     """
-    nonzero = F.exists("embedding", lambda x: x != 0)
-    queries, index = queries.filter(nonzero), index.filter(nonzero)
-    n_rows = index.count() // ROWS_PER_BLOCK + 1
-    n_queries = queries.count() // QUERIES_PER_BLOCK + 1
+    whole = F.lit(0).alias("list")
+    return search_lists(
+        queries.filter(nonzero("embedding")).select("query_id", "embedding", whole),
+        index.filter(nonzero("embedding")).select("candidate_id", "embedding", whole),
+        k,
+    )
+
+
+def search_lists(queries: DataFrame, index: DataFrame, k: int) -> DataFrame:
+    """The k vectors of highest cosine for each query among those of its lists.
+
+    queries: (query_id, embedding, list), a row for each list that a query
+    searches; index: (candidate_id, embedding, list). Lists and their queries
+    are dealt into blocks of bounded size; each task scores one block of
+    queries against one block of rows and passes on k rows a query.
+    """
+
+    def blocks(df: DataFrame, size: int, name: str) -> DataFrame:
+        return df.groupBy("list").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
+
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
-    def every(blocks: int):
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    def dealt(key: str, blocks: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.col(blocks)).cast("int")
 
-    q = queries.select("query_id", "embedding", F.pmod(F.xxhash64("query_id"), F.lit(n_queries)).cast("int").alias("_q"), every(n_rows).alias("_r"))
-    r = index.select("candidate_id", "embedding", F.pmod(F.xxhash64("candidate_id"), F.lit(n_rows)).cast("int").alias("_r"), every(n_queries).alias("_q"))
+    counts = written(blocks(index, ROWS_PER_BLOCK, "_rows").join(blocks(queries, QUERIES_PER_BLOCK, "_queries"), "list"), "blocks")
+    q = queries.join(counts, "list").select("query_id", "embedding", "list", dealt("query_id", "_queries").alias("_q"), every("_rows").alias("_r"))
+    r = index.join(counts, "list").select("candidate_id", "embedding", "list", dealt("candidate_id", "_rows").alias("_r"), every("_queries").alias("_q"))
 
     def best(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -68,7 +90,7 @@ def search_vectors(queries: DataFrame, index: DataFrame, k: int = 3) -> DataFram
                 found += [(query_id, ids[i], float(s[i])) for i in near]
         return pd.DataFrame(found, columns=["query_id", "candidate_id", "score"])
 
-    near = q.groupBy("_q", "_r").cogroup(r.groupBy("_q", "_r")).applyInPandas(
+    near = q.groupBy("list", "_q", "_r").cogroup(r.groupBy("list", "_q", "_r")).applyInPandas(
         best, "query_id long, candidate_id string, score double"
     )
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "candidate_id")

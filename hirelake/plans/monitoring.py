@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators import monitoring as M
@@ -13,6 +15,7 @@ from hirelake.sources.inputs import read_input
 from hirelake.sources.sinks import qualified
 from hirelake.sources.tables import overwrite_table, table_exists
 
+_DAY_MS = 86_400_000
 INFERENCE_VIEW = "inference_view"
 BASELINE_VIEW = "baseline_view"
 
@@ -21,6 +24,10 @@ def _log(spark, base_dir):
     return read_input(spark, base_dir, "inference_log")
 
 
+def _day_counts(log: DataFrame) -> DataFrame:
+    return M.day_counts(M.flatten_inferences(log))
+
+
 def build_inference_view(spark: SparkSession, base_dir: str, view: str = INFERENCE_VIEW) -> DataFrame:
     """Publish the flattened inference rows as a view over the log."""
     M.flatten_inferences(_log(spark, base_dir)).createOrReplaceTempView(view)
@@ -38,11 +45,11 @@ def attach_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def window_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.window_profile(M.flatten_inferences(_log(spark, base_dir)))
+    return M.window_profile(_day_counts(_log(spark, base_dir)))
 
 
 def prediction_drift(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.prediction_drift(M.flatten_inferences(_log(spark, base_dir)), M.baseline_view(candidates_from(spark, base_dir)))
+    return M.prediction_drift(_day_counts(_log(spark, base_dir)), M.baseline_view(candidates_from(spark, base_dir)))
 
 
 def model_quality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,16 +61,21 @@ MONITOR_TABLES = {
     "prediction_drift": "monitor_prediction_drift",
     "feature_drift": "monitor_feature_drift",
 }
+DAYS_TABLE = "monitor_day_counts"
 MARKS_TABLE = "monitor_log_marks"
 BASELINE_TABLE = "monitor_baseline_fingerprint"
 WINDOW_KEYS = ["granularity", "window_start", "model_id"]
 
 
-def _monitor_outputs(inf: DataFrame, base: DataFrame) -> dict[str, DataFrame]:
+# More stretches of days than this are read as one.
+MOST_STRETCHES = 100
+
+
+def _monitor_outputs(counts: DataFrame, base: DataFrame) -> dict[str, DataFrame]:
     return {
-        "window_profile": M.window_profile(inf),
-        "prediction_drift": M.prediction_drift(inf, base),
-        "feature_drift": M.feature_drift(inf, base),
+        "window_profile": M.window_profile(counts),
+        "prediction_drift": M.prediction_drift(counts, base),
+        "feature_drift": M.feature_drift(counts, base),
     }
 
 
@@ -75,14 +87,35 @@ def _fingerprint(df: DataFrame) -> DataFrame:
 
 
 def _log_marks(log: DataFrame) -> DataFrame:
-    """Number and hash of the log's rows per day and model. Payloads are
-    hashed, not parsed; a repeated, changed or removed row changes its mark."""
-    day = F.date_trunc("day", F.timestamp_millis("timestamp_ms")).alias("timestamp")
+    """Number and hash of the log's rows per day and model.
+
+    A call's payloads never change once it is logged, so they are not read: a
+    row is known by its id, time, status and model. One that is repeated or
+    removed, or gets another of these, changes the mark of its day.
+    """
+    day = M.window_start(F.timestamp_millis("timestamp_ms"), "day").alias("timestamp")
     model = F.coalesce("model_id", F.lit(DEFAULT_MODEL_ID)).alias("model_id")
-    rows = log.select(day, model, (F.xxhash64(*log.columns) % 1_000_000_007).alias("_hash"))
+    known_by = F.xxhash64("request_id", "timestamp_ms", "status_code", "model_id")
+    rows = log.select(day, model, (known_by % 1_000_000_007).alias("_hash"))
     return rows.groupBy("timestamp", "model_id").agg(F.count("*").alias("rows"), F.sum("_hash").alias("hash"))
 
 
+def rows_of_days(log: DataFrame, days: list[int]) -> DataFrame:
+    """The log's rows of the given days, counted from 1970. The stretches that
+    they form are ranges of time, by which a scan skips the rest of the log."""
+    day = F.floor(F.col("timestamp_ms") / _DAY_MS)
+    stretches: list[list[int]] = []
+    for d in sorted(days):
+        if stretches and d == stretches[-1][1] + 1:
+            stretches[-1][1] = d
+        else:
+            stretches.append([d, d])
+    if len(stretches) > MOST_STRETCHES:
+        return log.filter(F.col("timestamp_ms").between(min(days) * _DAY_MS, (max(days) + 1) * _DAY_MS - 1) & day.isin(days))
+    ranges = [F.col("timestamp_ms").between(a * _DAY_MS, (b + 1) * _DAY_MS - 1) for a, b in stretches]
+    return log.filter(reduce(Column.__or__, ranges, F.lit(False)))
+
+
 def _shifted(windows: DataFrame, times: int) -> DataFrame:
     """The windows that many steps later."""
     step = F.when(F.col("granularity") == "day", F.expr(M.GRAIN_STEP["day"])).otherwise(F.expr(M.GRAIN_STEP["week"]))
@@ -90,17 +123,23 @@ def _shifted(windows: DataFrame, times: int) -> DataFrame:
 
 
 def _refresh_windows(spark: SparkSession, log: DataFrame, base: DataFrame, changed: DataFrame, names: dict[str, str], database: str | None) -> None:
-    """Recompute the windows that hold a changed day, and for the prediction
-    drift also those after them, whose previous window changed."""
+    """Count the changed days anew and recompute the windows that hold one,
+    and for the prediction drift also those after them, whose previous window
+    changed. The log is read for the changed days only."""
+    days = written(changed.select("timestamp").distinct(), "days")
+    # At most one number for each day that the log covers.
+    numbers = [r[0] for r in days.select(F.floor(F.unix_millis("timestamp") / _DAY_MS)).collect()]
+    kept = spark.table(qualified(DAYS_TABLE, database)).join(days, "timestamp", "left_anti")
+    overwrite_table(kept.unionByName(_day_counts(rows_of_days(log, numbers))), DAYS_TABLE, database)
+
     touched = written(M.with_windows(changed.select("timestamp", "model_id").distinct()).select(*WINDOW_KEYS).distinct(), "touched")
     following = touched.union(_shifted(touched, 1)).distinct()
     needed = written(following.union(_shifted(following, -1)).distinct(), "needed")
-    # Read only the time span of the needed windows, a week at most each.
-    last = F.max("window_start") + F.expr("INTERVAL 7 DAYS")
-    first, last = needed.agg(F.unix_millis(F.min("window_start")), F.unix_millis(last)).first()
-    recent = log.filter(F.col("timestamp_ms").between(first, last))
-    inf = written(M.flatten_inferences(recent), "inferences")
-    for k, df in _monitor_outputs(inf, base).items():
+    # Every needed day lies in a needed week.
+    weeks = needed.filter("granularity = 'week'").select(F.col("window_start").alias("_week")).distinct()
+    counts = spark.table(qualified(DAYS_TABLE, database))
+    counts = written(counts.join(weeks, M.window_start(F.col("timestamp"), "week") == F.col("_week"), "left_semi"), "day_counts")
+    for k, df in _monitor_outputs(counts, base).items():
         keys = following if k == "prediction_drift" else touched
         fresh = df.join(keys, WINDOW_KEYS, "left_semi")
         kept = spark.table(names[k]).join(keys, WINDOW_KEYS, "left_anti")
@@ -112,31 +151,32 @@ def refresh_monitor(
 ) -> DataFrame:
     """Refresh the monitor for a log and return the feature drift table.
 
-    Publishes the inference and baseline views, and keeps three tables:
-    window profiles, prediction drift and feature drift. A refresh compares
-    the log's rows per day and model with those of the last one, and
-    replaces only the windows around days that differ, whether rows came,
-    came again or went. A changed baseline, or full=True, recomputes
-    everything. The result equals a full run on the same log.
+    Publishes the inference and baseline views, and keeps the counts of each
+    day and three tables made from them: window profiles, prediction drift and
+    feature drift. A refresh compares the log's rows per day and model with
+    those of the last one, and replaces only the windows around days that
+    differ, whether rows came, came again or went. A changed baseline makes
+    all windows new from the stored counts, full=True from the log. The result
+    equals a full run on the same log.
     """
     M.flatten_inferences(log).createOrReplaceTempView(INFERENCE_VIEW)
     base = M.baseline_view(candidates)
     base.createOrReplaceTempView(BASELINE_VIEW)
     names = {k: qualified(v, database) for k, v in MONITOR_TABLES.items()}
-    have_state = all(table_exists(spark, t, database) for t in [*MONITOR_TABLES.values(), MARKS_TABLE, BASELINE_TABLE])
+    have_state = all(table_exists(spark, t, database) for t in [*MONITOR_TABLES.values(), DAYS_TABLE, MARKS_TABLE, BASELINE_TABLE])
     # The baseline's identity is its rows without the load time.
     fp_now = _fingerprint(base.drop("timestamp"))
     marks = written(_log_marks(log), "marks")
-    if full or not have_state or not fp_now.exceptAll(spark.table(qualified(BASELINE_TABLE, database))).isEmpty():
-        inf = written(M.flatten_inferences(log), "inferences")
-        for k, df in _monitor_outputs(inf, base).items():
-            overwrite_table(df, MONITOR_TABLES[k], database)
+    if full or not have_state:
+        overwrite_table(_day_counts(log), DAYS_TABLE, database)
     else:
         before = spark.table(qualified(MARKS_TABLE, database))
         changed = written(marks.exceptAll(before).union(before.exceptAll(marks)), "changed")
-        if changed.isEmpty():
-            return spark.table(names["feature_drift"])
-        _refresh_windows(spark, log, base, changed, names, database)
+        if not changed.isEmpty():
+            _refresh_windows(spark, log, base, changed, names, database)
+    if full or not have_state or not fp_now.exceptAll(spark.table(qualified(BASELINE_TABLE, database))).isEmpty():
+        for k, df in _monitor_outputs(spark.table(qualified(DAYS_TABLE, database)), base).items():
+            overwrite_table(df, MONITOR_TABLES[k], database)
     overwrite_table(marks, MARKS_TABLE, database)
     overwrite_table(fp_now, BASELINE_TABLE, database)
     return spark.table(names["feature_drift"])

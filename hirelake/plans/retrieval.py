@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.masking import count_phone_numbers, mask_phone_numbers
 from hirelake.operators import resumes as R
 from hirelake.operators import retrieval as V
+from hirelake.operators.vector_index import build_vector_index, search_vector_index
 from hirelake.operators.vector_search import hashed_word_counts, search_vectors
 from hirelake.plans.hiring import candidates_from
 from hirelake.session import shared_path
@@ -78,14 +79,23 @@ def sync_resume_index(
 
 
 def search_resume_index(
-    spark: SparkSession, base_dir: str, embed: Callable[[DataFrame, str], DataFrame] = hashed_word_counts, k: int = 3
+    spark: SparkSession,
+    base_dir: str,
+    embed: Callable[[DataFrame, str], DataFrame] = hashed_word_counts,
+    k: int = 3,
+    exact: bool = False,
 ) -> DataFrame:
     """Answer the searches from the stored index, once it is in step with the
-    latest resumes; only the queries are embedded for it."""
+    latest resumes; only the queries are embedded for it.
+
+    A query is compared with the resumes in the lists nearest to it, which hold
+    about 95% of the best ones; with exact, it is compared with all.
+    """
     index = sync_resume_index(spark, base_dir, embed=embed)
     queries = embed(_queries(spark, base_dir).distinct(), "query_text").select("query_id", "embedding")
+    found = search_vectors(queries, index, k) if exact else search_vector_index(queries, build_vector_index(index), k)
     info = resume_table_from(spark, base_dir).select("candidate_id", "first_name", "last_name", "current_title", "resume_text")
-    return search_vectors(queries, index, k).join(info, "candidate_id").select(
+    return found.join(info, "candidate_id").select(
         "query_id", "rank", "candidate_id", "score", "first_name", "last_name", "current_title", "resume_text"
     )
 

@@ -93,7 +93,7 @@ def test_index_search_equals_brute_force(spark):
             v[zlib.crc32(t.lower().encode()) % 256] += 1
         return v / (np.linalg.norm(v) or 1)
 
-    found = retrieval.search_resume_index(spark, data_dir()).toPandas()
+    found = retrieval.search_resume_index(spark, data_dir(), exact=True).toPandas()
     resumes = retrieval.resume_table_from(spark, data_dir()).select("candidate_id", "resume_text").toPandas()
     index = np.stack([vector(t) for t in resumes["resume_text"]])
     queries = {r["query_id"]: vector(r["query_text"]) for r in read_input(spark, data_dir(), "search_queries").collect()}
@@ -102,6 +102,12 @@ def test_index_search_equals_brute_force(spark):
         best = np.sort(index @ queries[query_id])[::-1][:3]
         assert np.allclose(part.sort_values("rank")["score"], best, atol=1e-6)
 
+    last = found.groupby("query_id")["score"].min()
+    near = retrieval.search_resume_index(spark, data_dir()).toPandas()
+    assert not near.duplicated(["query_id", "candidate_id"]).any() and near["rank"].max() <= 3
+    right = near["score"] >= near["query_id"].map(last) - 1e-6
+    assert right.sum() >= 0.9 * len(found)
+
 
 def test_replayed_verdicts_add_up_and_repeat(spark):
     first = ml.replay_log_on_champion(spark, data_dir()).collect()
@@ -117,7 +123,7 @@ def test_increment_equals_the_touched_windows_of_a_full_run(spark):
     cols = [c for c in found.columns if c != "new_values"]
     touched = monitoring.with_windows(monitoring.flatten_inferences(update)).select(*monitor.WINDOW_KEYS).distinct()
     full = monitoring.feature_drift(
-        monitoring.flatten_inferences(log.unionByName(update)), monitoring.baseline_view(hiring.candidates_from(spark, base))
+        monitoring.day_counts(monitoring.flatten_inferences(log.unionByName(update))), monitoring.baseline_view(hiring.candidates_from(spark, base))
     )
     expected = full.join(touched, monitor.WINDOW_KEYS, "left_semi")
     assert rows(found.select(*cols).collect()) == rows(expected.select(*cols).collect())
