@@ -40,8 +40,12 @@ def _integral(s: Column) -> Column:
 
 
 def _from_valid_json(payload: str, schema: T.StructType) -> Column:
-    """from_json alone also takes an object that other text follows."""
-    return F.when(F.try_parse_json(F.col(payload)).isNotNull(), F.from_json(F.col(payload), schema))
+    """The payload's fields, NULL when it is not one valid JSON object. from_json
+    stops at the end of an object and ignores what follows, so the payload is
+    read as the only item of a list."""
+    items = F.from_json(F.concat(F.lit("["), F.col(payload), F.lit("]")), T.ArrayType(schema))
+    # In an array of one, so that the payload is parsed once.
+    return F.get(F.transform(F.array(items), lambda found: F.when(F.size(found) == 1, F.get(found, 0))), 0)
 
 
 def event_time(log: DataFrame) -> Column:

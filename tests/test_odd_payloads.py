@@ -17,9 +17,10 @@ def _log(spark, rows):
 
 def test_text_after_a_payload_makes_it_invalid(spark):
     rows = [(1, "", '{"predictions":[1]} x'), (1, " x", '{"predictions":[1]}'), (1, "", ' {"predictions":[1]} ')]
+    rows += [(1, "", '{"predictions":[1]},{}'), (1, "", '{"predictions":[1]'), (1, "", "[]"), (1, "", ""), (1, "", None)]
     found = monitoring.flatten_inferences(_log(spark, rows)).orderBy("request_id").collect()
-    assert [r["prediction"] for r in found] == [None, 1, 1]
-    assert [r[FEATURES[0]] for r in found] == [50.0, None, 50.0]
+    assert [r["prediction"] for r in found] == [None, 1, 1] + [None] * 5
+    assert [r[FEATURES[0]] for r in found] == [50.0, None] + [50.0] * 6
 
 
 def test_drift_without_a_baseline_still_lists_every_feature(spark):
