@@ -1,18 +1,21 @@
 """Delete passages that repeat earlier text, by winnowing over runs of words.
 
-Every MIN_WORDS words in a row are a window, wherever lines begin or end. The
-smallest hash of the runs of RUN words in it is its mark. Equal windows have
-equal marks, so no repetition can escape.
-
-Only windows whose mark occurs more than once are looked at again. Those with
-equal words are matched to their first occurrence, and the later ones are
-deleted; together they cover a repeated passage word by word, up to where it
-stops being equal. The first occurrence is the one that comes first in the
-order of doc_id and word.
+Every run of RUN words has a hash. Among the runs that begin at PLACES words in
+a row, the one whose first word has the smallest hash is a fingerprint of the
+text. Whatever MIN_WORDS words are repeated, wherever lines begin or end, the
+same run of them is a fingerprint in both places.
+
+Fingerprints that occur more than once are joined to their first occurrence in
+the order of doc_id and word. The later ones are deleted, together with the
+words before and after them, as far as these are the same there. Repetitions shorter
+than RUN words never go. Those between RUN and MIN_WORDS stay where they occur
+twice; where they occur more often, they may go.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +24,11 @@ from hirelake.session import written
 from hirelake.sources.inputs import read_input
 
 MIN_WORDS = 50
-RUN = 10
+RUN = 35
+PLACES = MIN_WORDS - RUN + 1
+
+# The lower bits of a word's number in its text, beside the upper ones of its hash.
+_NUMBER = (1 << 31) - 1
 
 
 def _hashes(text: Column) -> Column:
@@ -29,32 +36,102 @@ def _hashes(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
 
 
-def _positions(n: Column) -> Column:
-    """1 to n; nothing for n below 1."""
-    return F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
-
-
-def _marks(docs: DataFrame) -> DataFrame:
-    """(own, mark, first, last, twice): the mark of the windows that begin at
-    the words first to last; twice tells whether the text repeats a run."""
-    hashed = docs.select("own", _hashes(F.col("text")).alias("words")).filter(F.size("words") >= MIN_WORDS)
-    run = F.transform(_positions(F.size("words") - (RUN - 1)), lambda i: F.xxhash64(F.slice("words", i, RUN)))
-    runs = hashed.select("own", run.alias("runs"))
-    width = MIN_WORDS - RUN + 1
-    least = F.transform(_positions(F.size("runs") - (width - 1)), lambda i: F.array_min(F.slice("runs", i, width)))
-    twice = F.size(F.array_distinct("runs")) < F.size("runs")
-    marked = runs.select("own", twice.alias("twice"), least.alias("marks"))
-    changes = F.filter(_positions(F.size("marks")), lambda i: (i == 1) | (F.get("marks", i - 1) != F.get("marks", i - 2)))
-    changed = marked.select("own", "twice", "marks", changes.alias("changes"))
-    spans = F.transform(
-        "changes",
-        lambda c, i: F.struct(
-            F.get("marks", c - 1).alias("mark"),
-            c.alias("first"),
-            (F.coalesce(F.get("changes", i + 1), F.size("marks") + 1) - 1).alias("last"),
+def _fingerprints(docs: DataFrame) -> DataFrame:
+    """(doc_id, own, mark, at): hash and first word of the chosen runs."""
+    hashed = docs.select("doc_id", "own", _hashes(F.col("text")).alias("words")).filter(F.size("words") >= MIN_WORDS)
+    first = F.slice("words", F.lit(1), F.size("words") - (RUN - 1))
+    # Of equal words the first one is the least.
+    numbered = F.transform(first, lambda w, i: w.bitwiseAND(~_NUMBER).bitwiseOR(i.cast("long")))
+    least, width = hashed.withColumn("least", numbered), 1
+    while width < PLACES:
+        step = min(width, PLACES - width)
+        ahead = F.slice("least", F.lit(step + 1), F.size("least"))
+        least, width = least.withColumn("least", F.zip_with("least", ahead, lambda a, b: F.least(a, b))), width + step
+    chosen = F.transform(F.array_distinct("least"), lambda x: x.bitwiseAND(_NUMBER).cast("int"))
+    run = F.transform("chosen", lambda at: F.struct(F.xxhash64(F.slice("words", at + 1, RUN)).alias("mark"), at.alias("at")))
+    return least.select("doc_id", "own", "words", chosen.alias("chosen")).select("doc_id", "own", F.inline(run))
+
+
+def _repeated(marks: DataFrame) -> DataFrame:
+    """Ranges of words (own, begin, last, clipped, sure) that begin and end with
+    a fingerprint that occurred before, and where these did: (own, at) of the
+    first one's and the last one's origin. Ranges that are not sure go only if
+    they have MIN_WORDS."""
+    often = marks.groupBy("mark").agg(F.count("*").alias("n")).filter("n > 1")
+    hits = written(marks.join(written(often, "repeated_marks"), "mark"), "hits")
+    place = F.struct("doc_id", "own", "at")
+    origins = written(hits.groupBy("mark").agg(F.min(place).alias("origin")), "origins")
+    later = hits.join(origins, "mark").filter(place != F.col("origin"))
+    # Within one document a passage may overlap its first occurrence, which stays.
+    stays = F.when(F.col("own") == F.col("origin.own"), F.col("origin.at") + RUN).otherwise(0)
+    later = later.select(
+        "own",
+        F.greatest("at", stays).alias("begin"),
+        (F.col("at") + RUN - 1).alias("last"),
+        (stays > F.col("at")).alias("clipped"),
+        "n",
+        F.greatest(F.col("at") - stays, F.lit(0)).alias("room"),
+        F.struct("origin.own", "origin.at").alias("origin"),
+    ).filter("begin <= last")
+
+    # Ranges that touch become one.
+    order = Window.partitionBy("own").orderBy("begin", "last")
+    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = later.withColumn("apart", F.coalesce(F.col("begin") > reached + 1, F.lit(True)).cast("int"))
+    joined = apart.withColumn("range", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    ranges = joined.groupBy("own", "range").agg(
+        F.min(F.struct("begin", "clipped", "room", "origin")).alias("start"),
+        F.max(F.struct("last", "origin")).alias("end"),
+        # With a single other occurrence, that one tells how long the passage is.
+        F.max(F.col("clipped") | (F.col("n") > 2)).alias("sure"),
+    )
+    return ranges.select(
+        "own", "sure", "start.begin", "start.clipped", "start.room", F.col("start.origin").alias("first"), "end.last", F.col("end.origin").alias("final")
+    )
+
+
+def _surroundings(texts: DataFrame, ranges: DataFrame) -> DataFrame:
+    """(own, gone): the ranges of each document, with the hashes of the words
+    before their first origin, nearest first, and after their last one."""
+    asked = ranges.select("first.*").union(ranges.select("final.*")).groupBy("own").agg(F.collect_set("at").alias("places"))
+    words = texts.join(written(asked, "asked"), "own").dropDuplicates(["own"]).select("own", "places", _hashes(F.col("text")).alias("words"))
+    around = F.transform(
+        "places",
+        lambda at: F.struct(
+            at.alias("at"),
+            F.reverse(F.slice("words", F.greatest(at - PLACES + 2, F.lit(1)), F.least(at, F.lit(PLACES - 1)))).alias("before"),
+            F.slice("words", at + RUN + 1, PLACES - 1).alias("after"),
         ),
     )
-    return changed.select("own", "twice", F.inline(spans))
+    around = written(words.select("own", F.inline(around)), "surroundings")
+
+    def side(name: str, words: str) -> DataFrame:
+        return around.select(F.struct("own", "at").alias(name), words)
+
+    found = ranges.join(side("first", "before"), "first").join(side("final", "after"), "final")
+    before = F.slice("before", F.lit(1), F.least("room", F.lit(PLACES)))
+    gone = F.struct("begin", "clipped", "last", "sure", before.alias("before"), "after")
+    return found.groupBy("own").agg(F.collect_list(gone).alias("gone"))
+
+
+def _extended(gone: Column, words: Column) -> Column:
+    """The ranges, with the words around them that are the same as around
+    their origins."""
+
+    def same(found: Column, here: Callable[[Column], Column]) -> Column:
+        """How many words of `found`, from the first on, are those here."""
+        differs = F.filter(F.transform(found, lambda w, i: F.when(w.eqNullSafe(here(i)), -1).otherwise(i)), lambda i: i >= 0)
+        return F.coalesce(F.get(differs, 0), F.size(found))
+
+    def extended(r: Column) -> Column:
+        return F.struct(
+            (r.begin - same(r.before, lambda i: F.get(words, r.begin - 1 - i))).alias("begin"),
+            r.clipped.alias("clipped"),
+            (r["last"] + same(r.after, lambda i: F.get(words, r["last"] + 1 + i))).alias("last"),
+            r.sure.alias("sure"),
+        )
+
+    return F.filter(F.transform(gone, extended), lambda r: r.sure | (r["last"] - r.begin + 1 >= MIN_WORDS))
 
 
 def _without(text: Column, gone: Column) -> Column:
@@ -63,9 +140,9 @@ def _without(text: Column, gone: Column) -> Column:
 
     def next_line(done: Column, x: Column) -> Column:
         at, end = done["at"], done["at"] + x.n
-        # A text that repeats itself keeps the line in which the first
-        # occurrence ends.
-        hits = F.filter(gone, lambda r: (r.begin < F.greatest(end, at + 1)) & (r["last"] >= at) & ~(r.clipped & (r.begin > at)))
+        # A text that repeats itself over several lines keeps the one in which
+        # the first occurrence ends.
+        hits = F.filter(gone, lambda r: (r.begin < F.greatest(end, at + 1)) & (r["last"] >= at) & ~(r.clipped & (r.begin > at) & (r["last"] >= end)))
         # In an array of one, so that it is found once and not for every word.
         return F.get(F.transform(F.array(hits), lambda found: cut(done, x, found)), 0)
 
@@ -99,38 +176,12 @@ def delete_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     own = F.xxhash64("doc_id", "text")
     texts = docs.select("doc_id", own.alias("own"), "text")
-    marks = written(_marks(texts), "marks")
-    often = marks.groupBy("mark").agg(F.min("own").alias("low"), F.max("own").alias("high"), F.max("twice").alias("twice"))
-    often = written(often.filter("low != high OR twice").select("mark"), "repeated_marks")
-    spans = marks.join(often, "mark", "left_semi").groupBy("own").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-
-    looked_at = texts.join(written(spans, "spans"), "own").select("doc_id", "own", "spans", _hashes(F.col("text")).alias("words"))
-    starts = looked_at.select("doc_id", "own", "words", F.explode("spans").alias("span"))
-    content = F.transform(
-        F.sequence("span.first", "span.last"),
-        lambda i: F.struct((i - 1).alias("at"), F.xxhash64(F.slice("words", i, MIN_WORDS)).alias("content")),
-    )
-    windows = written(starts.select("doc_id", "own", F.inline(content)), "windows")
-
-    place = F.struct("doc_id", "own", "at")
-    origins = windows.groupBy("content").agg(F.min(place).alias("origin"), F.max(place).alias("end"))
-    origins = written(origins.filter("origin != end").select("content", "origin"), "origins")
-    later = windows.join(origins, "content").filter(place != F.col("origin"))
-    # Within one document a passage may overlap its first occurrence, which stays.
-    kept_to = F.when(F.col("own") == F.col("origin.own"), F.col("origin.at") + MIN_WORDS).otherwise(0)
-    later = later.select(
-        "own", F.greatest("at", kept_to).alias("begin"), (kept_to > F.col("at")).alias("clipped"), (F.col("at") + MIN_WORDS - 1).alias("last")
-    ).filter("begin <= last")
-
-    # Ranges that touch become one.
-    order = Window.partitionBy("own").orderBy("begin", "last")
-    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    apart = later.withColumn("apart", F.coalesce(F.col("begin") > reached + 1, F.lit(True)).cast("int"))
-    joined = apart.withColumn("range", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    ranges = joined.groupBy("own", "range").agg(F.min(F.struct("begin", "clipped")).alias("start"), F.max("last").alias("last"))
-    gone = ranges.groupBy(F.col("own").alias("_own")).agg(F.collect_list(F.struct("start.*", "last")).alias("_gone"))
+    ranges = written(_repeated(written(_fingerprints(texts), "fingerprints")), "ranges")
+    gone = written(_surroundings(texts.select("own", "text"), ranges), "gone").select(F.col("own").alias("_own"), F.col("gone").alias("_gone"))
 
-    found = docs.drop("n_lines", "n_removed").join(written(gone, "gone"), own == F.col("_own"), "left")
+    found = docs.drop("n_lines", "n_removed").join(gone, own == F.col("_own"), "left")
+    found = found.withColumn("_words", F.when(F.col("_gone").isNotNull(), _hashes(F.col("text"))))
+    found = found.withColumn("_gone", _extended(F.col("_gone"), F.col("_words")))
     found = found.withColumn("_left", F.when(F.col("_gone").isNotNull(), _without(F.col("text"), F.col("_gone"))))
     return found.withColumns(
         {
@@ -138,7 +189,7 @@ def delete_repeated_passages(docs: DataFrame) -> DataFrame:
             "n_removed": F.coalesce("_left.removed", F.lit(0)),
             "text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join("_left.kept", "\n")),
         }
-    ).drop("_own", "_gone", "_left")
+    ).drop("_own", "_words", "_gone", "_left")
 
 
 def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:

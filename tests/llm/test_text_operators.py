@@ -152,6 +152,38 @@ def test_repeated_passages_may_begin_and_end_within_lines(spark):
     assert rows[2]["text"].split("\n") == ["four ", "five", "six " + " ".join(other)] and rows[2]["n_removed"] == 1
 
 
+def test_no_repeated_passage_is_left_and_nothing_else_goes(spark):
+    """Against all runs of words, on texts put together from shared pieces."""
+    rng = random.Random(11)
+    pieces = [_words(100 + i, rng.randint(20, 90), 10**6) for i in range(25)]
+    texts = []
+    for i in range(60):
+        parts = [rng.choice(pieces) if rng.random() < 0.6 else _words(1000 + 10 * i + k, 30, 10**6) for k in range(rng.randint(1, 6))]
+        found = [w for p in parts for w in p]
+        texts.append("".join(w + rng.choice([" "] * 9 + ["\n"]) for w in found))
+    period = " ".join(_words(30, 20, 10**6))
+    texts += [texts[3], " ".join([period] * 8), "lead " + " ".join([period] * 3) + " end"]
+    rows = line_dedup.delete_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    left = [r["text"].split() for r in sorted(rows, key=lambda r: r["doc_id"])]
+    assert left[60] == [] and 35 <= len(left[61]) < 60 and left[62] == ["lead", "end"]
+
+    def runs(words, n):
+        return [tuple(words[i : i + n]) for i in range(len(words) - n + 1)]
+
+    seen, earlier = set(), set()
+    for text, kept in zip(texts, left, strict=True):
+        words = text.split()
+        assert not seen.intersection(runs(kept, 50)) and len(set(runs(kept, 50))) == len(runs(kept, 50))
+        # Only words of runs that occurred before may go.
+        own = runs(words, 35)
+        may_go = {i + k for i, run in enumerate(own) if run in earlier or run in own[:i] for k in range(35)}
+        must_stay = [w for i, w in enumerate(words) if i not in may_go]
+        rest = iter(kept)
+        assert all(w in rest for w in must_stay)
+        earlier.update(own)
+        seen.update(runs(words, 50))
+
+
 def test_mix_meets_its_targets(spark, docs, strange, empty):
     sized = mixing._sized(docs).select("row", "doc_id", "source", "size")
     rows = mixing.draw_documents(sized).collect()
