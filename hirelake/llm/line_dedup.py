@@ -90,20 +90,31 @@ def _repeated(marks: DataFrame) -> DataFrame:
     )
 
 
+def _asked(ranges: DataFrame) -> DataFrame:
+    """(_own, _places, _touched): where a document's fingerprints are the origin
+    of a range, and whether it has ranges itself."""
+    places = [ranges.select(f"{side}.own", F.col(f"{side}.at").alias("at"), F.lit(False).alias("touched")) for side in ("first", "final")]
+    own = ranges.select("own", F.lit(None).cast("int"), F.lit(True)).distinct()
+    both = places[0].union(places[1]).distinct().union(own).groupBy(F.col("own").alias("_own"))
+    return both.agg(F.collect_list("at").alias("_places"), F.max("touched").alias("_touched"))
+
+
 def _surroundings(texts: DataFrame, ranges: DataFrame) -> DataFrame:
-    """(own, gone): the ranges of each document, with the hashes of the words
-    before their first origin, nearest first, and after their last one."""
-    asked = ranges.select("first.*").union(ranges.select("final.*")).groupBy("own").agg(F.collect_set("at").alias("places"))
-    words = texts.join(written(asked, "asked"), "own").dropDuplicates(["own"]).select("own", "places", _hashes(F.col("text")).alias("words"))
+    """(_own, _gone): the ranges of each document, with the hashes of the words
+    before their first origin, nearest first, and after their last one. texts
+    has the places that _asked found."""
+    words = texts.filter(F.size("_places") > 0).select("_own", "_places", _hashes(F.col("text")).alias("words"))
     around = F.transform(
-        "places",
+        "_places",
         lambda at: F.struct(
             at.alias("at"),
             F.reverse(F.slice("words", F.greatest(at - PLACES + 2, F.lit(1)), F.least(at, F.lit(PLACES - 1)))).alias("before"),
             F.slice("words", at + RUN + 1, PLACES - 1).alias("after"),
         ),
     )
-    around = written(words.select("own", F.inline(around)), "surroundings")
+    # Repeated rows have the same surroundings.
+    around = words.select(F.col("_own").alias("own"), F.inline(around)).dropDuplicates(["own", "at"])
+    around = written(around, "surroundings")
 
     def side(name: str, words: str) -> DataFrame:
         return around.select(F.struct("own", "at").alias(name), words)
@@ -111,7 +122,7 @@ def _surroundings(texts: DataFrame, ranges: DataFrame) -> DataFrame:
     found = ranges.join(side("first", "before"), "first").join(side("final", "after"), "final")
     before = F.slice("before", F.lit(1), F.least("room", F.lit(PLACES)))
     gone = F.struct("begin", "clipped", "last", "sure", before.alias("before"), "after")
-    return found.groupBy("own").agg(F.collect_list(gone).alias("gone"))
+    return found.groupBy(F.col("own").alias("_own")).agg(F.collect_list(gone).alias("_gone"))
 
 
 def _extended(gone: Column, words: Column) -> Column:
@@ -177,19 +188,16 @@ def delete_repeated_passages(docs: DataFrame) -> DataFrame:
     own = F.xxhash64("doc_id", "text")
     texts = docs.select("doc_id", own.alias("own"), "text")
     ranges = written(_repeated(written(_fingerprints(texts), "fingerprints")), "ranges")
-    gone = written(_surroundings(texts.select("own", "text"), ranges), "gone").select(F.col("own").alias("_own"), F.col("gone").alias("_gone"))
-
-    found = docs.drop("n_lines", "n_removed").join(gone, own == F.col("_own"), "left")
-    found = found.withColumn("_words", F.when(F.col("_gone").isNotNull(), _hashes(F.col("text"))))
-    found = found.withColumn("_gone", _extended(F.col("_gone"), F.col("_words")))
-    found = found.withColumn("_left", F.when(F.col("_gone").isNotNull(), _without(F.col("text"), F.col("_gone"))))
-    return found.withColumns(
-        {
-            "n_lines": F.coalesce(F.size(F.split("text", "\n")), F.lit(0)),
-            "n_removed": F.coalesce("_left.removed", F.lit(0)),
-            "text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join("_left.kept", "\n")),
-        }
-    ).drop("_own", "_words", "_gone", "_left")
+    n_lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0))
+    docs = docs.drop("n_lines", "n_removed").withColumns({"n_lines": n_lines, "n_removed": F.lit(0)})
+    # The texts move once; after that only those with repetitions do.
+    found = written(docs.join(_asked(ranges), own == F.col("_own"), "left"), "documents")
+    gone = written(_surroundings(found, ranges), "gone")
+    cut = found.filter("_touched").join(gone, "_own").withColumn("_words", _hashes(F.col("text")))
+    cut = cut.withColumn("_gone", _extended(F.col("_gone"), F.col("_words")))
+    cut = cut.withColumn("_left", _without(F.col("text"), F.col("_gone")))
+    cut = cut.withColumns({"text": F.array_join("_left.kept", "\n"), "n_removed": F.col("_left.removed")})
+    return found.filter("_touched IS NULL OR NOT _touched").select(*docs.columns).union(cut.select(*docs.columns))
 
 
 def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -199,8 +207,15 @@ def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents without repeated passages; those of which nothing
-    remains go. n_chars, where there is one, follows the text."""
-    left = delete_repeated_passages(docs).filter((F.col("n_removed") == 0) | (word_count(F.col("text")) > 0))
-    if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return left.select(*docs.columns)
+    remains go. n_chars, where there is one, follows the text.
+
+    Other columns keep their values, whatever their names. NULL and empty texts
+    stay, and so do repeated rows, unless their text is a repetition.
+    """
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    bare = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("others"))
+    left = delete_repeated_passages(bare).filter((F.col("n_removed") == 0) | (word_count(F.col("text")) > 0))
+    kept = {c: F.col(c) if c in ("doc_id", "text") else F.col("others")[c] for c in docs.columns}
+    if "n_chars" in kept:
+        kept["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return left.select(*[column.alias(c) for c, column in kept.items()])
