@@ -38,8 +38,10 @@ def _hashes(text: Column) -> Column:
 
 def _fingerprints(docs: DataFrame) -> DataFrame:
     """(doc_id, own, mark, at): hash and first word of the chosen runs."""
-    hashed = docs.select("doc_id", "own", _hashes(F.col("text")).alias("words")).filter(F.size("words") >= MIN_WORDS)
-    first = F.slice("words", F.lit(1), F.size("words") - (RUN - 1))
+    # A filter on the words would make Spark look for them twice.
+    hashed = docs.select("doc_id", "own", _hashes(F.col("text")).alias("words"))
+    n = F.size("words")
+    first = F.slice("words", F.lit(1), F.when(n >= MIN_WORDS, n - (RUN - 1)).otherwise(0))
     # Of equal words the first one is the least.
     numbered = F.transform(first, lambda w, i: w.bitwiseAND(~_NUMBER).bitwiseOR(i.cast("long")))
     least, width = hashed.withColumn("least", numbered), 1
