@@ -14,6 +14,7 @@ take disjoint ranges of each source's blocks and shuffle what they took.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -126,26 +127,31 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return taken.drop("row")
 
 
-def first_words(text: Column, n: Column) -> Column:
-    """The text up to its n-th word and the white space after it."""
-    gap = r"[\x20\x09-\x0D]+"
-    parts = F.split(text, gap, n + F.when(text.rlike("^" + gap), 2).otherwise(1))
-    return F.left(text, F.length(text) - F.length(F.element_at(parts, -1)))
+def _keyed(docs: DataFrame) -> DataFrame:
+    """(row, document): each row with a key that it has again when the same files
+    are read once more. Rows that do not come straight from files are written
+    first."""
+    file = F.xxhash64("_metadata.file_path").alias("file")
+    row = F.struct(file, F.col("_metadata.row_index").alias("row_index")).alias("row")
+    document = F.struct(*docs.columns).alias("document")
+    try:
+        return docs.select(row, document)
+    except AnalysisException:
+        return written(docs, "documents").select(row, document)
 
 
 def mix_stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The mix itself: each document as often as it is taken, shard by shard in
-    random order. Where a source's target ends within a document, the text is
-    cut there and n_chars, if there is one, follows it."""
-    kept = docs.columns
-    docs = written(_sized(docs), "documents")
-    drawn = draw_documents(docs.select("row", "doc_id", "source", "size")).filter("n_words > 0")
-    mix = docs.join(drawn.select("row", "n_words", "copy", "shard"), "row")
-    cut = F.col("n_words") < F.col("size")
-    mix = mix.withColumn("text", F.when(cut, first_words(F.col("text"), F.col("n_words"))).otherwise(F.col("text")))
-    if "n_chars" in kept:
-        mix = mix.withColumn("n_chars", F.when(cut, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+    random order.
+
+    Documents stay whole, also the one within which its source's target ends.
+    Those without words are never taken; repeated rows count each on their own.
+    All columns keep their names and values.
+    """
+    keyed = _keyed(docs)
+    sizes = keyed.select("row", "document.doc_id", "document.source", word_count(F.col("document.text")).alias("size"))
+    drawn = draw_documents(written(sizes, "sizes")).filter("n_words > 0")
+    mix = keyed.join(drawn.select("row", "copy", "shard"), "row")
     # A shard spreads over many tasks; the hash shuffles it within each.
-    place = F.xxhash64("row", "copy")
-    spread = mix.withColumn("place", place).repartition("shard", F.pmod("place", F.lit(64)))
-    return spread.sortWithinPartitions("shard", "place").select(*kept)
+    spread = mix.withColumn("place", F.xxhash64("row", "copy")).repartition("shard", F.pmod("place", F.lit(64)))
+    return spread.sortWithinPartitions("shard", "place").select("document.*")

@@ -116,5 +116,7 @@ def repetition_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The documents that pass the quality rules, unchanged."""
-    return judge_repetition(docs).filter("quality.kept").select(*docs.columns)
+    """The documents that pass the quality rules, unchanged, whatever columns they
+    have. NULL and empty texts fail; repeated rows pass or fail alike."""
+    whole = docs.select("text", F.struct(*docs.columns).alias("document"))
+    return judge_repetition(whole).filter("quality.kept").select("document.*")

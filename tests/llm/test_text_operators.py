@@ -196,7 +196,12 @@ def test_mix_meets_its_targets(spark, docs, strange, empty):
     assert abs(sum({r["source"]: r["target"] for r in rows}.values()) - 1.5 * sum(sizes.values())) < 1
     mix = mixing.mix_stage(spark, docs, "")
     assert mix.columns == docs.columns
-    assert mix.agg(F.sum(words.word_count(F.col("text")))).first()[0] == sum(r["n_words"] for r in rows)
+    # Documents are taken whole.
+    assert mix.agg(F.sum(words.word_count(F.col("text")))).first()[0] == sum(r["size"] for r in rows if r["n_words"])
+    clashing = docs.select("*", *[F.lit(name).alias(name) for name in ("row", "copy", "shard", "n_words", "place", "document")])
+    kept = mixing.mix_stage(spark, clashing, "")
+    assert kept.columns == clashing.columns and kept.filter("row != 'row' OR copy != 'copy' OR document != 'document'").isEmpty()
+    assert kept.select(*docs.columns).distinct().exceptAll(docs).isEmpty() and kept.count() == mix.count()
     assert mixing.mix_stage(spark, strange, "").count() > 0 and mixing.mix_stage(spark, empty, "").count() == 0
 
 
