@@ -197,7 +197,9 @@ def delete_repeated_passages(docs: DataFrame) -> DataFrame:
     gone = written(_surroundings(found, ranges), "gone")
     cut = found.filter("_touched").join(gone, "_own").withColumn("_words", _hashes(F.col("text")))
     cut = cut.withColumn("_gone", _extended(F.col("_gone"), F.col("_words")))
-    cut = cut.withColumn("_left", _without(F.col("text"), F.col("_gone")))
+    # A filter on the remaining text cannot pass the explode, which would repeat
+    # all this work inside the filter.
+    cut = cut.select("*", F.explode(F.array(_without(F.col("text"), F.col("_gone")))).alias("_left"))
     cut = cut.withColumns({"text": F.array_join("_left.kept", "\n"), "n_removed": F.col("_left.removed")})
     return found.filter("_touched IS NULL OR NOT _touched").select(*docs.columns).union(cut.select(*docs.columns))
 
