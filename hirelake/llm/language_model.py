@@ -1,15 +1,17 @@
 """Score texts with an n-gram language model kept in a Bloom filter.
 
-The filter holds counts by their logarithm: an n-gram seen at least 2**k times
-is entered at the levels 0 to k, and a reader asks for one level after the
-other until one is missing. It holds every n-gram, so it grows with the corpus.
-It is cut into segments by key. While all of them fit, every worker gets them;
-beyond that they stay where they are, and the n-grams of the texts are sent to
-their segments.
+The filter holds counts by their logarithm, in half octaves: an n-gram is
+entered at every level up to that of its count, and a reader asks for one level
+after the other until one is missing. It holds every n-gram, so it grows with the
+corpus. It is cut into segments by key. While all of them fit, every worker gets
+them; beyond that they stay where they are, and the n-grams of the texts are sent
+to their segments.
 
 A word's probability mixes how often it followed the word before it with how
-frequent it is by itself. The share of the first is what was seen of the words
-that followed similarly frequent words.
+frequent it is by itself. Counts of pairs are rounded down, those of the word
+before up, and the false hits to be expected over the whole vocabulary are part of
+the total. So the chances of all words that can come next add up to no more than 1,
+unless a word has far more false hits than others.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import itertools
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -35,24 +37,28 @@ KNOWN_WORDS = 300_000
 
 # A segment takes the n-grams of about so many words; small corpora have
 # LEAST_SEGMENTS. Each entry has ENTRY_BITS bits, which keeps false hits near 1
-# in 60.
+# in 100.
 SEGMENT_WORDS = 1 << 21
 LEAST_SEGMENTS = 1 << 10
 ENTRY_BITS = 10
-PROBES = 3
+PROBES = 5
+FALSE_HITS = (1 - math.exp(-PROBES / ENTRY_BITS)) ** PROBES
+
+# The lowest count of each level: 1, 2, 3, 4, 6, 8, 12 and so on.
+STEPS = np.array(sorted({1, *(2**k for k in range(1, 62)), *(3 * 2**k for k in range(60))}))
 
 # The largest filter that is sent to every worker, in bytes.
 HELD_BYTES = 1 << 27
 
-# Taken off every count of a word pair, for pairs never seen, where the corpus
-# does not tell how much that should be.
-DISCOUNT = 0.5
+# After a word seen n times, NEW_WEIGHT * n**NEW_POWER stands for words by their
+# own frequency, against n for those that followed it.
+NEW_WEIGHT = 10.0
+NEW_POWER = 0.7
 
 _END = np.uint64(1)
 _LEVEL_STEP = np.uint64(0xD6E8FEB86659FD93)
 _WORD_SALT = np.uint64(0xA0761D6478BD642F)
 _HALF = np.uint64(32)
-_KINDS = 32
 
 # Items that a task gathers before it passes them on.
 _GATHERED = 1_000_000
@@ -82,13 +88,18 @@ def _spots(keys: np.ndarray, level: int, first: np.ndarray | int, size: np.ndarr
     return first + (at >> 3), (1 << (at & 7)).astype(np.uint8)
 
 
+def count_levels(counts: np.ndarray) -> np.ndarray:
+    """Number of levels at which a count is entered."""
+    return np.searchsorted(STEPS, counts, side="right")
+
+
 def filter_segment(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """A segment with each key at all levels up to the logarithm of its count,
     as large as its entries need."""
-    levels = np.log2(counts).astype(np.int64)
-    bits = np.zeros(int((levels + 1).sum()) * ENTRY_BITS // 8 + 8, dtype=np.uint8)
-    for level in range(int(levels.max(initial=-1)) + 1):
-        at, mask = _spots(keys[levels >= level], level, 0, len(bits))
+    levels = count_levels(counts)
+    bits = np.zeros(int(levels.sum()) * ENTRY_BITS // 8 + 8, dtype=np.uint8)
+    for level in range(int(levels.max(initial=0))):
+        at, mask = _spots(keys[levels > level], level, 0, len(bits))
         np.bitwise_or.at(bits, at.ravel(), mask.ravel())
     return bits
 
@@ -111,18 +122,16 @@ def look_up(bits: np.ndarray, keys: np.ndarray, starts: np.ndarray | None = None
     return found
 
 
-def level_counts(levels: np.ndarray) -> np.ndarray:
-    """The count that a number of levels stands for."""
-    return np.where(levels > 1, 0.7 * 2.0**levels, levels)
+def level_counts(levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest and the highest count that a number of levels stands for."""
+    bounds = np.concatenate([[0], STEPS]).astype(np.float64)
+    return bounds[levels], np.maximum(bounds[levels + 1] - 1, 0)
 
 
-def _pair_keys(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _pair_keys(words: np.ndarray) -> np.ndarray:
     """Key of every word with the one before it; the end of a text also stands
-    before the first word of the next. The lowest bits tell how frequent that one is."""
-    before, frequency = np.roll(words, 1), np.roll(counts, 1)
-    kind = np.where(frequency > 0, np.log2(np.maximum(frequency, 1)) + 1, 0).astype(np.uint64)
-    key = mixed(before * np.uint64(0x9E3779B97F4A7C15) + words)
-    return key & ~np.uint64(_KINDS - 1) | np.minimum(kind, np.uint64(_KINDS - 1))
+    before the first word of the next."""
+    return mixed(np.roll(words, 1) * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
 @dataclass
@@ -150,7 +159,7 @@ class _Tokens:
 
     def keys(self) -> np.ndarray:
         """What the filter is asked for: all pairs, then the rarer words."""
-        return np.concatenate([_pair_keys(self.hashes, self.counts), self.hashes[self.counts == 0] ^ _WORD_SALT])
+        return np.concatenate([_pair_keys(self.hashes), self.hashes[self.counts == 0] ^ _WORD_SALT])
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Sum of the values of each text's words."""
@@ -174,37 +183,64 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 @dataclass
-class LanguageModel:
-    """What the workers need to score texts. known: exact counts of frequent
-    words; seen: by frequency of the word before, the share of words that
-    followed it before; discount: what is taken off the count of a pair; bits
-    and starts: the filter and its segments, where workers hold it; stored:
-    (segment, bits), the filter as a table, which stays with the caller."""
+class Chances:
+    """Probabilities from counts. tokens, distinct: number of tokens and of
+    distinct ones learned from; false_hits: for a word with the count of each
+    step, the most that false hits add to the words that follow it (three
+    deviations above their mean)."""
 
-    known: dict[bytes, int]
     tokens: int
     distinct: int
-    seen: np.ndarray
-    discount: float
-    segments: int
-    bits: np.ndarray | None
-    starts: np.ndarray | None
-    stored: DataFrame | None
+    false_hits: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: int, distinct: int, classes: list[tuple[int, int]]) -> Chances:
+        """classes: number of distinct words of similar frequency, and of their tokens."""
+        words, total = np.array(classes, dtype=np.float64).reshape(-1, 2).T
+        trust = cls._trust(STEPS[:, None], total / words, max(tokens, 1))
+        mean, variance = ((words * FALSE_HITS * trust**k).sum(axis=1) for k in (1, 2))
+        return cls(tokens, distinct, mean + 3 * np.sqrt(variance))
+
+    @staticmethod
+    def _trust(before: np.ndarray, word: np.ndarray, tokens: int) -> np.ndarray:
+        """How far to believe a hit for two words, given their counts: by how
+        often they would meet by chance, against false hits."""
+        likely = before * word / tokens
+        return likely / (likely + FALSE_HITS)
 
     @property
     def whole(self) -> float:
         return self.tokens + 0.5 * (self.distinct + 1)
 
-    def score(self, tokens: _Tokens, keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    def after(self, before: np.ndarray, word: np.ndarray, pair: np.ndarray) -> np.ndarray:
+        """Probability of words, given the counts of the words before them
+        (rounded up), their own and those of the pairs (rounded down)."""
+        new = NEW_WEIGHT * np.maximum(before, 1) ** NEW_POWER
+        # A true pair can also seem a step more frequent than it is.
+        false = np.where(before > 0, self.false_hits[np.searchsorted(STEPS, before)], 0) + FALSE_HITS * before
+        # No pair occurs more often than its words.
+        followed = np.minimum(pair, np.minimum(before, word)) * self._trust(before, word, max(self.tokens, 1))
+        return (followed + new * (word + 0.5) / self.whole) / (before + new + false)
+
+    def score(self, tokens: _Tokens, levels: np.ndarray) -> np.ndarray:
         """log10 probability of each text, given what the filter has of its keys."""
-        found, n = level_counts(levels), len(tokens.hashes)
-        counts, pairs = tokens.counts.copy(), found[:n]
-        counts[counts == 0] = np.maximum(found[n:], 0.5)
-        alone = (counts + 0.5) / self.whole
-        followed = np.maximum(np.roll(counts, 1), pairs)
-        kind = (keys[:n] & np.uint64(_KINDS - 1)).astype(np.int64)
-        chance = np.maximum(pairs - self.discount, 0) / np.maximum(followed, 1) + (1 - self.seen[kind]) * alone
-        return tokens.sums(np.log10(np.minimum(chance, 1.0)))
+        (low, high), n = level_counts(levels), len(tokens.hashes)
+        word, before = tokens.counts.copy(), tokens.counts.copy()
+        word[tokens.counts == 0], before[tokens.counts == 0] = low[n:], high[n:]
+        return tokens.sums(np.log10(self.after(np.roll(before, 1), word, low[:n])))
+
+
+@dataclass
+class LanguageModel:
+    """known: exact counts of frequent words, held by every worker; held: the
+    filter and where its segments begin, if workers hold it too; stored:
+    (segment, bits), the filter as a table."""
+
+    known: Broadcast
+    held: Broadcast | None
+    chances: Chances
+    segments: int
+    stored: DataFrame
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -223,18 +259,20 @@ def _least_count(counts: DataFrame) -> int:
 
 def fit_language_model(texts: DataFrame, counts: DataFrame) -> LanguageModel:
     """Learn from all texts, given their word counts."""
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    by_size = counts.groupBy(F.floor(F.log2("n"))).agg(F.count("*").alias("words"), F.sum("n").alias("tokens"))
+    classes = [(r["words"], r["tokens"]) for r in by_size.collect()]
+    distinct, tokens = (sum(c) for c in zip((0, 0), *classes, strict=True))
     frequent = counts.filter(F.col("n") >= _least_count(counts)).toPandas()
-    known = dict(zip(map(bytes, frequent["word"]), frequent["n"].tolist(), strict=True))
-    held = texts.sparkSession.sparkContext.broadcast(known)
+    known = texts.sparkSession.sparkContext.broadcast(dict(zip(map(bytes, frequent["word"]), frequent["n"].tolist(), strict=True)))
+    del frequent
     segments = max(LEAST_SEGMENTS, tokens // SEGMENT_WORDS)
 
-    def packed(keys: np.ndarray, n: np.ndarray, pair: bool) -> pd.DataFrame:
+    def packed(keys: np.ndarray, n: np.ndarray) -> pd.DataFrame:
         """One row per segment, from sorted keys."""
         found, parts = _by_segment(keys, segments)
         n = n.astype(np.int64)
         columns = {"keys": [keys[p].tobytes() for p in parts], "n": [n[p].tobytes() for p in parts]}
-        return pd.DataFrame({"segment": found, "pair": pair, **columns})
+        return pd.DataFrame({"segment": found, **columns})
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         gathered: list[np.ndarray] = []
@@ -242,11 +280,10 @@ def fit_language_model(texts: DataFrame, counts: DataFrame) -> LanguageModel:
         def passed_on() -> pd.DataFrame:
             keys, n = np.unique(np.concatenate([np.empty(0, np.uint64), *gathered]), return_counts=True)
             gathered.clear()
-            return packed(keys, n, True)
+            return packed(keys, n)
 
         for batch in batches:
-            tokens = _Tokens.of(batch["text"], held.value)
-            gathered.append(_pair_keys(tokens.hashes, tokens.counts))
+            gathered.append(_pair_keys(_Tokens.of(batch["text"], {}).hashes))
             if sum(map(len, gathered)) > _GATHERED:
                 yield passed_on()
         yield passed_on()
@@ -259,10 +296,10 @@ def fit_language_model(texts: DataFrame, counts: DataFrame) -> LanguageModel:
             n = np.concatenate([np.empty(0, np.int64), *[n for _, n in gathered]])
             gathered.clear()
             order = np.argsort(keys)
-            return packed(keys[order], n[order], False)
+            return packed(keys[order], n[order])
 
         for batch in batches:
-            rare = batch[[w not in held.value for w in map(bytes, batch["word"])]]
+            rare = batch[[w not in known.value for w in map(bytes, batch["word"])]]
             hashes = word_hashes(b" ".join(map(bytes, rare["word"])))[0]
             gathered.append((hashes ^ _WORD_SALT, rare["n"].to_numpy()))
             if sum(len(k) for k, _ in gathered) > _GATHERED:
@@ -270,51 +307,36 @@ def fit_language_model(texts: DataFrame, counts: DataFrame) -> LanguageModel:
         yield passed_on()
 
     def made(rows: pd.DataFrame) -> pd.DataFrame:
-        """A segment, and of its pairs by kind: how many there are, how often
-        they occur, how many occur once and twice."""
-        sums, all_keys, all_counts = np.zeros((4, _KINDS), dtype=np.int64), [], []
-        for pair, part in rows.groupby("pair"):
-            keys, at = np.unique(np.frombuffer(b"".join(part["keys"]), dtype=np.uint64), return_inverse=True)
-            n = np.zeros(len(keys), dtype=np.int64)
-            np.add.at(n, at, np.frombuffer(b"".join(part["n"]), dtype=np.int64))
-            all_keys.append(keys)
-            all_counts.append(n)
-            if pair:
-                kind = (keys & np.uint64(_KINDS - 1)).astype(np.int64)
-                for row, values in zip(sums, (1, n, n == 1, n == 2), strict=True):
-                    np.add.at(row, kind, values)
-        bits = filter_segment(np.concatenate(all_keys), np.concatenate(all_counts))
-        return pd.DataFrame({"segment": rows["segment"].iloc[:1], "bits": [bits.tobytes()], "sums": [sums.ravel()]})
-
-    schema = "segment long, pair boolean, keys binary, n binary"
+        keys, at = np.unique(np.frombuffer(b"".join(rows["keys"]), dtype=np.uint64), return_inverse=True)
+        n = np.zeros(len(keys), dtype=np.int64)
+        np.add.at(n, at, np.frombuffer(b"".join(rows["n"]), dtype=np.int64))
+        return pd.DataFrame({"segment": rows["segment"].iloc[:1], "bits": [filter_segment(keys, n).tobytes()]})
+
+    schema = "segment long, keys binary, n binary"
     grams = texts.select("text").mapInPandas(pairs, schema).union(counts.mapInPandas(rare_words, schema))
-    stored = written(grams.groupBy("segment").applyInPandas(made, "segment long, bits binary, sums array<long>"), "segments")
-
-    by_kind = stored.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("n")).collect()
-    sums = np.zeros(4 * _KINDS)
-    for row in by_kind:
-        sums[row["pos"]] = row["n"]
-    distinct_pairs, occurrences, once, twice = sums.reshape(4, _KINDS)
-    discount = once.sum() / (once.sum() + 2 * twice.sum()) if once.any() and twice.any() else DISCOUNT
-    total = np.zeros(_KINDS)
-    for n in known.values():
-        total[min(int(math.log2(n)) + 1, _KINDS - 1)] += n
-    total[0] = max(tokens - total.sum(), 0)
-    seen = np.clip((occurrences - discount * distinct_pairs) / np.maximum(total, 1), 0, 0.99)
-
-    bits = starts = None
-    if stored.agg(F.coalesce(F.sum(F.length("bits")), F.lit(0))).first()[0] <= HELD_BYTES:
-        parts = {row["segment"]: row["bits"] for row in stored.select("segment", "bits").collect()}
-        ordered = [parts.pop(i, b"") for i in range(segments)]
-        starts = np.cumsum([0, *map(len, ordered)])
-        bits = np.frombuffer(b"".join(ordered), dtype=np.uint8)
-    return LanguageModel(known, tokens, distinct, seen, discount, segments, bits, starts, stored.select("segment", "bits"))
-
-
-def _scores_by_segment(found: DataFrame, model: LanguageModel, held: Broadcast) -> DataFrame:
+    stored = written(grams.groupBy("segment").applyInPandas(made, "segment long, bits binary"), "segments")
+    return LanguageModel(known, _held_filter(stored, segments), Chances.of(tokens, distinct, classes), segments, stored)
+
+
+def _held_filter(stored: DataFrame, segments: int) -> Broadcast | None:
+    """Send the filter to every worker, if it is no larger than HELD_BYTES. The
+    driver takes one part of it at a time and keeps no copy."""
+    if stored.agg(F.coalesce(F.sum(F.length("bits")), F.lit(0))).first()[0] > HELD_BYTES:
+        return None
+    sizes = np.zeros(segments + 1, dtype=np.int64)
+    for row in stored.select("segment", F.length("bits").alias("size")).collect():
+        sizes[row["segment"] + 1] = row["size"]
+    starts = np.cumsum(sizes)
+    bits = np.zeros(starts[-1], dtype=np.uint8)
+    for row in stored.toLocalIterator():
+        bits[starts[row["segment"]] : starts[row["segment"] + 1]] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return stored.sparkSession.sparkContext.broadcast((bits, starts))
+
+
+def _scores_by_segment(found: DataFrame, model: LanguageModel) -> DataFrame:
     """(_row, _score) of texts given as (_row, hashes, counts), by a filter
     that no worker holds as a whole."""
-    segments = model.segments
+    segments, chances = model.segments, model.chances
 
     def chunk(rows: pd.DataFrame) -> tuple[pd.DataFrame, _Tokens, np.ndarray]:
         rows = rows.sort_values("_row")
@@ -338,7 +360,7 @@ def _scores_by_segment(found: DataFrame, model: LanguageModel, held: Broadcast)
         # Segments rise with the keys, so their answers line up with them.
         levels = np.frombuffer(b"".join(answers.sort_values("segment")["levels"]), dtype=np.uint8)
         levels = levels[np.unique(keys, return_inverse=True)[1]]
-        return pd.DataFrame({"_row": rows["_row"], "_score": held.value.score(tokens, keys, levels)})
+        return pd.DataFrame({"_row": rows["_row"], "_score": chances.score(tokens, levels)})
 
     chunks = found.withColumn("chunk", F.shiftright("_row", _CHUNK_BITS)).groupBy("chunk")
     asks = chunks.applyInPandas(asked, "chunk long, segment long, keys binary").groupBy("segment")
@@ -356,15 +378,15 @@ def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> Dat
     token is its end. Columns that already have one of these names are replaced.
     """
     small_batches(docs.sparkSession)
-    held = docs.sparkSession.sparkContext.broadcast(replace(model, stored=None))
-    whole = model.bits is not None
+    known, held, chances = model.known, model.held, model.chances
+    whole = held is not None
     extra = "score double" if whole else "hashes binary, counts binary"
 
     def by_filter(tokens: _Tokens) -> dict:
         """The scores, or what the segments need for them."""
         if whole:
-            keys = tokens.keys()
-            return {"score": held.value.score(tokens, keys, look_up(held.value.bits, keys, held.value.starts))}
+            bits, starts = held.value
+            return {"score": chances.score(tokens, look_up(bits, tokens.keys(), starts))}
         ends = np.cumsum(tokens.sizes)
         parts = list(map(slice, (ends - tokens.sizes).tolist(), ends.tolist()))
         return {c: [values[p].tobytes() for p in parts] for c, values in (("hashes", tokens.hashes), ("counts", tokens.counts))}
@@ -372,7 +394,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> Dat
     @F.pandas_udf(f"n_tokens long, n_frequent long, frequent double, rare array<struct<word: binary, n: long>>, {extra}")
     def scored(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            tokens = _Tokens.of(batch, held.value.known)
+            tokens = _Tokens.of(batch, known.value)
             common = tokens.counts > 0
             logs = np.where(common, np.log10(tokens.counts + 0.5), 0.0)
             rare: list[list[dict]] = [[] for _ in tokens.sizes]
@@ -406,14 +428,14 @@ def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> Dat
         joined = joined.withColumn("_score", F.col("_found.score"))
     else:
         packed = found.select("_row", "_found.hashes", "_found.counts")
-        joined = joined.join(_scores_by_segment(packed, model, held), "_row", "left")
+        joined = joined.join(_scores_by_segment(packed, model), "_row", "left")
     logs = F.col("_found.frequent") + F.coalesce("_rare", F.lit(0.0))
     return joined.select(
         *rest,
         F.col("_found.n_tokens").alias("n_tokens"),
         (F.col("_found.n_frequent") + F.coalesce("_known", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (logs - F.col("_found.n_tokens") * math.log10(model.whole)).alias("base_score"),
+        F.lit(chances.tokens).cast("long").alias("train_tokens"),
+        (logs - F.col("_found.n_tokens") * math.log10(chances.whole)).alias("base_score"),
         F.col("_score").alias("score"),
     )
 

@@ -2,8 +2,11 @@
 tests: NULLs, empty and long texts, copies, ties and empty tables."""
 
 import hashlib
+import math
 import os
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -294,8 +297,8 @@ def test_counts_in_the_filter():
     keys, counts = rng.integers(0, 1 << 63, 50_000, dtype=np.uint64), rng.integers(1, 5000, 50_000)
     counts[:1000] = 1
     bits = language_model.filter_segment(keys, counts)
-    found = language_model.level_counts(language_model.look_up(bits, keys))
-    assert (found >= 0.7 * counts).all() and np.mean(found > 1.5 * counts) < 0.02
+    low, high = language_model.level_counts(language_model.look_up(bits, keys))
+    assert (high >= counts).all() and np.mean(low > counts) < 0.02 and (low >= counts / 1.5)[low <= counts].all()
     assert np.mean(language_model.look_up(bits, ~keys) > 0) < 0.02
 
 
@@ -311,7 +314,7 @@ def test_language_model_keeps_every_pair_at_any_size(spark, docs, monkeypatch):
     for held in (language_model.HELD_BYTES, 0):
         monkeypatch.setattr(language_model, "HELD_BYTES", held)
         model = language_model.fit_language_model(training, counts)
-        assert (model.bits is None) == (held == 0)
+        assert (model.held is None) == (held == 0)
         scores = [r["score"] for r in language_model.score_texts(asked, model, counts).orderBy("doc_id").collect()]
         assert np.mean(scores[:2000]) > np.mean(scores[2000:]) + 0.1
         others = language_model.score_texts(docs, model, counts).orderBy("doc_id").collect()
@@ -335,6 +338,47 @@ def test_language_model_beats_single_words_on_held_out_text(spark, docs, empty):
     assert language_model.score_texts(empty, language_model.fit_language_model(empty, nothing), nothing).count() == 0
 
 
+def test_chances_of_the_next_word_add_up_to_one_at_most(spark):
+    # Words of very different frequency; half of them are drawn by the word before.
+    rng = np.random.default_rng(4)
+    drawn = np.minimum(rng.zipf(1.3, (3000, 40)), 10**7)
+    drawn[:, 1::2] = np.where(rng.random((3000, 20)) < 0.5, drawn[:, ::2] * 7 % 10**6, drawn[:, 1::2])
+    texts = [" ".join(map("w{}".format, row)) for row in drawn]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    counts = language_model.count_words(table)
+    model = language_model.fit_language_model(table, counts)
+    exact = {**Counter(" ".join(texts).split()), "": len(texts)}
+    vocabulary = sorted(exact, key=exact.get)
+    n = np.array([exact[w] for w in vocabulary], dtype=float)
+    words = np.concatenate([language_model._Tokens.of([w], {}).hashes[:1] for w in vocabulary])
+    bits, starts = model.held.value
+    sums = []
+    for i in [*range(0, len(words), len(words) // 40), *range(len(words) - 20, len(words))]:
+        both = np.stack([np.full_like(words, words[i]), words], axis=1).ravel()
+        low, _ = language_model.level_counts(language_model.look_up(bits, language_model._pair_keys(both)[1::2], starts))
+        sums.append(model.chances.after(np.full_like(n, n[i]), n, low).sum())
+    assert max(sums) <= 1 and min(sums) > 0.3
+
+
+def test_base_score_by_hand(spark, docs):
+    training = docs.filter("doc_id % 2 = 0").select("text")
+    counts = language_model.count_words(training)
+    rows = language_model.score_texts(docs, language_model.fit_language_model(training, counts), counts).collect()
+
+    def split(text):
+        lower = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
+        return [*re.findall(r"[^\x20\x09-\x0D]+", lower), ""]
+
+    seen = Counter(w for r in training.collect() for w in split(r["text"]))
+    total = sum(seen.values())
+    assert len(rows) == docs.count()
+    for r, text in ((r, t["text"]) for r, t in zip(sorted(rows, key=str), sorted(docs.collect(), key=str), strict=True)):
+        words = split(text)
+        base = sum(math.log10((seen[w] + 0.5) / (total + 0.5 * (len(seen) + 1))) for w in words)
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(words), sum(w in seen for w in words), total)
+        assert math.isclose(r["base_score"], base, rel_tol=1e-9)
+
+
 def test_longest_rule_wins(spark, docs):
     cases = [
         ("http://A.Example.ORG/en/1?q", "a.example.org", "/en/1", "example.org/en/1"),
