@@ -78,13 +78,17 @@ def _by_segment(keys: np.ndarray, segments: int) -> tuple[np.ndarray, list[slice
     return found, list(map(slice, starts.tolist(), [*starts[1:].tolist(), len(keys)]))
 
 
-def _spots(keys: np.ndarray, level: int, first: np.ndarray | int, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes and bit masks of each key's probes at a level, in a segment of
-    `size` bytes from `first` on."""
-    # The top bits of a key chose its segment, so they are mixed again.
-    h = mixed(keys + np.full(1, level + 1, dtype=np.uint64) * _LEVEL_STEP)
-    step, low, bits = h >> _HALF | np.uint64(1), np.uint64(0xFFFFFFFF), np.asarray(size, dtype=np.uint64) * np.uint64(8)
-    at = np.stack([((h + np.uint64(i) * step & low) * bits >> _HALF).astype(np.int64) for i in range(PROBES)])
+def _hashed(keys: np.ndarray, level: int) -> np.ndarray:
+    """Hashes that place keys at a level. The top bits of a key chose its segment,
+    so they are mixed again."""
+    return mixed(keys + np.full(1, level + 1, dtype=np.uint64) * _LEVEL_STEP)
+
+
+def _spot(h: np.ndarray, probe: int, first: np.ndarray | int, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """Byte and bit mask of a probe for each hash, in a segment of `size` bytes
+    from `first` on."""
+    step, bits = h >> _HALF | np.uint64(1), np.asarray(size, dtype=np.uint64) * np.uint64(8)
+    at = ((h + np.uint64(probe) * step & np.uint64(0xFFFFFFFF)) * bits >> _HALF).astype(np.int64)
     return first + (at >> 3), (1 << (at & 7)).astype(np.uint8)
 
 
@@ -99,14 +103,16 @@ def filter_segment(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     levels = count_levels(counts)
     bits = np.zeros(int(levels.sum()) * ENTRY_BITS // 8 + 8, dtype=np.uint8)
     for level in range(int(levels.max(initial=0))):
-        at, mask = _spots(keys[levels > level], level, 0, len(bits))
-        np.bitwise_or.at(bits, at.ravel(), mask.ravel())
+        h = _hashed(keys[levels > level], level)
+        for probe in range(PROBES):
+            np.bitwise_or.at(bits, *_spot(h, probe, 0, len(bits)))
     return bits
 
 
 def look_up(bits: np.ndarray, keys: np.ndarray, starts: np.ndarray | None = None) -> np.ndarray:
     """Number of levels at which the filter has each key. starts: where its
     segments begin, and its end; by default it is one segment."""
+    keys, at = np.unique(keys, return_inverse=True)
     first, size = np.zeros(len(keys), dtype=np.int64), np.full(len(keys), len(bits))
     if starts is not None:
         segment = _segment(keys, len(starts) - 1)
@@ -115,11 +121,14 @@ def look_up(bits: np.ndarray, keys: np.ndarray, starts: np.ndarray | None = None
     left = np.flatnonzero(size)
     level = 0
     while len(left):
-        at, mask = _spots(keys[left], level, first[left], size[left])
-        left = left[(bits[at] & mask != 0).all(axis=0)]
+        h = _hashed(keys[left], level)
+        for probe in range(PROBES):
+            byte, mask = _spot(h, probe, first[left], size[left])
+            kept = bits[byte] & mask != 0
+            left, h = left[kept], h[kept]
         level += 1
         found[left] = level
-    return found
+    return found[at]
 
 
 def level_counts(levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
