@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.scoring import total_score
-from hirelake.operators.joins import join_dimension
+from hirelake.operators.joins import join_dimension, join_spread_dimension
 from hirelake.schema import GOLD_COLUMNS, SCORE_WEIGHTS_TENTHS
 
 
@@ -15,11 +15,12 @@ def weighted_score(df: DataFrame, weights: dict[str, int] | None = None) -> Data
     return df.withColumn("total_score", total_score(weights))
 
 
-def gold_summary(candidates: DataFrame, jobs: DataFrame, weights: dict[str, int] | None = None) -> DataFrame:
+def gold_summary(candidates: DataFrame, jobs: DataFrame, weights: dict[str, int] | None = None, spread: bool = False) -> DataFrame:
     """One row per silver candidate with its job's fields and total score.
 
     The job table is a dimension: it is broadcast when it is provably small
-    and shuffled otherwise; an unknown job leaves the job fields NULL.
+    and shuffled otherwise; an unknown job leaves the job fields NULL. With
+    spread, the candidates of a job that has a large share of all are split first.
     """
     job_side = jobs.select(
         "job_id",
@@ -29,7 +30,10 @@ def gold_summary(candidates: DataFrame, jobs: DataFrame, weights: dict[str, int]
         "salary_min",
         "salary_max",
     )
-    joined = join_dimension(candidates, job_side, "job_id", "left")
+    if spread:
+        joined = join_spread_dimension(candidates, job_side.withColumnRenamed("job_id", "_job"), "job_id", "_job")
+    else:
+        joined = join_dimension(candidates, job_side, "job_id", "left")
     return weighted_score(joined, weights).select(*GOLD_COLUMNS)
 
 

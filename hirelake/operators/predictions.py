@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.scoring import total_tenths
 from hirelake.functions.text import strip_whitespace
-from hirelake.operators.joins import join_dimension
+from hirelake.operators.joins import join_spread_dimension
 from hirelake.operators.ml import scored
 from hirelake.schema import FEATURES, RULE_HIRE_THRESHOLD
 
@@ -40,7 +40,7 @@ def apply_overrides(requests: DataFrame, candidates: DataFrame) -> DataFrame:
         F.col("hired").alias("past_outcome"),
         *[F.col(f).alias(f"_s_{f}") for f in FEATURES],
     )
-    j = join_dimension(req, stored, req["_cid"] == stored["_sid"], "left")
+    j = join_spread_dimension(req, stored, "_cid", "_sid")
     matched = F.col("_sid").isNotNull()
     person = F.trim(F.concat(F.coalesce("first_name", F.lit("")), F.lit(" "), F.coalesce("last_name", F.lit(""))))
     name = F.when(matched & (person != ""), person).otherwise(F.col("_cid"))

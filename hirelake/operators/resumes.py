@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.session import written
+
 
 def latest_load(texts: DataFrame) -> DataFrame:
     """Rows of the largest version (the current full load).
@@ -38,11 +40,14 @@ RESUME_TABLE_SQL_TEMPLATE = (
 def resume_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Inserted, updated and deleted files between two loads, by file name.
 
-    One full outer join on the key; texts compare exactly, load times are
-    ignored; unchanged files give no row.
+    Texts compare by their SHA-256, so only names and digests are shuffled to
+    find the changes. These are written out; while they are few, Spark sends
+    them to the new texts and no text moves. Load times are ignored; unchanged
+    files give no row.
     """
-    o = old.select("resume_filename", F.col("resume_text").alias("_old"))
-    n = new.select("resume_filename", F.col("resume_text").alias("_new"))
+    digest = F.sha2("resume_text", 256)
+    o = old.select("resume_filename", digest.alias("_old"))
+    n = new.select("resume_filename", digest.alias("_new"))
     j = o.join(n, "resume_filename", "full_outer").withColumn("_in_old", F.col("_old").isNotNull()).withColumn(
         "_in_new", F.col("_new").isNotNull()
     )
@@ -51,10 +56,13 @@ def resume_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(~F.col("_in_new"), F.lit("delete"))
         .when(F.col("_old") != F.col("_new"), F.lit("update"))
     )
-    return (
-        j.select("resume_filename", change.alias("change_type"), F.col("_new").alias("new_text"))
-        .filter(F.col("change_type").isNotNull())
-    )
+    changed = j.select("resume_filename", change.alias("change_type"), "_new").filter(F.col("change_type").isNotNull())
+    changed = written(changed.distinct(), "resume_changes")
+    texts = new.select("resume_filename", digest.alias("_new"), F.col("resume_text").alias("new_text"))
+    brought = texts.join(changed.filter("change_type <> 'delete'"), ["resume_filename", "_new"])
+    gone = changed.filter("change_type = 'delete'").withColumn("new_text", F.lit(None).cast("string"))
+    columns = ["resume_filename", "change_type", "new_text"]
+    return brought.select(*columns).union(gone.select(*columns))
 
 
 RESUME_CHANGES_SQL = (

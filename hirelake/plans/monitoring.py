@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.operators import alerts
 from hirelake.operators import monitoring as M
 from hirelake.plans.hiring import candidates_from
 from hirelake.schema import DEFAULT_MODEL_ID
@@ -64,6 +65,8 @@ MONITOR_TABLES = {
 DAYS_TABLE = "monitor_day_counts"
 MARKS_TABLE = "monitor_log_marks"
 BASELINE_TABLE = "monitor_baseline_fingerprint"
+ALERTS_TABLE = "monitor_alerts"
+NEW_ALERTS_TABLE = "monitor_new_alerts"
 WINDOW_KEYS = ["granularity", "window_start", "model_id"]
 
 
@@ -188,6 +191,20 @@ def drift_monitor_refresh(
     return refresh_monitor(spark, _log(spark, base_dir), candidates_from(spark, base_dir), database, full)
 
 
+def drift_alerts(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
+    """Refresh the monitor and write its alerts as a table, and those that the
+    last run did not have as another, for whoever sends them on."""
+    drift = drift_monitor_refresh(spark, base_dir, database)
+    profile, predictions = (spark.table(qualified(MONITOR_TABLES[k], database)) for k in ("window_profile", "prediction_drift"))
+    found = written(alerts.drift_alerts(profile, predictions, drift), "alerts")
+    new = found
+    if table_exists(spark, ALERTS_TABLE, database):
+        new = found.join(spark.table(qualified(ALERTS_TABLE, database)), alerts.ALERT_KEY, "left_anti")
+    # The new ones first: a run that stops in between reports them again.
+    overwrite_table(new.select(*found.columns), NEW_ALERTS_TABLE, database)
+    return spark.table(overwrite_table(found, ALERTS_TABLE, database))
+
+
 def drift_monitor_increment(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
     """Refresh the monitor, then again with the rows of inference_log_update,
     and return the drift in the windows that these rows touch."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hirelake.operators.cleaning import silver_candidates, silver_jobs
 from hirelake.operators.gold import gold_summary
 from hirelake.operators.resumes import latest_load, resume_table
-from hirelake.plans.hiring import candidates_from, gold_from, jobs_from
+from hirelake.plans.hiring import candidates_from, jobs_from
 from hirelake.schema import (
     BRONZE_CANDIDATES,
     BRONZE_JOBS,
@@ -66,7 +66,7 @@ def build_silver_jobs(spark: SparkSession, base_dir: str, database: str | None =
 
 def build_gold_summary(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
     """Write gold 'candidate_scoring_summary' (definition kept) and return it."""
-    return spark.table(overwrite_table(gold_from(spark, base_dir), GOLD_SUMMARY, database))
+    return spark.table(overwrite_table(gold_summary(candidates_from(spark, base_dir), jobs_from(spark, base_dir), spread=True), GOLD_SUMMARY, database))
 
 
 def build_resume_table(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
@@ -94,7 +94,7 @@ def refresh_hiring_tables(
         silver_candidates(spark.table(qualified(BRONZE_CANDIDATES, database))), SILVER_CANDIDATES, database, run_id
     )
     jobs = overwrite_table(silver_jobs(spark.table(qualified(BRONZE_JOBS, database))), SILVER_JOBS, database, run_id)
-    gold = overwrite_table(gold_summary(spark.table(cand), spark.table(jobs)), GOLD_SUMMARY, database, run_id)
+    gold = overwrite_table(gold_summary(spark.table(cand), spark.table(jobs), spread=True), GOLD_SUMMARY, database, run_id)
     resumes = replace_table(resume_table(spark.table(cand), latest_load(resume_texts)), RESUMES, database, run_id)
     return row_counts(
         spark,
