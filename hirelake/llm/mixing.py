@@ -14,10 +14,10 @@ take disjoint ranges of each source's blocks and shuffle what they took.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hirelake.llm.rows import keyed_rows
 from hirelake.llm.spread import running_start
 from hirelake.llm.words import word_count
 from hirelake.session import written
@@ -127,19 +127,6 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return taken.drop("row")
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """(row, document): each row with a key that it has again when the same files
-    are read once more. Rows that do not come straight from files are written
-    first."""
-    file = F.xxhash64("_metadata.file_path").alias("file")
-    row = F.struct(file, F.col("_metadata.row_index").alias("row_index")).alias("row")
-    document = F.struct(*docs.columns).alias("document")
-    try:
-        return docs.select(row, document)
-    except AnalysisException:
-        return written(docs, "documents").select(row, document)
-
-
 def mix_stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The mix itself: each document as often as it is taken, shard by shard in
     random order.
@@ -148,7 +135,7 @@ def mix_stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     Those without words are never taken; repeated rows count each on their own.
     All columns keep their names and values.
     """
-    keyed = _keyed(docs)
+    keyed = keyed_rows(docs)
     sizes = keyed.select("row", "document.doc_id", "document.source", word_count(F.col("document.text")).alias("size"))
     drawn = draw_documents(written(sizes, "sizes")).filter("n_words > 0")
     mix = keyed.join(drawn.select("row", "copy", "shard"), "row")

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm.components import connected_components
+from hirelake.llm.rows import numbered_rows
 from hirelake.llm.words import encoded, gram_hashes, mixed, small_batches, word_hashes
 from hirelake.session import written
 from hirelake.sources.inputs import read_input
@@ -203,7 +204,21 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group of near duplicates (five-word shingles,
-    similarity 0.8), unchanged: the one with the smallest id."""
-    groups = near_duplicate_groups(docs)
-    copies = groups.filter("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    similarity 0.8), unchanged: the one with the smallest id.
+
+    Rows are told apart by their place, so copies go also where they share a
+    doc_id or have none; a row with an id stays before one without. Texts that
+    are NULL or have no words are no copies of each other. All columns keep
+    their names and values.
+    """
+    rows = numbered_rows(docs)
+    groups = near_duplicate_groups(rows.select(F.col("number").alias("doc_id"), "document.text"))
+    groups = written(groups.select(F.col("doc_id").alias("number"), "component_id", "kept"), "row_groups")
+    repeated = groups.filter("NOT kept").select("component_id").distinct()
+    members = groups.join(repeated, "component_id", "left_semi").select("number", "component_id")
+    own = F.col("document.doc_id")
+    order = F.struct(own.isNull().alias("missing"), own.alias("doc_id"), "number").alias("place")
+    members = written(members.join(rows.select("number", order), "number"), "group_members")
+    first = written(members.groupBy("component_id").agg(F.min("place").alias("first")), "group_firsts")
+    copies = members.join(first, "component_id").filter("number <> first.number").select("number")
+    return rows.join(written(copies, "copies"), "number", "left_anti").select("document.*")

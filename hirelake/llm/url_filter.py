@@ -26,9 +26,8 @@ RULES = (
     ("com/de/", "block"),
 )
 
-# The trees are fitted on at most so many of the URLs that rules decide, taken
-# in the order of a hash. Statistics per suffix and section come from the same
-# sample, so they have no more rows than it.
+# The trees are fitted on at most so many of the distinct URLs that rules decide,
+# taken in the order of a hash. Statistics per suffix and section come from all.
 SAMPLE_URLS = 20_000
 
 FEATURES = ["length", "depth", "digits", "entropy", "parameters", "suffix_rate", "section_rate"]
@@ -62,8 +61,15 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return F.coalesce(*fitting)
 
 
+def _sited(urls: DataFrame) -> DataFrame:
+    """Add the last part of the host and the first of the path."""
+    return urls.withColumns(
+        {"suffix": F.substring_index("host", ".", -1), "section": F.split_part("path", F.lit("/"), F.lit(2))}
+    )
+
+
 def _lexical(urls: DataFrame) -> DataFrame:
-    """Add the features that a URL has by itself, and its suffix and section."""
+    """Add the features that a URL has by itself."""
     url = F.coalesce("url", F.lit(""))
     length = F.length(url)
 
@@ -79,8 +85,6 @@ def _lexical(urls: DataFrame) -> DataFrame:
             "digits": F.regexp_count(url, F.lit("[0-9]")) / F.greatest(length, F.lit(1)),
             "entropy": F.aggregate(chars, F.lit(0.0), share),
             "parameters": F.regexp_count(url, F.lit("[?&][^?&#=]+=")).cast("double"),
-            "suffix": F.substring_index("host", ".", -1),
-            "section": F.split_part("path", F.lit("/"), F.lit(2)),
         }
     )
 
@@ -103,19 +107,19 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     parsed = pages.select(*kept, url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     judged = parsed.withColumn("_rule", longest_rule(F.col("host"), F.col("path"), rules))
 
-    labelled = judged.filter("_rule IS NOT NULL").select("url", "host", "path", "_rule.verdict")
-    sample = labelled.orderBy(F.xxhash64("url"), "url").limit(SAMPLE_URLS)
-    sample = _lexical(sample).withColumn("label", (F.col("verdict") == "block").cast("double"))
-    sample = written(sample, "labelled_urls")
-    count, overall = sample.agg(F.count("*"), F.avg("label")).first()
+    label = (F.col("_rule.verdict") == "block").cast("double").alias("label")
+    labelled = _sited(judged.filter("_rule IS NOT NULL").select("url", "host", "path", label))
+    count, overall = labelled.agg(F.count("*"), F.avg("label")).first()
 
     if count == 0 or overall in (0.0, 1.0):
         guess = judged.withColumn("_guess", F.lit("block" if overall else "allow"))
     else:
-        suffixes, sections = _rates(sample, "suffix", overall), _rates(sample, "section", overall)
+        # Written, so that Spark knows their sizes and can split a frequent suffix.
+        suffixes, sections = (written(_rates(labelled, k, overall), f"{k}_rates") for k in ("suffix", "section"))
+        sample = labelled.distinct().orderBy(F.xxhash64("url"), "url").limit(SAMPLE_URLS)
 
         def featured(urls: DataFrame) -> DataFrame:
-            urls = urls.join(F.broadcast(suffixes), "suffix", "left").join(F.broadcast(sections), "section", "left")
+            urls = _lexical(urls).join(suffixes, "suffix", "left").join(sections, "section", "left")
             return assembler.transform(urls.fillna(overall, ["suffix_rate", "section_rate"]))
 
         assembler = VectorAssembler(inputCols=FEATURES, outputCol="_features")
@@ -124,7 +128,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
         )
         model = trees.fit(written(featured(sample).select("_features", "label").coalesce(4), "url_features"))
         own = judged.select(F.struct(*judged.columns).alias("_page"), "url", "host", "path")
-        guess = model.transform(featured(_lexical(own)))
+        guess = model.transform(featured(_sited(own)))
         guess = guess.select("_page.*", F.when(F.col("_block") == 1, "block").otherwise("allow").alias("_guess"))
     return guess.select(
         *kept, "host", "path", F.col("_rule.rule").alias("rule"), F.coalesce("_rule.verdict", "_guess").alias("verdict")

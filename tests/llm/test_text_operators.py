@@ -407,3 +407,36 @@ def test_url_classifier_learns_from_rules(spark):
     rules = [(f"h{k}.{h}/", v) for k in range(60) for h, v in (("good.org", "allow"), ("bad.biz", "block"))]
     rest = url_filter.judge_urls(pages, rules).filter("rule IS NULL").collect()
     assert len(rest) > 100 and all((r["verdict"] == "allow") == bool(r["page_id"] % 2) for r in rest)
+
+
+def test_url_statistics_come_from_all_labelled_urls(spark, monkeypatch):
+    """The hosts' suffixes alone tell good from bad, and most are not among the
+    URLs that the trees are fitted on."""
+    monkeypatch.setattr(url_filter, "SAMPLE_URLS", 300)
+    rows = [(i, f"http://{'k' if j % 10 else 'n'}.s{i % 500}x/p") for i in range(500) for j in range(30)]
+    rows += [(0, "http://k.s0x/p")] * 400
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    # Five hundred rules, stated as one expression.
+    def found(host, path, given):
+        number = F.regexp_extract(host, "s([0-9]+)x", 1).cast("int")
+        fits = F.struct(F.concat(host, F.lit("/")).alias("rule"), F.when(number % 2 == 1, "allow").otherwise("block").alias("verdict"))
+        return F.when(host.startswith("k."), fits)
+
+    monkeypatch.setattr(url_filter, "longest_rule", found)
+    judged = url_filter.judge_urls(pages)
+    rest = judged.filter("rule IS NULL").select("page_id", "verdict").distinct().collect()
+    assert len(rest) == 500 and all((r["verdict"] == "allow") == bool(r["page_id"] % 2) for r in rest)
+
+
+def test_one_copy_stays_whatever_the_ids(spark, docs, strange, empty):
+    text = " ".join(_words(77, 60))
+    rows = [(4, text), (4, text), (None, text), (9, text + " more"), (None, None), (None, ""), (3, "other words"), (3, "quite different words")]
+    given = spark.createDataFrame([(*r, "doc", "q") for r in rows], "doc_id long, text string, document string, number string")
+    kept = near_duplicates.keep_one_of_each_group(spark, given, "")
+    assert kept.columns == given.columns
+    want = [(4, text), (None, None), (None, ""), (3, "other words"), (3, "quite different words")]
+    assert Counter(map(tuple, kept.collect())) == Counter((*r, "doc", "q") for r in want)
+    once = near_duplicates.keep_one_of_each_group(spark, docs, "").filter(words.word_count(F.col("text")) > 0)
+    again = near_duplicates.keep_one_of_each_group(spark, strange, "").filter(words.word_count(F.col("text")) > 0)
+    assert sorted(r["doc_id"] for r in once.collect()) == sorted(r["doc_id"] for r in again.collect())
+    assert near_duplicates.keep_one_of_each_group(spark, empty, "").count() == 0
