@@ -22,6 +22,8 @@ from hirelake.sources.inputs import read_input
 from hirelake.sources.sinks import qualified, read_json_lines, write_json_lines
 from hirelake.sources.tables import overwrite_table
 
+PROFILES = "column_profiles"
+
 
 def key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.key_violations(read_input(spark, base_dir, BRONZE_CANDIDATES), candidates_from(spark, base_dir), jobs_from(spark, base_dir))
@@ -88,12 +90,17 @@ def _profile_input(spark, base_dir):
     return candidates_from(spark, base_dir).drop("ingested_at")
 
 
-def column_profile(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
+def publish_profile(candidates: DataFrame, database: str | None = None, run_id: str | None = None) -> DataFrame:
     """Exact profile of silver candidates, also written as a long table
     keyed by table and column."""
-    prof = Q.column_profile(_profile_input(spark, base_dir))
-    full = overwrite_table(prof.select(F.lit(SILVER_CANDIDATES).alias("table_name"), "*"), "column_profiles", database)
-    return spark.table(full).drop("table_name")
+    prof = Q.column_profile(candidates.drop("ingested_at"))
+    full = overwrite_table(prof.select(F.lit(SILVER_CANDIDATES).alias("table_name"), "*"), PROFILES, database, run_id)
+    return candidates.sparkSession.table(full).drop("table_name")
+
+
+def column_profile(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
+    """Profile and publish the landed candidates."""
+    return publish_profile(candidates_from(spark, base_dir), database)
 
 
 def approx_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ data instead of fitting again, and a lost driver can resume from them.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.operators import ml as ML
@@ -37,7 +37,7 @@ def _fingerprint(split: DataFrame) -> str:
     return f"n{row['n']}_h{row['h']}"
 
 
-def _model_dir(spark: SparkSession, key: str, name: str) -> str:
+def model_path(spark: SparkSession, key: str, name: str) -> str:
     return shared_path(spark, "models", key, name)
 
 
@@ -51,14 +51,21 @@ def _try_load(path: str) -> PipelineModel | None:
 
 
 def fitted_models(spark: SparkSession, base_dir: str, names: tuple[str, ...] = tuple(ML.MODEL_NAMES)) -> tuple[dict[str, PipelineModel], DataFrame, str]:
-    """The named fitted models for this data (loaded when saved before,
-    otherwise fitted and saved), the split rows and the data key."""
+    """The named fitted models for this data, the split rows and the data key."""
     split = split_rows(spark, base_dir)
+    models, key = models_for(split, names)
+    return models, split, key
+
+
+def models_for(split: DataFrame, names: tuple[str, ...] = tuple(ML.MODEL_NAMES)) -> tuple[dict[str, PipelineModel], str]:
+    """The named models fitted on the rows with split = 'train' (loaded when
+    saved before, otherwise fitted and saved), and the key of the data."""
+    spark = split.sparkSession
     key = _fingerprint(split)
     train = split.filter(F.col("split") == "train")
     models: dict[str, PipelineModel] = {}
     for name in names:
-        path = _model_dir(spark, key, name)
+        path = model_path(spark, key, name)
         m = _try_load(path)
         if m is None:
             if name == "logistic_regression":
@@ -69,7 +76,7 @@ def fitted_models(spark: SparkSession, base_dir: str, names: tuple[str, ...] = t
                 m = ML.boosted_pipeline().fit(train)
             m.write().overwrite().save(path)
         models[name] = m
-    return models, split, key
+    return models, key
 
 
 def evaluate(model: PipelineModel, test: DataFrame) -> DataFrame:
@@ -99,26 +106,28 @@ def train_boosted(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model_runs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict[str, PipelineModel], str]:
-    """Hold-out metrics per model with the champion flagged (highest ROC
-    AUC, ties by name); the champion is also saved under its own name."""
-    models, split, key = fitted_models(spark, base_dir)
+    """Hold-out metrics per model with the champion flagged."""
+    return runs_for(split_rows(spark, base_dir))
+
+
+def runs_for(split: DataFrame) -> tuple[DataFrame, dict[str, PipelineModel], str]:
+    """Metrics per model on the rows with split = 'test', the champion flagged
+    (highest ROC AUC, ties by name); the models; the key of the data."""
+    models, key = models_for(split)
     test = split.filter(F.col("split") == "test")
     parts = [evaluate(m, test).select(F.lit(n).alias("model_name"), "accuracy", "roc_auc", "f1") for n, m in models.items()]
     runs = parts[0]
     for p in parts[1:]:
         runs = runs.unionByName(p)
-    from pyspark.sql import Window
-
     best = F.row_number().over(Window.orderBy(F.col("roc_auc").desc_nulls_last(), F.col("model_name")))
-    runs = runs.withColumn("is_champion", best == 1)
-    return runs, models, key
+    return runs.withColumn("is_champion", best == 1), models, key
 
 
 def champion(spark: SparkSession, base_dir: str) -> PipelineModel:
     """The champion model for this data: the saved one when present,
     otherwise chosen from the three models' hold-out metrics and saved."""
     split = split_rows(spark, base_dir)
-    path = _model_dir(spark, _fingerprint(split), CHAMPION)
+    path = model_path(spark, _fingerprint(split), CHAMPION)
     saved = _try_load(path)
     if saved is not None:
         return saved
@@ -133,7 +142,7 @@ def train_hire_models(spark: SparkSession, base_dir: str, database: str | None =
     run table and the tree models' feature importances."""
     runs, models, key = model_runs(spark, base_dir)
     name = runs.filter("is_champion").select("model_name").first()["model_name"]
-    models[name].write().overwrite().save(_model_dir(spark, key, CHAMPION))
+    models[name].write().overwrite().save(model_path(spark, key, CHAMPION))
     overwrite_table(importances(spark, models), "feature_importances", database)
     return spark.table(overwrite_table(runs, "model_runs", database))
 
@@ -176,11 +185,16 @@ def classifier_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return ML.classifier_metrics(scored)
 
 
+def pending_predictions(model: PipelineModel, candidates: DataFrame) -> DataFrame:
+    """The model's predictions for complete candidates awaiting a decision."""
+    pending = candidates.filter(F.col("hired").isNull()).dropna(subset=FEATURES)
+    rows = pending.select("candidate_id", *[F.col(f).cast("double").alias(f) for f in FEATURES])
+    return ML.scored(model, rows).select("candidate_id", "prediction", "probability")
+
+
 def score_pending_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Champion predictions for complete candidates awaiting a decision."""
-    pending = candidates_from(spark, base_dir).filter(F.col("hired").isNull()).dropna(subset=FEATURES)
-    rows = pending.select("candidate_id", *[F.col(f).cast("double").alias(f) for f in FEATURES])
-    return ML.scored(champion(spark, base_dir), rows).select("candidate_id", "prediction", "probability")
+    return pending_predictions(champion(spark, base_dir), candidates_from(spark, base_dir))
 
 
 def replay_log_on_champion(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:

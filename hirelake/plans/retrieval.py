@@ -67,15 +67,20 @@ def sync_resume_index(
     rerunning a version rewrites only that version's folder.
     """
     root = index_root or shared_path(spark, "resume_index", uuid.uuid4().hex)
-    cands = candidates_from(spark, base_dir)
-    texts = read_input(spark, base_dir, "resume_texts")
+    synced = synced_index(candidates_from(spark, base_dir), read_input(spark, base_dir, "resume_texts"), root, embed)
+    synced.write.mode("overwrite").parquet(f"{root}/v2")
+    return spark.read.parquet(f"{root}/v2")
+
+
+def synced_index(
+    cands: DataFrame, texts: DataFrame, root: str, embed: Callable[[DataFrame, str], DataFrame] = V.embed_texts
+) -> DataFrame:
+    """The index of load 1, written below root, with the changes to load 2."""
     v1 = texts.filter(F.col("version") == 1)
     v2 = texts.filter(F.col("version") == 2)
     V.index_rows(R.resume_table(cands, v1), 1, embed).write.mode("overwrite").parquet(f"{root}/v1")
     changes = R.resume_changes(v1, v2)
-    synced = V.sync_index(spark.read.parquet(f"{root}/v1"), changes, cands, 2, embed)
-    synced.write.mode("overwrite").parquet(f"{root}/v2")
-    return spark.read.parquet(f"{root}/v2")
+    return V.sync_index(cands.sparkSession.read.parquet(f"{root}/v1"), changes, cands, 2, embed)
 
 
 def search_resume_index(
