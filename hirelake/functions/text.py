@@ -49,3 +49,8 @@ def word_tokens(c) -> Column:
     """
     words = F.filter(F.split(col(c), r"[^\p{L}\p{N}]+"), lambda t: F.length(t) > 0)
     return F.transform(words, F.lower)
+
+
+def joined_words(c) -> Column:
+    """The words of `word_tokens` as one text, with single spaces between them."""
+    return F.lower(F.trim(F.regexp_replace(col(c), r"[^\p{L}\p{N}]+", " ")))

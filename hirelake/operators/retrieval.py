@@ -5,11 +5,8 @@ Default embeddings are hashed term frequencies (MLlib HashingTF), L2
 normalised: they match words, not meaning, and depend only on the text (no
 corpus-wide weights), so an incrementally synced index equals a rebuild.
 
-Exact search works on sparse token counts: query tokens are joined to the
-resumes that hold them, partial dot products are summed
-per (query, resume) with map-side aggregation, and only each query's top k
-survives the final ranking (Spark keeps a per-task top k before the
-shuffle). Cost grows with the pairs that share a token.
+Searches compare blocks of queries with blocks of resumes (see text_search), and
+only each query's top k survives the final ranking.
 """
 
 from __future__ import annotations
@@ -22,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import has_visible_text, strip_whitespace, word_tokens
+from hirelake.operators.text_search import nearest_texts, searchable
 
 EMBEDDING_DIM = 512
 
@@ -48,36 +46,10 @@ def embed_resumes(resumes: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
     return embed_texts(readable.select("candidate_id", "resume_text"), dim=dim).select("candidate_id", "embedding")
 
 
-def token_counts(df: DataFrame, key: str, text_col: str) -> DataFrame:
-    """(key, token, c) sparse count vectors; rows without tokens vanish."""
-    return (
-        df.select(key, F.explode(word_tokens(F.col(text_col))).alias("token"))
-        .groupBy(key, "token")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-
-
-def _norms(counts: DataFrame, key: str) -> DataFrame:
-    return counts.groupBy(key).agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias(f"_norm_{key}"))
-
-
 def _top_k(scores: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("candidate_id"))
-    return scores.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-
-
-def _cosine(q: DataFrame, r: DataFrame, pairs_from: DataFrame) -> DataFrame:
-    """Cosine per (query_id, candidate_id) from partial products in pairs_from."""
-    dots = pairs_from.groupBy("query_id", "candidate_id").agg(F.sum("_prod").alias("_dot"))
-    return (
-        dots.join(_norms(q, "query_id"), "query_id")
-        .join(_norms(r, "candidate_id"), "candidate_id")
-        .select(
-            "query_id",
-            "candidate_id",
-            F.round(F.col("_dot") / (F.col("_norm_query_id") * F.col("_norm_candidate_id")), 6).alias("score"),
-        )
-    )
+    top = scores.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return top.select("query_id", F.col("rank").cast("int"), "candidate_id", "score")
 
 
 def similarity_top_k(queries: DataFrame, resumes: DataFrame, k: int = 3) -> DataFrame:
@@ -88,28 +60,21 @@ def similarity_top_k(queries: DataFrame, resumes: DataFrame, k: int = 3) -> Data
     that shares words with fewer than k resumes is filled up with others,
     at score 0.
     """
-    q = token_counts(queries, "query_id", "query_text")
-    r = token_counts(resumes, "candidate_id", "resume_text")
-    prods = r.join(q.withColumnRenamed("c", "_qc"), "token").select(
-        "query_id", "candidate_id", (F.col("c") * F.col("_qc")).alias("_prod")
+    q = searchable(queries, "query_id", "query_text")
+    return _top_k(nearest_texts(q, searchable(resumes, "candidate_id", "resume_text"), k), k)
+
+
+def token_counts(df: DataFrame, key: str, text_col: str) -> DataFrame:
+    """(key, token, c) sparse count vectors; rows without tokens vanish."""
+    return (
+        df.select(key, F.explode(word_tokens(F.col(text_col))).alias("token"))
+        .groupBy(key, "token")
+        .agg(F.count(F.lit(1)).alias("c"))
     )
-    top = _top_k(_cosine(q, r, prods), k).select("query_id", "candidate_id", "score")
-    return _filled_up(top, q, r, k).select("query_id", F.col("rank").cast("int"), "candidate_id", "score")
 
 
-def _filled_up(top: DataFrame, q: DataFrame, r: DataFrame, k: int) -> DataFrame:
-    """Add resumes with score 0, in the order of their ids, to queries with
-    fewer than k. Of the first 2k ids at least k are not taken already."""
-    firsts = r.select("candidate_id").distinct().orderBy("candidate_id").limit(2 * k)
-    spare = firsts.agg(F.sort_array(F.collect_list("candidate_id")).alias("_ids"))
-    taken = top.groupBy("query_id").agg(F.collect_list("candidate_id").alias("_taken"))
-    short = q.select("query_id").distinct().join(taken, "query_id", "left")
-    short = short.withColumn("_taken", F.coalesce("_taken", F.array().cast("array<string>"))).filter(F.size("_taken") < k)
-    others = F.slice(F.array_except("_ids", "_taken"), F.lit(1), F.lit(k) - F.size("_taken"))
-    # spare is one row, so this adds columns and no rows.
-    added = short.withColumn("_one", F.lit(1)).join(spare.withColumn("_one", F.lit(1)), "_one")
-    added = added.select("query_id", F.explode(others).alias("candidate_id"), F.lit(0.0).alias("score"))
-    return _top_k(top.unionByName(added), k)
+def _norms(counts: DataFrame, key: str) -> DataFrame:
+    return counts.groupBy(key).agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias(f"_norm_{key}"))
 
 
 def _count_maps(counts: DataFrame, key: str) -> DataFrame:
@@ -153,7 +118,7 @@ def approx_similarity_top_k(queries: DataFrame, resumes: DataFrame, k: int = 3,
         "candidate_id",
         F.round(dot / (F.col("_norm_query_id") * F.col("_norm_candidate_id")), 6).alias("score"),
     )
-    return _top_k(scores, k).select("query_id", F.col("rank").cast("int"), "candidate_id", "score")
+    return _top_k(scores, k)
 
 
 def resume_lookup(ids: DataFrame, files: DataFrame) -> DataFrame:
