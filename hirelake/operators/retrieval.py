@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.text import has_visible_text, strip_whitespace, word_tokens
 from hirelake.operators.text_search import nearest_texts, searchable
+from hirelake.session import written
 
 EMBEDDING_DIM = 512
 
@@ -64,61 +65,22 @@ def similarity_top_k(queries: DataFrame, resumes: DataFrame, k: int = 3) -> Data
     return _top_k(nearest_texts(q, searchable(resumes, "candidate_id", "resume_text"), k), k)
 
 
-def token_counts(df: DataFrame, key: str, text_col: str) -> DataFrame:
-    """(key, token, c) sparse count vectors; rows without tokens vanish."""
-    return (
-        df.select(key, F.explode(word_tokens(F.col(text_col))).alias("token"))
-        .groupBy(key, "token")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-
-
-def _norms(counts: DataFrame, key: str) -> DataFrame:
-    return counts.groupBy(key).agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias(f"_norm_{key}"))
-
-
-def _count_maps(counts: DataFrame, key: str) -> DataFrame:
-    """One row per key: its token counts as a map and its vector norm."""
-    return counts.groupBy(key).agg(
-        F.map_from_entries(F.collect_list(F.struct("token", "c"))).alias(f"_m_{key}"),
-        F.sqrt(F.sum(F.col("c") * F.col("c"))).alias(f"_norm_{key}"),
-    )
-
-
 def approx_similarity_top_k(queries: DataFrame, resumes: DataFrame, k: int = 3, probe_tokens: int = 3) -> DataFrame:
     """Approximate top-k: a resume is a candidate for a query only when it
     holds one of the query's `probe_tokens` rarest tokens (fewest resumes);
-    each candidate's score is then the exact cosine over all tokens,
-    computed on the pair's two token-count maps in one expression.
-
-    Pairs come only through the rarest tokens, never the common ones, and
-    scoring needs no per-token join, so the work follows the candidates.
+    each candidate's score is then the exact cosine over all tokens.
     """
-    q = token_counts(queries, "query_id", "query_text")
-    r = token_counts(resumes, "candidate_id", "resume_text")
-    doc_freq = r.groupBy("token").agg(F.count(F.lit(1)).alias("_df"))
+    q = searchable(queries, "query_id", "query_text")
+    r = written(searchable(resumes, "candidate_id", "resume_text"), "resume_words")
+
+    def tokens(df: DataFrame, key: str) -> DataFrame:
+        return df.select(key, F.explode(F.array_distinct(F.split("words", " "))).alias("token"))
+
+    doc_freq = tokens(r, "candidate_id").groupBy("token").agg(F.count(F.lit(1)).alias("_df"))
     w = Window.partitionBy("query_id").orderBy(F.col("_df").asc(), F.col("token"))
-    probes = (
-        q.join(doc_freq, "token")
-        .withColumn("_r", F.row_number().over(w))
-        .filter(F.col("_r") <= probe_tokens)
-        .select("query_id", "token")
-    )
-    pairs = r.select("candidate_id", "token").join(probes, "token").select("query_id", "candidate_id").distinct()
-    qm = _count_maps(q, "query_id")
-    rm = _count_maps(r, "candidate_id")
-    scored = pairs.join(rm, "candidate_id").join(qm, "query_id")
-    dot = F.aggregate(
-        F.map_keys("_m_query_id"),
-        F.lit(0).cast("long"),
-        lambda acc, t: acc + F.col("_m_query_id")[t] * F.coalesce(F.col("_m_candidate_id")[t], F.lit(0)),
-    )
-    scores = scored.select(
-        "query_id",
-        "candidate_id",
-        F.round(dot / (F.col("_norm_query_id") * F.col("_norm_candidate_id")), 6).alias("score"),
-    )
-    return _top_k(scores, k)
+    rarest = tokens(q, "query_id").distinct().join(doc_freq, "token").withColumn("_r", F.row_number().over(w))
+    probes = rarest.filter(F.col("_r") <= probe_tokens).groupBy("query_id").agg(F.array_join(F.collect_list("token"), " ").alias("probes"))
+    return _top_k(nearest_texts(q.join(probes, "query_id"), r, k, fill=False), k)
 
 
 def resume_lookup(ids: DataFrame, files: DataFrame) -> DataFrame:

@@ -68,3 +68,8 @@ def test_counts_beyond_single_precision_are_exact(spark):
     q = spark.createDataFrame([(1, "pay " * 5000 + "team " * 3)], "query_id long, query_text string")
     dots = text_search.nearest_texts(text_search.searchable(q, "query_id", "query_text"), text_search.searchable(r, "candidate_id", "resume_text"), 2)
     assert {(x.candidate_id, x.score) for x in dots.collect()} == {("C1", 1.0), ("C2", 1.0)}
+
+
+def test_approximate_search_scores_all_texts_with_a_rare_word(tables):
+    queries, texts, q, r = tables
+    assert _rows(retrieval.approx_similarity_top_k(q, r, 3, probe_tokens=2)) == _best(queries, texts, probes=2)
