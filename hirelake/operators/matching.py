@@ -63,40 +63,47 @@ def sourced_candidates(gold: DataFrame, jobs: DataFrame, n: int = 5) -> DataFram
     """For each job the n best scored candidates who applied elsewhere, are
     not hired and reach its minimum years, and the size of that pool.
 
-    Jobs are never paired with candidates one by one. Jobs that ask for the
-    same years share one ranking, made from candidates already reduced to the
-    best n per combination of years and job applied for. Leaving out the
-    applicants of one job removes at most n entries from a ranking that holds
-    at most n per job, so its first 2n always hold the answer.
+    Jobs are never paired with candidates one by one. A candidate stands at the
+    highest minimums, of all that jobs ask for, that its years reach. Jobs that ask
+    for the same years share one ranking, made from the best of each such place;
+    so candidates are shuffled once, however many rankings they could be in.
+    Leaving out the applicants of one job removes at most n entries from a ranking
+    that holds at most n per job, so its first 2n always hold the answer.
     """
     years, least = list(YEARS_FOR.values()), list(YEARS_FOR)
     asked = written(jobs.select("job_id", *[_level(c).alias(c) for c in least]), "asked")
-    combinations = asked.select(*least).distinct()
     pool = gold.filter("total_score IS NOT NULL AND NOT hired <=> 1").select(
         "candidate_id", F.col("job_id").alias("applied_job_id"), "total_score", *[_level(c).alias(c) for c in years]
     )
-    pool = written(pool, "pool")
     best = [F.col("total_score").desc(), F.col("candidate_id")]
 
     def first(df: DataFrame, keys: list[str], count: int) -> DataFrame:
         return df.withColumn("_r", F.row_number().over(Window.partitionBy(*keys).orderBy(*best))).filter(F.col("_r") <= count).drop("_r")
 
-    # The distinct minimum years of all jobs, as one row; each combination of
-    # years then meets the jobs' combinations through an equal first minimum.
-    steps = combinations.agg(F.collect_set(least[0]).alias("_steps")).withColumn("_one", F.lit(1))
+    def ranking(df: DataFrame) -> DataFrame:
+        return first(first(df, [*least, "applied_job_id"], n), least, 2 * n)
 
-    def reaching(df: DataFrame) -> DataFrame:
-        reached = F.explode(F.filter("_steps", lambda s: s <= F.col(years[0]))).alias(least[0])
-        df = df.withColumn("_one", F.lit(1)).join(steps, "_one").select(*df.columns, reached)
-        within = (F.col(least[1]) <= F.col(years[1])) & (F.col(least[2]) <= F.col(years[2]))
-        return df.join(combinations, least[0]).filter(within)
+    # One row with the distinct minimums of all jobs.
+    steps = F.broadcast(asked.agg(*[F.collect_set(c).alias(f"_{c}") for c in least]))
+
+    def reached(minimum: str, level: str) -> Column:
+        return F.filter(f"_{minimum}", lambda s: s <= F.col(level))
+
+    places = [F.array_max(reached(m, y)).alias(m) for m, y in YEARS_FOR.items()]
+    placed = pool.crossJoin(steps).select("candidate_id", "applied_job_id", "total_score", *places).dropna(subset=least)
+    placed = written(placed, "pool")
+
+    # Who stands at a place also counts at all lower ones, one minimum at a time.
+    top, sizes = ranking(placed), placed.groupBy(*least).agg(F.count("*").alias("_all"))
+    for minimum in least:
+        lower = F.explode(reached(minimum, minimum)).alias(minimum)
+        top, sizes = (df.crossJoin(steps).select(*[c for c in df.columns if c != minimum], lower) for df in (top, sizes))
+        top, sizes = ranking(top), sizes.groupBy(*least).agg(F.sum("_all").alias("_all"))
 
-    top = first(first(reaching(first(pool, [*years, "applied_job_id"], n)), [*least, "applied_job_id"], n), least, 2 * n)
-    sizes = reaching(pool.groupBy(*years).agg(F.count("*").alias("_n"))).groupBy(*least).agg(F.sum("_n").alias("_all"))
     # The job's own applicants count in the shared pool and must go again.
-    reached = [F.col(y) >= F.col(m) for m, y in YEARS_FOR.items()]
-    applicants = pool.select(F.col("applied_job_id").alias("job_id"), *years).groupBy("job_id", *years).agg(F.count("*").alias("_n"))
-    own = applicants.join(asked, "job_id").filter(reached[0] & reached[1] & reached[2]).groupBy("job_id").agg(F.sum("_n").alias("_own"))
+    own_places = [F.col(m).alias(f"_{m}") for m in least]
+    applicants = placed.groupBy(F.col("applied_job_id").alias("job_id"), *own_places).agg(F.count("*").alias("_n"))
+    own = applicants.join(asked, "job_id").filter(" AND ".join(f"_{m} >= {m}" for m in least)).groupBy("job_id").agg(F.sum("_n").alias("_own"))
     others = asked.join(top, least).filter(~F.col("applied_job_id").eqNullSafe(F.col("job_id")))
     ranked = others.withColumn("rank", F.row_number().over(Window.partitionBy("job_id").orderBy(*best))).filter(F.col("rank") <= n)
     size = (F.col("_all") - F.coalesce("_own", F.lit(0))).alias("pool_size")

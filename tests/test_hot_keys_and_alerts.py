@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake.operators import joins
 from hirelake.operators.alerts import drift_alerts
+from hirelake.operators.matching import sourced_candidates
 from hirelake.operators.resumes import resume_changes
 
 
@@ -66,3 +67,28 @@ def test_alerts_are_longest_runs_of_adjacent_windows(spark):
         ("day", "prediction_drift", day(1)): (day(1), 1, 0.3, False),
         ("day", "data_quality", day(4)): (day(4), 1, 0.1, False),
     }
+
+
+def _shuffled_rows(plan):
+    """Rows that the shuffles of a plan that has run have written."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _shuffled_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(_shuffled_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_sourcing_does_not_shuffle_candidates_for_every_ranking(spark):
+    n = 4000
+    gold = spark.range(n).selectExpr(
+        "concat('C', id) AS candidate_id", "concat('J', id % 900) AS job_id", "cast(id % 997 AS double) AS total_score", "0 AS hired",
+        "cast(id % 11 AS int) AS years_total_experience", "cast(id % 7 AS int) AS years_hr_experience", "cast(id % 5 AS int) AS years_leadership",
+    )
+    jobs = spark.range(40).selectExpr(
+        "concat('J', id) AS job_id", "cast(id % 10 AS int) AS min_years_experience", "cast(id % 4 AS int) AS min_hr_years", "1 AS min_leadership_years"
+    )
+    found = sourced_candidates(gold, jobs)
+    assert len(found.collect()) == 5 * 40
+    assert _shuffled_rows(found._jdf.queryExecution().executedPlan()) < 4 * n
