@@ -4,8 +4,8 @@ The filter holds counts by their logarithm, in half octaves: an n-gram is
 entered at every level up to that of its count, and a reader asks for one level
 after the other until one is missing. It holds every n-gram, so it grows with the
 corpus. It is cut into segments by key. While all of them fit, every worker gets
-them; beyond that they stay where they are, and the n-grams of the texts are sent
-to their segments.
+them; beyond that they stay where they are, and the different n-grams of every few
+hundred texts are sent to their segments.
 
 A word's probability mixes how often it followed the word before it with how
 frequent it is by itself. Counts of pairs are rounded down, those of the word
@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,6 +64,9 @@ _HALF = np.uint64(32)
 # Items that a task gathers before it passes them on.
 _GATHERED = 1_000_000
 
+# Keys looked up together, so that what is known of them stays in the cache.
+_LOOKED_UP = 1 << 15
+
 # Texts whose n-grams are sent to the segments together: 2**_CHUNK_BITS.
 _CHUNK_BITS = 9
 
@@ -84,12 +88,14 @@ def _hashed(keys: np.ndarray, level: int) -> np.ndarray:
     return mixed(keys + np.full(1, level + 1, dtype=np.uint64) * _LEVEL_STEP)
 
 
-def _spot(h: np.ndarray, probe: int, first: np.ndarray | int, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """Byte and bit mask of a probe for each hash, in a segment of `size` bytes
-    from `first` on."""
-    step, bits = h >> _HALF | np.uint64(1), np.asarray(size, dtype=np.uint64) * np.uint64(8)
-    at = ((h + np.uint64(probe) * step & np.uint64(0xFFFFFFFF)) * bits >> _HALF).astype(np.int64)
-    return first + (at >> 3), (1 << (at & 7)).astype(np.uint8)
+def _steps(h: np.ndarray) -> np.ndarray:
+    """How far apart the probes for each hash are."""
+    return h >> _HALF | np.uint64(1)
+
+
+def _spots(h: np.ndarray, size: np.ndarray | np.uint64) -> np.ndarray:
+    """The bit for each hash in a segment of `size` bits."""
+    return ((h & np.uint64(0xFFFFFFFF)) * size >> _HALF).view(np.int64)
 
 
 def count_levels(counts: np.ndarray) -> np.ndarray:
@@ -104,8 +110,11 @@ def filter_segment(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     bits = np.zeros(int(levels.sum()) * ENTRY_BITS // 8 + 8, dtype=np.uint8)
     for level in range(int(levels.max(initial=0))):
         h = _hashed(keys[levels > level], level)
-        for probe in range(PROBES):
-            np.bitwise_or.at(bits, *_spot(h, probe, 0, len(bits)))
+        step = _steps(h)
+        for _ in range(PROBES):
+            at = _spots(h, np.uint64(8 * len(bits)))
+            np.bitwise_or.at(bits, at >> 3, (1 << (at & 7)).astype(np.uint8))
+            h += step
     return bits
 
 
@@ -113,22 +122,35 @@ def look_up(bits: np.ndarray, keys: np.ndarray, starts: np.ndarray | None = None
     """Number of levels at which the filter has each key. starts: where its
     segments begin, and its end; by default it is one segment."""
     keys, at = np.unique(keys, return_inverse=True)
-    first, size = np.zeros(len(keys), dtype=np.int64), np.full(len(keys), len(bits))
-    if starts is not None:
-        segment = _segment(keys, len(starts) - 1)
-        first, size = starts[segment], np.diff(starts)[segment]
+    starts = np.array([0, len(bits)]) if starts is None else starts
+    parts = [_levels(bits, keys[i : i + _LOOKED_UP], starts) for i in range(0, len(keys), _LOOKED_UP)]
+    return np.concatenate([np.empty(0, np.uint8), *parts])[at]
+
+
+def _levels(bits: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    segment = _segment(keys, len(starts) - 1)
+    first, size = 8 * starts[segment], 8 * np.diff(starts)[segment].astype(np.uint64)
     found = np.zeros(len(keys), dtype=np.uint8)
     left = np.flatnonzero(size)
     level = 0
     while len(left):
         h = _hashed(keys[left], level)
-        for probe in range(PROBES):
-            byte, mask = _spot(h, probe, first[left], size[left])
-            kept = bits[byte] & mask != 0
-            left, h = left[kept], h[kept]
+        state = left, h, _steps(h), first[left], size[left]
+        # Most keys that are missing show it at the first probe.
+        for probes in (1, PROBES - 1):
+            left, h, step, start, bound = state
+            hit = np.ones(len(left), dtype=np.uint8)
+            for _ in range(probes):
+                at = _spots(h, bound) + start
+                hit &= bits[at >> 3] >> (at & 7).astype(np.uint8)
+                h += step
+            kept = np.flatnonzero(hit)
+            if len(kept) < len(left):
+                state = tuple(x[kept] for x in state)
+        left = state[0]
         level += 1
         found[left] = level
-    return found[at]
+    return found
 
 
 def level_counts(levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,28 +165,58 @@ def _pair_keys(words: np.ndarray) -> np.ndarray:
     return mixed(np.roll(words, 1) * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
+def _words(texts: Iterable[str | None]) -> list[bytes]:
+    """The words of all texts, each text followed by an empty word."""
+    return list(itertools.chain.from_iterable([*encoded(x, lower=True).split(), b""] for x in texts))
+
+
+def _hashes(words: list[bytes]) -> np.ndarray:
+    """Hash of each word; the empty word has that of the end of a text."""
+    hashes = np.full(len(words), _END)
+    hashes[np.fromiter(map(bool, words), dtype=bool, count=len(words))] = word_hashes(b" ".join(words))[0]
+    return hashes
+
+
+@dataclass
+class FrequentWords:
+    """Exact counts of the most frequent words, by their hashes in rising order."""
+
+    hashes: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, words: list[bytes], counts: np.ndarray) -> FrequentWords:
+        # The last entry stands for all words beyond the others.
+        hashes, counts = np.append(_hashes(words), ~np.uint64(0)), np.append(counts, 0.0)
+        order = np.argsort(hashes)
+        return cls(hashes[order], counts[order])
+
+    def count(self, hashes: np.ndarray) -> np.ndarray:
+        """Counts of words, 0 for those that are not frequent."""
+        # Texts repeat their words, and sorted ones are found faster.
+        hashes, place = np.unique(hashes, return_inverse=True)
+        at = np.searchsorted(self.hashes, hashes)
+        return np.where(self.hashes[at] == hashes, self.counts[at], 0.0)[place]
+
+
 @dataclass
 class _Tokens:
     """The words of several texts in a row, each text followed by its end, an
     empty word. counts are 0 where they are not known."""
 
-    words: list[bytes]
     sizes: np.ndarray
     hashes: np.ndarray
     counts: np.ndarray
 
     @classmethod
-    def of(cls, texts: Iterable[str | None], known: dict[bytes, int]) -> _Tokens:
+    def of(cls, texts: Iterable[str | None], known: FrequentWords | None) -> _Tokens:
         data = [encoded(x, lower=True) for x in texts]
-        split = [[*d.split(), b""] for d in data]
-        words = list(itertools.chain.from_iterable(split))
-        sizes = np.fromiter(map(len, split), dtype=np.int64, count=len(split))
-        hashes = np.full(len(words), _END)
-        inner = np.ones(len(words), dtype=bool)
+        sizes = np.fromiter((len(d.split()) + 1 for d in data), dtype=np.int64, count=len(data))
+        hashes = np.full(sizes.sum(), _END)
+        inner = np.ones(len(hashes), dtype=bool)
         inner[np.cumsum(sizes) - 1] = False
         hashes[inner] = word_hashes(b" ".join(data))[0]
-        counts = np.fromiter(map(known.get, words, itertools.repeat(0)), dtype=np.float64, count=len(words))
-        return cls(words, sizes, hashes, counts)
+        return cls(sizes, hashes, known.count(hashes) if known else np.zeros(len(hashes)))
 
     def keys(self) -> np.ndarray:
         """What the filter is asked for: all pairs, then the rarer words."""
@@ -175,20 +227,21 @@ class _Tokens:
         return np.add.reduceat(values, np.cumsum(self.sizes) - self.sizes) if len(self.sizes) else values
 
 
-def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts: Counter[bytes] = Counter()
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    gathered: list[pa.Table] = []
 
-    def passed_on() -> pd.DataFrame:
-        return pd.DataFrame({"word": list(counts), "n": list(counts.values())}).astype({"n": "int64"})
+    def passed_on() -> list[pa.RecordBatch]:
+        summed = pa.concat_tables(gathered).group_by("word", use_threads=False).aggregate([("n", "sum")])
+        gathered.clear()
+        return summed.select(["word", "n_sum"]).rename_columns(["word", "n"]).to_batches()
 
     for batch in batches:
-        for text in batch["text"]:
-            counts.update(encoded(text, lower=True).split())
-        counts[b""] += len(batch)
-        if len(counts) > _GATHERED:
-            yield passed_on()
-            counts.clear()
-    yield passed_on()
+        words = pa.array(_words(batch.column("text").to_pandas()), pa.binary())
+        gathered.append(pa.table(words.value_counts().flatten(), ["word", "n"]))
+        if sum(map(len, gathered)) > 2 * _GATHERED:
+            yield from passed_on()
+    if gathered:
+        yield from passed_on()
 
 
 @dataclass
@@ -255,7 +308,7 @@ class LanguageModel:
 def count_words(texts: DataFrame) -> DataFrame:
     """(word, n) over all texts. Words are UTF-8 with A-Z in lower case; the
     empty word stands for the ends of texts."""
-    counted = texts.select("text").mapInPandas(_word_counts, "word binary, n long")
+    counted = texts.select("text").mapInArrow(_word_counts, "word binary, n long")
     return written(counted.groupBy("word").agg(F.sum("n").alias("n")), "words")
 
 
@@ -272,8 +325,9 @@ def fit_language_model(texts: DataFrame, counts: DataFrame) -> LanguageModel:
     classes = [(r["words"], r["tokens"]) for r in by_size.collect()]
     distinct, tokens = (sum(c) for c in zip((0, 0), *classes, strict=True))
     frequent = counts.filter(F.col("n") >= _least_count(counts)).toPandas()
-    known = texts.sparkSession.sparkContext.broadcast(dict(zip(map(bytes, frequent["word"]), frequent["n"].tolist(), strict=True)))
-    del frequent
+    words = FrequentWords.of(list(map(bytes, frequent["word"])), frequent["n"].to_numpy())
+    known = texts.sparkSession.sparkContext.broadcast(words)
+    del frequent, words
     segments = max(LEAST_SEGMENTS, tokens // SEGMENT_WORDS)
 
     def packed(keys: np.ndarray, n: np.ndarray) -> pd.DataFrame:
@@ -292,7 +346,7 @@ def fit_language_model(texts: DataFrame, counts: DataFrame) -> LanguageModel:
             return packed(keys, n)
 
         for batch in batches:
-            gathered.append(_pair_keys(_Tokens.of(batch["text"], {}).hashes))
+            gathered.append(_pair_keys(_Tokens.of(batch["text"], None).hashes))
             if sum(map(len, gathered)) > _GATHERED:
                 yield passed_on()
         yield passed_on()
@@ -308,9 +362,9 @@ def fit_language_model(texts: DataFrame, counts: DataFrame) -> LanguageModel:
             return packed(keys[order], n[order])
 
         for batch in batches:
-            rare = batch[[w not in known.value for w in map(bytes, batch["word"])]]
-            hashes = word_hashes(b" ".join(map(bytes, rare["word"])))[0]
-            gathered.append((hashes ^ _WORD_SALT, rare["n"].to_numpy()))
+            hashes = _hashes(list(map(bytes, batch["word"])))
+            rare = known.value.count(hashes) == 0
+            gathered.append((hashes[rare] ^ _WORD_SALT, batch["n"].to_numpy()[rare]))
             if sum(len(k) for k, _ in gathered) > _GATHERED:
                 yield passed_on()
         yield passed_on()
@@ -342,36 +396,32 @@ def _held_filter(stored: DataFrame, segments: int) -> Broadcast | None:
     return stored.sparkSession.sparkContext.broadcast((bits, starts))
 
 
-def _scores_by_segment(found: DataFrame, model: LanguageModel) -> DataFrame:
-    """(_row, _score) of texts given as (_row, hashes, counts), by a filter
-    that no worker holds as a whole."""
-    segments, chances = model.segments, model.chances
-
-    def chunk(rows: pd.DataFrame) -> tuple[pd.DataFrame, _Tokens, np.ndarray]:
-        rows = rows.sort_values("_row")
-        hashes = np.frombuffer(b"".join(rows["hashes"]), dtype=np.uint64)
-        counts = np.frombuffer(b"".join(rows["counts"]), dtype=np.float64)
-        tokens = _Tokens([], rows["hashes"].map(len).to_numpy() // 8, hashes, counts)
-        return rows, tokens, tokens.keys()
+def _scores_by_segment(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """(_row, _score) of texts given as (_row, _text), by a filter that no
+    worker holds as a whole."""
+    known, segments, chances = model.known, model.segments, model.chances
 
     def asked(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = np.unique(chunk(rows)[2])
+        keys = np.unique(_Tokens.of(rows.sort_values("_row")["_text"], known.value).keys())
         found, parts = _by_segment(keys, segments)
         return pd.DataFrame({"chunk": rows["chunk"].iloc[0], "segment": found, "keys": [keys[p].tobytes() for p in parts]})
 
     def answered(asks: pd.DataFrame, segment: pd.DataFrame) -> pd.DataFrame:
         bits = np.frombuffer(b"".join(segment["bits"]), dtype=np.uint8)
-        levels = [look_up(bits, np.frombuffer(k, dtype=np.uint64)).tobytes() for k in asks["keys"]]
-        return asks[["chunk", "segment"]].assign(levels=levels)
+        # All at once: many texts ask for the same n-grams.
+        levels = look_up(bits, np.frombuffer(b"".join(asks["keys"]), dtype=np.uint64)).tobytes()
+        ends = list(itertools.accumulate(len(k) // 8 for k in asks["keys"]))
+        return asks[["chunk", "segment"]].assign(levels=[levels[i:j] for i, j in zip([0, *ends], ends, strict=False)])
 
     def scored(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        rows, tokens, keys = chunk(rows)
+        rows = rows.sort_values("_row")
+        tokens = _Tokens.of(rows["_text"], known.value)
         # Segments rise with the keys, so their answers line up with them.
         levels = np.frombuffer(b"".join(answers.sort_values("segment")["levels"]), dtype=np.uint8)
-        levels = levels[np.unique(keys, return_inverse=True)[1]]
+        levels = levels[np.unique(tokens.keys(), return_inverse=True)[1]]
         return pd.DataFrame({"_row": rows["_row"], "_score": chances.score(tokens, levels)})
 
-    chunks = found.withColumn("chunk", F.shiftright("_row", _CHUNK_BITS)).groupBy("chunk")
+    chunks = texts.withColumn("chunk", F.shiftright("_row", _CHUNK_BITS)).groupBy("chunk")
     asks = chunks.applyInPandas(asked, "chunk long, segment long, keys binary").groupBy("segment")
     answers = asks.cogroup(model.stored.groupBy("segment")).applyInPandas(answered, "chunk long, segment long, levels binary")
     return chunks.cogroup(answers.groupBy("chunk")).applyInPandas(scored, "_row long, _score double")
@@ -389,27 +439,25 @@ def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> Dat
     small_batches(docs.sparkSession)
     known, held, chances = model.known, model.held, model.chances
     whole = held is not None
-    extra = "score double" if whole else "hashes binary, counts binary"
 
     def by_filter(tokens: _Tokens) -> dict:
-        """The scores, or what the segments need for them."""
-        if whole:
-            bits, starts = held.value
-            return {"score": chances.score(tokens, look_up(bits, tokens.keys(), starts))}
-        ends = np.cumsum(tokens.sizes)
-        parts = list(map(slice, (ends - tokens.sizes).tolist(), ends.tolist()))
-        return {c: [values[p].tobytes() for p in parts] for c, values in (("hashes", tokens.hashes), ("counts", tokens.counts))}
-
-    @F.pandas_udf(f"n_tokens long, n_frequent long, frequent double, rare array<struct<word: binary, n: long>>, {extra}")
+        if not whole:
+            return {}
+        bits, starts = held.value
+        return {"score": chances.score(tokens, look_up(bits, tokens.keys(), starts))}
+
+    schema = "n_tokens long, n_frequent long, frequent double, rare array<struct<word: binary, n: long>>"
+
+    @F.pandas_udf(f"{schema}, score double" if whole else schema)
     def scored(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            tokens = _Tokens.of(batch, known.value)
+            tokens, words = _Tokens.of(batch, known.value), _words(batch)
             common = tokens.counts > 0
             logs = np.where(common, np.log10(tokens.counts + 0.5), 0.0)
             rare: list[list[dict]] = [[] for _ in tokens.sizes]
             owner = np.repeat(np.arange(len(rare)), tokens.sizes)
             unknown = np.flatnonzero(~common)
-            found = Counter(zip(owner[unknown].tolist(), map(tokens.words.__getitem__, unknown.tolist()), strict=True))
+            found = Counter(zip(owner[unknown].tolist(), map(words.__getitem__, unknown.tolist()), strict=True))
             for (i, word), n in found.items():
                 rare[i].append({"word": word, "n": n})
             yield pd.DataFrame(
@@ -424,7 +472,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> Dat
 
     new = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     rest = [c for c in docs.columns if c not in (*new, "text")]
-    found = docs.select(*rest, scored("text").alias("_found")).withColumn("_row", F.monotonically_increasing_id())
+    carried = [] if whole else [F.col("text").alias("_text")]
+    found = docs.select(*rest, *carried, scored("text").alias("_found")).withColumn("_row", F.monotonically_increasing_id())
     found = written(found, "scores")
     rare = found.select("_row", F.explode("_found.rare").alias("rare")).select("_row", "rare.*")
     rare = rare.join(counts.withColumnRenamed("n", "count"), "word", "left")
@@ -436,8 +485,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> Dat
     if whole:
         joined = joined.withColumn("_score", F.col("_found.score"))
     else:
-        packed = found.select("_row", "_found.hashes", "_found.counts")
-        joined = joined.join(_scores_by_segment(packed, model), "_row", "left")
+        joined = joined.join(_scores_by_segment(found.select("_row", "_text"), model), "_row", "left")
     logs = F.col("_found.frequent") + F.coalesce("_rare", F.lit(0.0))
     return joined.select(
         *rest,

@@ -7,11 +7,13 @@ import os
 import random
 import re
 from collections import Counter
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hirelake import session
 from hirelake.llm import components, fingerprints, language_model, line_dedup, mixing, near_duplicates, packing
 from hirelake.llm import quality_rules, token_counts, tokens, toxicity, url_filter, words
 
@@ -322,6 +324,25 @@ def test_language_model_keeps_every_pair_at_any_size(spark, docs, monkeypatch):
     assert np.allclose(*results)
 
 
+def test_texts_are_scored_by_segments_without_storing_numbers_for_each_word(spark, monkeypatch):
+    rng = random.Random(3)
+    texts = [" ".join(f"{rng.randrange(1 << 16):04x}" for _ in range(300)) for _ in range(600)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    stored = {}
+
+    def written(df, name):
+        stored[name] = session.written(df, name)
+        return stored[name]
+
+    monkeypatch.setattr(language_model, "written", written)
+    monkeypatch.setattr(language_model, "HELD_BYTES", 0)
+    counts = language_model.count_words(table)
+    model = language_model.fit_language_model(table, counts)
+    assert language_model.score_texts(table, model, counts).filter("score < 0").count() == len(texts)
+    size = sum(os.path.getsize(unquote(urlparse(f).path)) for f in stored["scores"].inputFiles())
+    assert size < 1.2 * sum(map(len, texts))
+
+
 def test_language_model_beats_single_words_on_held_out_text(spark, docs, empty):
     def text(i):
         return " ".join(f"s{k} follows{k} it{k}" for k in random.Random(i).choices(range(50), k=40))
