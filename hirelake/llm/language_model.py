@@ -242,6 +242,8 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from passed_on()
     if gathered:
         yield from passed_on()
+    # Workers live on, and Arrow would keep the memory for its next arrays.
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass
